@@ -91,12 +91,15 @@ def prediction_distribution(spark: SparkSession, model: RankModel, games: int =
         (F.col("id") % goal_bound).cast("int").alias("goals_against"))
     lines = lines.withColumn("points", league_points().cast("int"))
     clamped = clamp_rank(model.prediction(), 1.0, float(buckets))
-    counts = (lines.select(clamped.alias("p"))
-              .select(F.floor(F.col("p") + F.lit(0.5)).cast("int").alias("bucket"), "p")
-              .groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_prediction")))
-    all_buckets = spark.range(1, buckets + 1).select(F.col("id").cast("int").alias("bucket"))
-    return (all_buckets.join(F.broadcast(counts), "bucket", "left")
-            .select("bucket",
-                    (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(total))).alias("probability"),
+    drawn = lines.select(F.floor(clamped + F.lit(0.5)).cast("int").alias("bucket"),
+                         clamped.alias("p"), F.lit(1).alias("one"))
+    # Every bucket appears, empty ones through a zero-weight row. A union
+    # rather than an outer join keeps the optimizer from copying the whole
+    # prediction expression into an inferred filter on the generated rows.
+    empty = spark.range(1, buckets + 1).select(
+        F.col("id").cast("int").alias("bucket"), F.lit(None).cast("double").alias("p"),
+        F.lit(0).alias("one"))
+    return (drawn.unionByName(empty).groupBy("bucket")
+            .agg(F.sum("one").alias("n"), F.avg("p").alias("mean_prediction"))
+            .select("bucket", (F.col("n") / F.lit(float(total))).alias("probability"),
                     "mean_prediction"))
