@@ -19,6 +19,17 @@ ISO_OPTIONAL_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$"
 PLAIN_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
+def evaluate_once(df, *columns: Column):
+    """Select ``columns`` so that later filters cannot re-evaluate them.
+
+    The optimizer pushes a filter below the projection that defines the
+    columns it tests, substituting their definitions; for JSON parsing that
+    means parsing every document twice. Columns produced by a generator are
+    not substituted, so the values are computed once and filters stay above.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -64,3 +64,28 @@ def json_array_size(v: Column, path: str) -> Column:
 def json_object_size(v: Column, path: str) -> Column:
     """Number of fields of the object at ``path``; null when not an object."""
     return F.size(F.try_variant_get(v, path, "map<string,variant>"))
+
+
+def as_struct(v: Column, ddl: str, path: str = "$") -> Column:
+    """Cast the object at ``path`` to a struct type in one navigation; null
+    when it is absent, JSON null or not an object. Leaves typed ``variant``
+    keep their JSON type for strict reads with :func:`int_of`."""
+    return F.try_variant_get(v, path, ddl)
+
+
+def int_of(leaf: Column, sql_type: str = "int") -> Column:
+    """A VARIANT leaf as ``sql_type`` when it is a JSON integer, else null."""
+    return F.when(F.schema_of_variant(leaf) == F.lit("BIGINT"),
+                  F.try_variant_get(leaf, "$", sql_type))
+
+
+def text_of(leaf: Column) -> Column:
+    """A VARIANT leaf as text (numbers in decimal); null for JSON null."""
+    return F.when(~F.is_variant_null(leaf), F.try_variant_get(leaf, "$", "string"))
+
+
+# One club standing as both the feed and the topic carry it; every count is a
+# VARIANT leaf so its JSON type can be checked.
+STANDING_DDL = ("struct<rank: variant, points: variant, team: struct<name: variant>, "
+                "all: struct<played: variant, win: variant, draw: variant, lose: variant, "
+                "goals: struct<`for`: variant, against: variant>>>")

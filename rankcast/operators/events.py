@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions import json as J
-from rankcast.functions.columns import parse_utc_text, season_from_text, trim_ws
+from rankcast.functions.columns import (evaluate_once, parse_utc_text, season_from_text,
+                                        trim_ws)
 from rankcast.operators.model import FEATURES
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "received_at", "league_id",
                  "season", "name", "rank", "points", "played", "win", "draw", "lose",
                  "goals_for", "goals_against"]
 
-STANDING = "$.response.league.standings"
-
 
 def decode_value(df: DataFrame) -> DataFrame:
     """Add ``value_text``, the payload as text, and ``doc``, its parsed JSON
@@ -33,36 +32,59 @@ def decode_value(df: DataFrame) -> DataFrame:
                                       J.parse(F.col("value_text")))))
 
 
-def has_standing(doc: Column) -> Column:
-    """The document holds an object at ``response.league.standings``."""
-    return doc.isNotNull() & J.is_object(doc, STANDING)
+# The parts of a topic record the jobs read.
+EVENT_DDL = ("struct<parameters: struct<season: variant>, `@timestamp`: variant, "
+             "response: struct<league: struct<id: variant, standings: variant>>>")
+
+
+def with_parts(parsed: DataFrame) -> DataFrame:
+    """Add ``ev`` (the record's known parts) and ``st`` (the standing object,
+    null when absent or not an object), each navigated once."""
+    ev = J.as_struct(F.col("doc"), EVENT_DDL)
+    return (parsed.withColumn("ev", ev)
+            .withColumn("st", J.as_struct(F.col("ev.response.league.standings"),
+                                          J.STANDING_DDL)))
 
 
-def flat_columns(doc: Column) -> list[Column]:
-    s = STANDING
-    rank = J.json_int(doc, f"{s}.rank")
+def has_standing() -> Column:
+    """The record holds an object at ``response.league.standings``."""
+    return F.col("st").isNotNull()
+
+
+def standing_fields(st: str = "st") -> list[Column]:
+    """Typed club columns from a standing struct (see ``STANDING_DDL``)."""
+    rank = J.int_of(F.col(f"{st}.rank"))
     return [
-        parse_utc_text(J.json_text(doc, "$['@timestamp']"), allow_plain=False,
-                       optional_millis=True).alias("received_at"),
-        J.json_int(doc, "$.response.league.id", "bigint").alias("league_id"),
-        season_from_text(J.json_text(doc, "$.parameters.season")).alias("season"),
-        trim_ws(J.json_text(doc, f"{s}.team.name")).alias("name"),
+        trim_ws(J.text_of(F.col(f"{st}.team.name"))).alias("name"),
         F.when(rank != 0, rank).alias("rank"),
-        J.json_int(doc, f"{s}.points").alias("points"),
-        J.json_int(doc, f"{s}.all.played").alias("played"),
-        J.json_int(doc, f"{s}.all.win").alias("win"),
-        J.json_int(doc, f"{s}.all.draw").alias("draw"),
-        J.json_int(doc, f"{s}.all.lose").alias("lose"),
-        J.json_int(doc, f"{s}.all.goals.for").alias("goals_for"),
-        J.json_int(doc, f"{s}.all.goals.against").alias("goals_against"),
+        J.int_of(F.col(f"{st}.points")).alias("points"),
+        J.int_of(F.col(f"{st}.all.played")).alias("played"),
+        J.int_of(F.col(f"{st}.all.win")).alias("win"),
+        J.int_of(F.col(f"{st}.all.draw")).alias("draw"),
+        J.int_of(F.col(f"{st}.all.lose")).alias("lose"),
+        J.int_of(F.col(f"{st}.all.goals.for")).alias("goals_for"),
+        J.int_of(F.col(f"{st}.all.goals.against")).alias("goals_against"),
+    ]
+
+
+def flat_columns() -> list[Column]:
+    return [
+        parse_utc_text(J.text_of(F.col("ev.`@timestamp`")), allow_plain=False,
+                       optional_millis=True).alias("received_at"),
+        J.int_of(F.col("ev.response.league.id"), "bigint").alias("league_id"),
+        season_from_text(J.text_of(F.col("ev.parameters.season"))).alias("season"),
+        *standing_fields(),
     ]
 
 
 def flatten_events(records: DataFrame) -> DataFrame:
     """One typed row per record holding a standing object; others give none."""
-    parsed = decode_value(records.select("msg_partition", "msg_offset", "msg_time", "value"))
-    return (parsed.filter(has_standing(F.col("doc")))
-            .select("msg_partition", "msg_offset", "msg_time", *flat_columns(F.col("doc"))))
+    parsed = with_parts(decode_value(
+        records.select("msg_partition", "msg_offset", "msg_time", "value")))
+    flat = evaluate_once(parsed, F.col("msg_partition"), F.col("msg_offset"),
+                         F.col("msg_time"), has_standing().alias("has_standing"),
+                         *flat_columns())
+    return flat.filter("has_standing").select(*EVENT_COLUMNS)
 
 
 def scorable(features=FEATURES) -> Column:
@@ -76,10 +98,11 @@ def scorable(features=FEATURES) -> Column:
 def classify_events(records: DataFrame) -> DataFrame:
     """Every record with its flat columns and ``reason``: ``null_value``,
     ``invalid_json``, ``bad_field``, or null when it can be scored."""
-    parsed = decode_value(records.select("msg_partition", "msg_offset", "msg_time", "value"))
-    flat = parsed.select("msg_partition", "msg_offset", "msg_time", "value", "value_text",
-                         has_standing(F.col("doc")).alias("has_standing"),
-                         *flat_columns(F.col("doc")))
+    parsed = with_parts(decode_value(
+        records.select("msg_partition", "msg_offset", "msg_time", "value")))
+    flat = evaluate_once(parsed, F.col("msg_partition"), F.col("msg_offset"),
+                         F.col("msg_time"), F.col("value"), F.col("value_text"),
+                         has_standing().alias("has_standing"), *flat_columns())
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("has_standing"), F.lit("invalid_json"))
               .when(~scorable(), F.lit("bad_field")))

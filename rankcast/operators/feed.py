@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions import json as J
-from rankcast.functions.columns import (parse_utc_text, season_from_text, trim_ws,
-                                        utc_date, utc_text)
+from rankcast.functions.columns import (evaluate_once, parse_utc_text, season_from_text,
+                                        trim_ws, utc_date, utc_text)
 
 STANDING_COLUMNS = ["fetch_id", "group_no", "position", "received_at", "league_id", "season",
                     "name", "rank", "points", "played", "win", "draw", "lose", "goals_for",
@@ -94,24 +94,16 @@ def explode_entries(docs: DataFrame) -> DataFrame:
 
 def flatten_entries(entries: DataFrame) -> DataFrame:
     """Typed standing columns from exploded entries."""
-    e = F.col("entry")
-    rank = J.json_int(e, "$.rank")
-    return entries.select(
+    from rankcast.operators.events import standing_fields
+    typed = entries.withColumn("st", J.as_struct(F.col("entry"), J.STANDING_DDL))
+    return typed.select(
         "fetch_id",
         "group_no",
         (F.col("p") + 1).cast("int").alias("position"),
         "received_at",
         "league_id",
         "season",
-        trim_ws(J.json_text(e, "$.team.name")).alias("name"),
-        F.when(rank != 0, rank).alias("rank"),
-        J.json_int(e, "$.points").alias("points"),
-        J.json_int(e, "$.all.played").alias("played"),
-        J.json_int(e, "$.all.win").alias("win"),
-        J.json_int(e, "$.all.draw").alias("draw"),
-        J.json_int(e, "$.all.lose").alias("lose"),
-        J.json_int(e, "$.all.goals.for").alias("goals_for"),
-        J.json_int(e, "$.all.goals.against").alias("goals_against"))
+        *standing_fields("st"))
 
 
 def standing_rows(fetches: DataFrame) -> DataFrame:
@@ -125,10 +117,10 @@ def feed_rejects(fetches: DataFrame) -> DataFrame:
     ``api_error`` or ``empty_response``. Records with other methods are
     dropped, not quarantined."""
     docs = with_document(keep_posts(fetches))
-    return (docs.withColumn("reason", fetch_status(F.col("method"), F.col("doc")))
-            .filter(F.col("reason") != F.lit("ok"))
-            .select("fetch_id", received_time("received_at").alias("received_at"),
-                    "url", "reason", "body"))
+    classified = evaluate_once(
+        docs, F.col("fetch_id"), received_time("received_at").alias("received_at"),
+        F.col("url"), fetch_status(F.col("method"), F.col("doc")).alias("reason"), F.col("body"))
+    return classified.filter(F.col("reason") != F.lit("ok"))
 
 
 def quality_report(fetches: DataFrame) -> DataFrame:
@@ -145,9 +137,10 @@ def error_summary(fetches: DataFrame) -> DataFrame:
     first and last receipt time."""
     docs = with_document(keep_posts(fetches.select("method", "received_at", "body")))
     errors = F.try_variant_get(F.col("doc"), "$.errors", "map<string,variant>")
-    fields = (docs.filter(F.coalesce(F.size(errors), F.lit(0)) > 0)
-              .select(received_time("received_at").alias("received_at"),
-                      F.explode(errors).alias("error_field", "message")))
+    parsed = evaluate_once(docs, received_time("received_at").alias("received_at"),
+                           errors.alias("errors"))
+    fields = (parsed.filter(F.coalesce(F.size("errors"), F.lit(0)) > 0)
+              .select("received_at", F.explode("errors").alias("error_field", "message")))
     return (fields.select("error_field", "received_at",
                           F.to_json(F.col("message")).alias("message_json"),
                           F.try_variant_get(F.col("message"), "$", "string").alias("message"))
