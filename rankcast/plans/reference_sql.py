@@ -244,6 +244,223 @@ SIMULATE_SEASON_SQL = (
     f"{clamp('(' + prediction() + ')')} AS predicted_rank FROM l CROSS JOIN m")
 
 
+# ---------------------------------------------------------------------------
+# Feed documents and topic records, read with DuckDB's JSON functions.
+# ---------------------------------------------------------------------------
+
+def _json_int(doc: str, path: str, sql_type: str = "INTEGER") -> str:
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN TRY_CAST(json_extract_string({doc}, '{path}') AS {sql_type}) END")
+
+
+def _trimmed(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _season(doc: str) -> str:
+    s = f"trim(json_extract_string({doc}, '$.parameters.season'))"
+    return f"CASE WHEN regexp_full_match({s}, '[0-9]+') THEN TRY_CAST({s} AS INTEGER) END"
+
+
+def _entry_fields(e: str) -> str:
+    rank = _json_int(e, "$.rank")
+    return (f"{_trimmed(f'json_extract_string({e}, {chr(39)}$.team.name{chr(39)})')} AS name, "
+            f"CASE WHEN {rank} <> 0 THEN {rank} END AS rank, "
+            f"{_json_int(e, '$.points')} AS points, {_json_int(e, '$.all.played')} AS played, "
+            f"{_json_int(e, '$.all.win')} AS win, {_json_int(e, '$.all.draw')} AS draw, "
+            f"{_json_int(e, '$.all.lose')} AS lose, {_json_int(e, '$.all.goals.for')} AS goals_for, "
+            f"{_json_int(e, '$.all.goals.against')} AS goals_against")
+
+
+_FEED_TIME = ("CASE WHEN regexp_full_match(received_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z') "
+              "OR regexp_full_match(received_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+              "THEN TRY_CAST(replace(replace(received_at, 'T', ' '), 'Z', '') AS TIMESTAMP) END")
+
+# One row per non-null entry of each group of each response element of POST documents.
+FEED_ROWS_SQL = (
+    "WITH f AS (SELECT fetch_id, received_at, body FROM feed_fetches "
+    "WHERE method = 'POST' AND json_valid(body)), "
+    f"h AS (SELECT fetch_id, {_FEED_TIME} AS received_at, {_season('body')} AS season, body FROM f), "
+    "r AS (SELECT fetch_id, received_at, season, json_extract(body, '$.response[' || ri || ']') AS resp "
+    "FROM h, range(CAST(CASE WHEN json_type(body, '$.response') = 'ARRAY' "
+    "THEN json_array_length(body, '$.response') ELSE 0 END AS BIGINT)) t(ri)), "
+    f"g AS (SELECT fetch_id, received_at, season, {_json_int('resp', '$.league.id', 'BIGINT')} AS league_id, "
+    "gi, json_extract(resp, '$.league.standings[' || gi || ']') AS grp "
+    "FROM r, range(CAST(CASE WHEN json_type(resp, '$.league.standings') = 'ARRAY' "
+    "THEN json_array_length(resp, '$.league.standings') ELSE 0 END AS BIGINT)) t(gi)), "
+    "e AS (SELECT fetch_id, received_at, season, league_id, gi, ei, json_extract(grp, '$[' || ei || ']') AS entry "
+    "FROM g, range(CAST(CASE WHEN json_type(grp) = 'ARRAY' THEN json_array_length(grp) ELSE 0 END AS BIGINT)) t(ei)) "
+    "SELECT fetch_id, CAST(gi + 1 AS INTEGER) AS group_no, CAST(ei + 1 AS INTEGER) AS position, "
+    f"received_at, league_id, season, {_entry_fields('entry')} "
+    "FROM e WHERE json_type(entry) <> 'NULL'")
+
+_EVENT_TIME = ("CASE WHEN regexp_full_match(ts, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3})?Z') "
+               "THEN TRY_CAST(replace(replace(ts, 'T', ' '), 'Z', '') AS TIMESTAMP) END")
+
+# Topic records holding a standing object, flattened.
+EVENT_ROWS_SQL = (
+    "WITH t AS (SELECT msg_partition, msg_offset, msg_time, decode(value) AS s FROM standing_events "
+    "WHERE value IS NOT NULL), "
+    "v AS (SELECT *, json_extract_string(s, '$.\"@timestamp\"') AS ts, "
+    "json_extract(s, '$.response.league.standings') AS st FROM t "
+    "WHERE json_valid(s) AND json_type(s, '$.response.league.standings') = 'OBJECT') "
+    f"SELECT msg_partition, msg_offset, msg_time, {_EVENT_TIME} AS received_at, "
+    f"{_json_int('s', '$.response.league.id', 'BIGINT')} AS league_id, {_season('s')} AS season, "
+    f"{_entry_fields('st')} FROM v")
+
+_SCORABLE = "name IS NOT NULL AND " + " AND ".join(f"{f} IS NOT NULL" for f in FEATURES)
+
+INGEST_FEED_SQL = FEED_ROWS_SQL
+
+FEED_QUALITY_SQL = (
+    "WITH d AS (SELECT CAST(" + _FEED_TIME + " AS DATE) AS day, "
+    "CASE WHEN method IS DISTINCT FROM 'POST' THEN 'not_post' "
+    "WHEN NOT json_valid(body) THEN 'invalid_json' "
+    "WHEN (json_type(body, '$.errors') = 'OBJECT' AND len(json_keys(body, '$.errors')) > 0) "
+    "OR (json_type(body, '$.errors') = 'ARRAY' AND json_array_length(body, '$.errors') > 0) THEN 'api_error' "
+    "WHEN json_type(body, '$.response') IS NULL OR json_type(body, '$.response') = 'NULL' "
+    "OR (json_type(body, '$.response') = 'ARRAY' AND json_array_length(body, '$.response') = 0) "
+    "THEN 'empty_response' ELSE 'ok' END AS status FROM feed_fetches) "
+    "SELECT day, status, count(*) AS records FROM d GROUP BY ALL")
+
+REJECT_EVENTS_SQL = (
+    "WITH t AS (SELECT msg_partition, msg_offset, msg_time, value, decode(value) AS s FROM standing_events), "
+    f"ok AS ({EVENT_ROWS_SQL}) "
+    "SELECT t.msg_partition, t.msg_offset, t.msg_time, "
+    "CASE WHEN t.value IS NULL THEN 'null_value' WHEN ok.msg_offset IS NULL THEN 'invalid_json' "
+    "ELSE 'bad_field' END AS reason, t.s AS value_text "
+    "FROM t LEFT JOIN ok USING (msg_partition, msg_offset) "
+    f"WHERE ok.msg_offset IS NULL OR NOT ({' AND '.join('ok.' + c + ' IS NOT NULL' for c in ('name',) + FEATURES)})")
+
+SCORED_EVENTS_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), e AS ({EVENT_ROWS_SQL}) "
+    f"SELECT msg_partition, msg_offset, received_at, league_id, season, name, rank, "
+    f"{clamp('(' + prediction() + ')')} AS predicted_rank, goals_for, goals_against, win, draw, lose "
+    f"FROM e CROSS JOIN m WHERE {_SCORABLE}")
+
+COMPARE_RANKS_SQL = (
+    f"WITH s AS ({SCORED_EVENTS_SQL}) SELECT msg_partition, msg_offset, league_id, season, name, rank, "
+    "predicted_rank, predicted_rank - rank AS rank_error, abs(predicted_rank - rank) AS abs_error "
+    "FROM s WHERE rank IS NOT NULL")
+
+BACKFILL_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), e AS ({FEED_ROWS_SQL}), s AS (SELECT e.*, {prediction()} AS raw_prediction "
+    f"FROM e CROSS JOIN m WHERE {_SCORABLE}) "
+    "SELECT fetch_id, group_no, position, received_at, league_id, season, name, rank, raw_prediction, "
+    f"{clamp('raw_prediction')} AS predicted_rank FROM s")
+
+FETCH_FRESHNESS_SQL = (
+    f"WITH r AS (SELECT * FROM ({FEED_ROWS_SQL}) WHERE league_id IS NOT NULL AND season IS NOT NULL "
+    "AND received_at IS NOT NULL), "
+    "f AS (SELECT league_id, season, fetch_id, received_at, count(*) FILTER (WHERE group_no = 1) AS clubs, "
+    "max(played) FILTER (WHERE group_no = 1) AS max_played FROM r GROUP BY ALL) "
+    "SELECT league_id, season, count(*) AS fetches, min(received_at) AS first_at, max(received_at) AS last_at, "
+    "arg_max(fetch_id, (received_at, fetch_id)) AS latest_fetch_id, "
+    "arg_max(clubs, (received_at, fetch_id)) AS latest_clubs, "
+    "arg_max(max_played, (received_at, fetch_id)) AS latest_max_played FROM f GROUP BY ALL")
+
+_ANALYZE_TARGETS = (
+    "SELECT request_id, received_at, coalesce(league_id, 135) AS league_id, "
+    "CAST(unnest(CASE WHEN season IS NULL THEN range(2011, 2024) WHEN season BETWEEN 2011 AND 2023 "
+    "THEN [season] ELSE [] END) AS INTEGER) AS season "
+    "FROM (SELECT DISTINCT * FROM chat_requests WHERE command = 'analyze')")
+
+ANALYZE_SEASONS_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), rows AS ({FEED_ROWS_SQL}), t AS ({_ANALYZE_TARGETS}), "
+    "heads AS (SELECT DISTINCT league_id, season, fetch_id, received_at FROM rows "
+    "WHERE league_id IS NOT NULL AND season IS NOT NULL AND received_at IS NOT NULL), "
+    "pick AS (SELECT t.request_id, t.league_id, t.season, h.fetch_id FROM t JOIN heads h "
+    "ON h.league_id = t.league_id AND h.season = t.season AND h.received_at <= timezone('UTC', t.received_at) "
+    "QUALIFY row_number() OVER (PARTITION BY t.request_id, t.season ORDER BY h.received_at DESC, h.fetch_id DESC) = 1) "
+    "SELECT p.request_id, p.league_id, p.season, p.fetch_id, r.position, r.name, r.rank, "
+    f"{clamp('(' + prediction() + ')')} AS predicted_rank, r.goals_for, r.goals_against, r.win, r.draw, r.lose "
+    "FROM pick p JOIN rows r ON r.fetch_id = p.fetch_id AND r.league_id = p.league_id AND r.season = p.season "
+    f"CROSS JOIN m WHERE r.group_no = 1 AND {' AND '.join('r.' + c + ' IS NOT NULL' for c in ('name',) + FEATURES)}")
+
+MISSING_STANDINGS_SQL = (
+    f"WITH rows AS ({FEED_ROWS_SQL}), t AS ({_ANALYZE_TARGETS}), "
+    "c AS (SELECT league_id, season, min(received_at) AS covered_from FROM rows "
+    "WHERE league_id IS NOT NULL AND season IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL) "
+    "SELECT t.league_id, t.season, count(DISTINCT t.request_id) AS requests, "
+    "min(t.received_at) AS first_requested_at FROM t LEFT JOIN c USING (league_id, season) "
+    "WHERE c.covered_from IS NULL OR c.covered_from > timezone('UTC', t.received_at) GROUP BY ALL")
+
+_MERGEABLE = (f"SELECT * FROM ({FEED_ROWS_SQL}) WHERE group_no = 1 AND league_id IS NOT NULL "
+              "AND season IS NOT NULL AND received_at IS NOT NULL AND name IS NOT NULL")
+
+UPSERT_CURRENT_SQL = (
+    f"WITH r AS ({_MERGEABLE}) SELECT league_id, season, name, fetch_id, received_at, rank, points, played, "
+    "win, draw, lose, goals_for, goals_against FROM r QUALIFY row_number() OVER (PARTITION BY league_id, season, "
+    "name ORDER BY received_at DESC, fetch_id DESC, position) = 1")
+
+STANDING_VERSIONS_SQL = (
+    f"WITH r AS ({_MERGEABLE}), o AS (SELECT *, lag(fetch_id) OVER w IS NULL "
+    "OR rank IS DISTINCT FROM lag(rank) OVER w OR points IS DISTINCT FROM lag(points) OVER w "
+    "OR played IS DISTINCT FROM lag(played) OVER w AS opens FROM r "
+    "WINDOW w AS (PARTITION BY league_id, season, name ORDER BY received_at, fetch_id, position)) "
+    "SELECT league_id, season, name, received_at AS valid_from, lead(received_at) OVER (PARTITION BY "
+    "league_id, season, name ORDER BY received_at, fetch_id, position) AS valid_to, fetch_id, rank, points, played "
+    "FROM o WHERE opens")
+
+LATE_EVENT_SQL = (
+    f"WITH e AS ({EVENT_ROWS_SQL}) SELECT league_id, CAST(timezone('UTC', msg_time) AS DATE) AS day, "
+    "count(*) AS records, count(*) FILTER (WHERE (epoch_us(timezone('UTC', msg_time)) - epoch_us(received_at)) / 1e6 > 3600) "
+    "AS late_records, max((epoch_us(timezone('UTC', msg_time)) - epoch_us(received_at)) / 1e6) AS max_lag_seconds "
+    "FROM e WHERE received_at IS NOT NULL GROUP BY ALL")
+
+EVENTS_PER_HOUR_SQL = (
+    f"WITH e AS ({EVENT_ROWS_SQL}) SELECT date_trunc('hour', timezone('UTC', msg_time)) AS window_start, "
+    "league_id, count(*) AS records, count(DISTINCT name) AS clubs FROM e GROUP BY ALL")
+
+LEAGUE_LOAD_SQL = (
+    f"WITH e AS ({EVENT_ROWS_SQL}), c AS (SELECT league_id, count(*) AS records FROM e GROUP BY ALL) "
+    "SELECT league_id, records, records / sum(records) OVER () AS share, "
+    "CAST(row_number() OVER (ORDER BY records DESC, league_id ASC NULLS LAST) AS INTEGER) AS load_rank FROM c")
+
+DEDUP_REPLAYS_SQL = (
+    "SELECT arg_min(msg_partition, (msg_time, msg_partition, msg_offset)) AS msg_partition, "
+    "arg_min(msg_offset, (msg_time, msg_partition, msg_offset)) AS msg_offset, min(msg_time) AS msg_time, "
+    "count(*) AS copies, max(msg_time) AS last_time FROM standing_events WHERE value IS NOT NULL GROUP BY value")
+
+LATEST_PREDICTION_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), e AS ({EVENT_ROWS_SQL}), s AS (SELECT e.*, "
+    f"{clamp('(' + prediction() + ')')} AS predicted_rank FROM e CROSS JOIN m WHERE {_SCORABLE} "
+    "AND league_id IS NOT NULL AND season IS NOT NULL) "
+    "SELECT league_id, season, name, msg_partition, msg_offset, received_at, rank, predicted_rank, records "
+    "FROM (SELECT *, count(*) OVER (PARTITION BY league_id, season, name) AS records, row_number() OVER "
+    "(PARTITION BY league_id, season, name ORDER BY received_at DESC NULLS LAST, msg_time DESC, "
+    "msg_partition DESC, msg_offset DESC) AS k FROM s) WHERE k = 1")
+
+RANK_ERROR_BY_GAMES_PLAYED_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), e AS ({EVENT_ROWS_SQL}), s AS (SELECT e.*, "
+    f"{clamp('(' + prediction() + ')')} - rank AS err FROM e CROSS JOIN m WHERE {_SCORABLE} AND rank IS NOT NULL) "
+    "SELECT played, count(*) AS rows, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse, avg(err) AS mean_error "
+    "FROM s WHERE played IS NOT NULL GROUP BY ALL")
+
+FEED_AND_EVENT_QUERIES = {
+    "ingest_standings_feed": INGEST_FEED_SQL,
+    "ingest_standings_feed_stream": INGEST_FEED_SQL,
+    "flatten_standing_events": EVENT_ROWS_SQL,
+    "feed_quality_report": FEED_QUALITY_SQL,
+    "reject_corrupt_events": REJECT_EVENTS_SQL,
+    "score_standing_stream": SCORED_EVENTS_SQL,
+    "compare_ranks": COMPARE_RANKS_SQL,
+    "backfill_feed_predictions": BACKFILL_SQL,
+    "fetch_freshness": FETCH_FRESHNESS_SQL,
+    "analyze_seasons": ANALYZE_SEASONS_SQL,
+    "analyze_request_stream": ANALYZE_SEASONS_SQL,
+    "missing_standings_for_requests": MISSING_STANDINGS_SQL,
+    "upsert_current_standings": UPSERT_CURRENT_SQL,
+    "standing_versions": STANDING_VERSIONS_SQL,
+    "late_event_report": LATE_EVENT_SQL,
+    "events_per_league_hour": EVENTS_PER_HOUR_SQL,
+    "league_load_skew": LEAGUE_LOAD_SQL,
+    "dedup_replayed_events": DEDUP_REPLAYS_SQL,
+    "latest_prediction_per_club": LATEST_PREDICTION_SQL,
+    "rank_error_by_games_played": RANK_ERROR_BY_GAMES_PLAYED_SQL,
+}
+
+
 def reference_queries() -> dict[str, str]:
     """Job name to the SQL stating its result."""
     out = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
@@ -266,4 +483,5 @@ def reference_queries() -> dict[str, str]:
         "predict_what_if": PREDICT_WHAT_IF_SQL,
         "simulate_season": SIMULATE_SEASON_SQL,
     })
+    out.update(FEED_AND_EVENT_QUERIES)
     return out
