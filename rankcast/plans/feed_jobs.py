@@ -108,3 +108,30 @@ def upsert_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.standing_versions(standing_rows(spark, data_dir))
+
+
+def fetch_standings(spark: SparkSession, data_dir: str, transport_factory=None,
+                    pause_seconds: float = 4.0, partitions: int = 4) -> DataFrame:
+    """Fetch the standings document of every league-season that analyze
+    requests need and land the bodies as feed records.
+
+    Without a transport the run replays the latest body already landed for
+    each league-season (written to a replay folder by Spark), so it works
+    offline; pass :func:`rankcast.sources.fetch.http_transport` to call the
+    service.
+    """
+    from rankcast.sources import fetch as FT
+    targets = R.request_urls(table(spark, data_dir, "chat_requests"))
+    if transport_factory is None:
+        root = output_dir(spark, "replay-bodies", None)
+        fetches = table(spark, data_dir, "feed_fetches")
+        docs = FD.with_document(FD.keep_posts(fetches))
+        landed = docs.select(
+            "fetch_id", FD.received_time("received_at").alias("received_at"), "body",
+            FD.J.json_int(F.col("doc"), "$.response[0].league.id", "bigint").alias("league_id"),
+            FD.season_from_text(FD.J.json_text(F.col("doc"), "$.parameters.season")).alias("season"))
+        FT.write_replay_bodies(landed.filter(F.col("league_id").isNotNull()
+                                             & F.col("season").isNotNull()), root)
+        transport_factory = FT.replay_transport(root)
+        pause_seconds = min(pause_seconds, 0.01)
+    return FT.fetch_standings(targets, transport_factory, partitions, pause_seconds)
