@@ -73,8 +73,8 @@ def explode_entries(docs: DataFrame) -> DataFrame:
     fields are read before the explodes so the document itself is not
     repeated per entry.
     """
-    heads = docs.select(
-        "fetch_id",
+    heads = evaluate_once(
+        docs, F.col("fetch_id"),
         received_time("received_at").alias("received_at"),
         season_from_text(J.json_text(F.col("doc"), "$.parameters.season")).alias("season"),
         J.json_array(F.col("doc"), "$.response").alias("responses"))

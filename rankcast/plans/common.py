@@ -7,15 +7,21 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators.model import FEATURES, FitResult, RankModel, fit_rank_model
-from rankcast.session import new_work_dir
-from rankcast.sources.tables import read_table
+from rankcast.session import checkpoint_root, new_work_dir
+from rankcast.sources.tables import read_table, spread
 
 _fits: dict[tuple, FitResult] = {}
 _lock = threading.Lock()
 
 
+# Tables whose rows carry JSON documents: parsing them is the heavy work.
+DOCUMENT_TABLES = ("feed_fetches", "standing_events")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    """An input table; document tables are spread over every core first."""
+    df = read_table(spark, data_dir, name)
+    return spread(df) if name in DOCUMENT_TABLES else df
 
 
 def rank_fit(spark: SparkSession, data_dir: str, features=FEATURES) -> FitResult:
@@ -39,6 +45,17 @@ def rank_model(spark: SparkSession, data_dir: str) -> RankModel:
     return rank_fit(spark, data_dir).model
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Used where a job reads an expensive intermediate (parsed documents) more
+    than once. The rows are written to the session's shared checkpoint
+    folder, so a lost executor costs a re-read, not a re-parse.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, name: str, given: str | None) -> str:
     """The caller's output folder, or a new one under the checkpoint root."""
     return given.rstrip("/") if given else new_work_dir(spark, name)

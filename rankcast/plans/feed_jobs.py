@@ -9,7 +9,7 @@ from rankcast.operators import feed as FD
 from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import standings as S
-from rankcast.plans.common import output_dir, rank_model, table
+from rankcast.plans.common import materialize, output_dir, rank_model, table
 from rankcast.sources.sinks import write_events, write_table
 
 ANALYZE_COLUMNS = ["request_id", "league_id", "season", "fetch_id", "position", "name", "rank",
@@ -62,11 +62,13 @@ def backfill_feed_predictions(spark: SparkSession, data_dir: str,
     return spark.read.schema(scored.schema).parquet(out).select(*scored.columns)
 
 
-def analyze(requests: DataFrame, fetches: DataFrame, model: M.RankModel) -> DataFrame:
+def analyze(requests: DataFrame, fetches: DataFrame, model: M.RankModel,
+            rows: DataFrame | None = None) -> DataFrame:
     """Answer analyze requests from the latest standings landed by each
     request's time: every complete club of that fetch's first group, with
-    actual and clamped predicted rank."""
-    rows = FD.standing_rows(fetches)
+    actual and clamped predicted rank. ``rows`` may pass the already parsed
+    standing rows of ``fetches``."""
+    rows = FD.standing_rows(fetches) if rows is None else rows
     targets = R.analyze_targets(requests)
     chosen = S.latest_fetch_as_of(targets, rows)
     table_rows = rows.filter((F.col("group_no") == 1) & F.col("name").isNotNull()
@@ -82,8 +84,9 @@ def analyze_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Analyze requests answered, appended to the predictions sink, with
     out-of-range requests recorded as rejects."""
     requests = table(spark, data_dir, "chat_requests")
-    result = analyze(requests, table(spark, data_dir, "feed_fetches"),
-                     rank_model(spark, data_dir))
+    fetches = table(spark, data_dir, "feed_fetches")
+    rows = materialize(spark, FD.standing_rows(fetches))
+    result = analyze(requests, fetches, rank_model(spark, data_dir), rows)
     out = output_dir(spark, "analyze", out_dir)
     rejects = R.request_rejects(requests.filter(F.col("command") == "analyze"))
     write_table(rejects, f"{out}/rejects", mode="append")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rankcast.operators import monitors as MO
 from rankcast.operators import requests as R
 from rankcast.operators import whatif as W
-from rankcast.plans.common import output_dir, rank_model, table
+from rankcast.operators import feed as FD
+from rankcast.plans.common import materialize, output_dir, rank_model, table
 from rankcast.plans.event_jobs import scored_events_batch
 from rankcast.plans.feed_jobs import analyze
 from rankcast.sources.sinks import write_table
@@ -65,8 +66,9 @@ def combined_prediction_feed(spark: SparkSession, data_dir: str, seed: int = 0)
     model = rank_model(spark, data_dir)
     requests = _requests(spark, data_dir)
     stream = scored_events_batch(spark, data_dir).withColumn("source", F.lit("stream"))
-    analyzed = analyze(requests, table(spark, data_dir, "feed_fetches"), model).withColumn(
-        "source", F.lit("analyze"))
+    fetches = table(spark, data_dir, "feed_fetches")
+    rows = materialize(spark, FD.standing_rows(fetches))
+    analyzed = analyze(requests, fetches, model, rows).withColumn("source", F.lit("analyze"))
     predicted = (W.predict_what_if(requests, model, seed, with_league=True)
                  .withColumn("rank", F.lit(None).cast("int"))
                  .withColumn("source", F.lit("predict")))

@@ -18,7 +18,7 @@ from rankcast.operators import feed as FD
 from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import whatif as W
-from rankcast.plans.common import output_dir, rank_fit, table
+from rankcast.plans.common import materialize, output_dir, rank_fit, table
 from rankcast.plans.event_jobs import score_events
 from rankcast.plans.feed_jobs import analyze
 from rankcast.sources.sinks import write_predictions_stream
@@ -127,7 +127,8 @@ def analyze_stream(spark: SparkSession, source: str, fetches: DataFrame, model:
     day-binned as-of lookup, so no per-request scan of fetches happens.
     """
     requests = read_stream(spark, "chat_requests", source)
-    answered = analyze(requests, fetches, model)
+    rows = materialize(spark, FD.standing_rows(fetches))
+    answered = analyze(requests, fetches, model, rows)
     rejects = R.request_rejects(requests.filter(F.col("command") == "analyze"))
     return [
         write_predictions_stream(answered, f"{out_dir}/predictions",
