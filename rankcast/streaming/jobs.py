@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.functions.columns import clamp_rank
 from rankcast.operators import events as E
 from rankcast.operators import feed as FD
 from rankcast.operators import model as M
@@ -57,25 +58,53 @@ def ingest_standings_feed_stream(spark: SparkSession, data_dir: str, out_dir: st
     return spark.read.parquet(f"{out}/standings").select(*FD.STANDING_COLUMNS)
 
 
+SCORE_LOG_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "received_at", "league_id",
+                     "season", "name", "rank", "predicted_rank", "goals_for", "goals_against",
+                     "win", "draw", "lose", "played", "reason", "value_text", "outcome"]
+
+
+def score_log(records: DataFrame, model: M.RankModel) -> DataFrame:
+    """Every record once, parsed once: scorable ones with their clamped
+    prediction (``outcome`` ``scored``), the rest with their reason and text
+    (``outcome`` ``rejected``)."""
+    classified = E.classify_events(records)
+    ok = F.col("reason").isNull()
+    pred = F.when(ok, clamp_rank(model.prediction()))
+    return (classified
+            .withColumn("predicted_rank", pred)
+            .withColumn("value_text", F.when(~ok, F.col("value_text")))
+            .withColumn("outcome", F.when(ok, F.lit("scored")).otherwise(F.lit("rejected")))
+            .select(*SCORE_LOG_COLUMNS))
+
+
 def scoring_stream(spark: SparkSession, source: str, model_path: str, out_dir: str,
                    available_now: bool = True, fmt: str = "parquet",
                    options: dict | None = None) -> list:
-    """Start the scoring stream: the saved model is loaded once, every
-    scorable record appended to ``out_dir/predictions`` and every other one to
-    ``out_dir/rejects`` with its key and reason. For a broker source pass
-    ``failOnDataLoss=false`` among ``options`` to carry on past removed
-    offsets."""
+    """Start the scoring stream: the saved model is loaded once and every
+    record is appended once to ``out_dir/log``, partitioned by outcome, so
+    predictions are ``outcome=scored`` and the quarantine ``outcome=rejected``
+    (with key, reason and text). One query parses each record once; the file
+    sink's commit log makes the output exactly-once across restarts. For a
+    broker source pass ``failOnDataLoss=false`` among ``options`` to carry on
+    past removed offsets."""
     model = M.load_model(model_path)
     records = read_stream(spark, "standing_events", source, fmt, options)
-    scored = score_events(records, model)
-    rejects = E.event_rejects(records)
-    return [
-        write_predictions_stream(scored, f"{out_dir}/predictions",
-                                 f"{out_dir}/_checkpoints/predictions",
-                                 available_now=available_now),
-        write_predictions_stream(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects",
-                                 available_now=available_now),
-    ]
+    return [write_predictions_stream(score_log(records, model), f"{out_dir}/log",
+                                     f"{out_dir}/_checkpoints/log",
+                                     available_now=available_now, partition_by=("outcome",))]
+
+
+def scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = spark.read.parquet(f"{out_dir}/log")
+    return log.filter(F.col("outcome") == "scored").select(
+        "msg_partition", "msg_offset", "received_at", "league_id", "season", "name", "rank",
+        "predicted_rank", "goals_for", "goals_against", "win", "draw", "lose")
+
+
+def rejected_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = spark.read.parquet(f"{out_dir}/log")
+    return log.filter(F.col("outcome") == "rejected").select(
+        "msg_partition", "msg_offset", "msg_time", "reason", "value_text")
 
 
 def score_standing_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -89,9 +118,7 @@ def score_standing_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
         M.save_model(rank_fit(spark, data_dir).pipeline, model_path)
     _run(scoring_stream(spark, source or table_path(data_dir, "standing_events"),
                         model_path, out), True)
-    return spark.read.parquet(f"{out}/predictions").select(
-        "msg_partition", "msg_offset", "received_at", "league_id", "season", "name", "rank",
-        "predicted_rank", "goals_for", "goals_against", "win", "draw", "lose")
+    return scored_output(spark, out)
 
 
 def request_stream(spark: SparkSession, source: str, model: M.RankModel, out_dir: str,

@@ -57,10 +57,12 @@ def test_scoring_stream_equals_batch_after_restart(spark, sf001, workdir):
                        ["msg_partition", "msg_offset"], parts=2)
         for q in SJ.scoring_stream(spark, source + "/*/*.parquet", model_path, out):
             q.awaitTermination()
-    got = spark.read.parquet(f"{out}/predictions")
+    got = SJ.scored_output(spark, out)
     want = score_events(read_table(spark, sf001, "standing_events"), fit.model)
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = SJ.rejected_output(spark, out)
+    want_rejects = E.event_rejects(read_table(spark, sf001, "standing_events"))
+    assert_same_rows(rejects.collect(), want_rejects.collect())
     total = read_table(spark, sf001, "standing_events").count()
     assert got.count() + rejects.count() == total
 
