@@ -64,9 +64,14 @@ def biggest_surprises(raw: DataFrame, model: RankModel, k: int = 10) -> DataFram
     clamped prediction."""
     scored = scored_history(raw, model).withColumn(
         "surprise", F.col("predicted_rank") - F.col("rank"))
-    w = Window.partitionBy("league_id").orderBy(
-        F.col("surprise").desc(), F.col("season").desc(), F.col("name").asc(), F.col("rank"))
-    return (scored.withColumn("place", F.row_number().over(w).cast("int"))
+    order = [F.col("surprise").desc(), F.col("season").desc(), F.col("name").asc(), F.col("rank")]
+    # Two stages: the top k of each league-season first, so the per-league
+    # ranking sees at most k rows per season instead of the league's history.
+    in_season = Window.partitionBy("league_id", "season").orderBy(*order)
+    candidates = (scored.withColumn("season_place", F.row_number().over(in_season))
+                  .filter(F.col("season_place") <= k))
+    w = Window.partitionBy("league_id").orderBy(*order)
+    return (candidates.withColumn("place", F.row_number().over(w).cast("int"))
             .filter(F.col("place") <= k)
             .select("league_id", "place", "season", "name", "rank", "predicted_rank",
                     "surprise"))
