@@ -105,13 +105,14 @@ def chat_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each chat: a new one starts at a chat's first request and
     after every silence of ``gap_minutes`` or more.
 
-    One chat can send a large share of all requests, so the ordering work is
-    split by (chat, UTC day): within a day a window finds each request's
-    predecessor; the first request of a day takes the chat's last request of
-    an earlier day from a per-(chat, day) summary. Session numbers are a
-    running count of session starts, offset by the starts of earlier days
-    from the same summary. The final grouping by (chat, session) aggregates
-    map-side.
+    One chat can send a large share of all requests, so ordering is split by
+    (chat, UTC day). Within a day a window finds each request's predecessor
+    and counts the session starts inside the day. A per-(chat, day) summary
+    (first and last time, starts inside the day) decides whether the day's
+    first request continues the previous day's session and numbers sessions
+    across days; it has one row per active chat-day. Joining it back on the
+    window's own partitioning keys reuses that partitioning, and the final
+    grouping by (chat, session) aggregates map-side.
     """
     gap = gap_minutes * 60_000_000
     rows = (requests.dropDuplicates(["request_id"])
@@ -119,21 +120,25 @@ def chat_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
                     F.unix_micros("received_at").alias("t"))
             .withColumn("day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY)).cast("bigint")))
     in_day = Window.partitionBy("chat_id", "day").orderBy("t", "request_id")
-    rows = rows.withColumn("prev_t", F.lag("t").over(in_day))
-    days = rows.groupBy("chat_id", "day").agg(F.max("t").alias("day_last"))
-    chat_days = Window.partitionBy("chat_id").orderBy("day")
-    days = days.withColumn("before_day", F.lag("day_last").over(chat_days))
-    rows = rows.join(days.select("chat_id", "day", "before_day"), ["chat_id", "day"])
-    prev = F.coalesce(F.col("prev_t"), F.col("before_day"))
-    rows = rows.withColumn("starts", (prev.isNull() | (F.col("t") - prev >= gap)).cast("int"))
-    rows = rows.withColumn("n_in_day", F.sum("starts").over(
+    prev = F.lag("t").over(in_day)
+    rows = rows.withColumn("inner_start",
+                           (prev.isNotNull() & (F.col("t") - prev >= gap)).cast("int"))
+    rows = rows.withColumn("inner_starts", F.sum("inner_start").over(
         in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    day_starts = rows.groupBy("chat_id", "day").agg(F.sum("starts").alias("day_starts"))
-    offsets = day_starts.withColumn("offset", F.coalesce(F.sum("day_starts").over(
+    days = rows.groupBy("chat_id", "day").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+        F.sum("inner_start").alias("inner"))
+    chat_days = Window.partitionBy("chat_id").orderBy("day")
+    prev_last = F.lag("last_t").over(chat_days)
+    days = days.withColumn(
+        "first_starts", (prev_last.isNull() | (F.col("first_t") - prev_last >= gap)).cast("int"))
+    days = days.withColumn("offset", F.coalesce(F.sum(F.col("first_starts") + F.col("inner")).over(
         chat_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rows = rows.join(offsets.select("chat_id", "day", "offset"), ["chat_id", "day"])
-    rows = rows.withColumn("session_no", F.col("offset") + F.col("n_in_day"))
-    return (rows.groupBy("chat_id", "session_no")
+    numbered = rows.join(days.select("chat_id", "day", "offset", "first_starts"),
+                         ["chat_id", "day"])
+    numbered = numbered.withColumn(
+        "session_no", F.col("offset") + F.col("first_starts") + F.col("inner_starts"))
+    return (numbered.groupBy("chat_id", "session_no")
             .agg(F.min("received_at").alias("session_start"),
                  F.max("received_at").alias("session_end"),
                  F.count(F.lit(1)).alias("requests"),
