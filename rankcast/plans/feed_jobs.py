@@ -138,3 +138,11 @@ def fetch_standings(spark: SparkSession, data_dir: str, transport_factory=None,
         transport_factory = FT.replay_transport(root)
         pause_seconds = min(pause_seconds, 0.01)
     return FT.fetch_standings(targets, transport_factory, partitions, pause_seconds)
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected final table of every league-season from its latest landed
+    standings, with counts scaled to a full season before scoring."""
+    current = S.merge_current(None, standing_rows(spark, data_dir))
+    return S.season_projection(current, table(spark, data_dir, "leagues"),
+                               rank_model(spark, data_dir))

@@ -437,7 +437,20 @@ RANK_ERROR_BY_GAMES_PLAYED_SQL = (
     "SELECT played, count(*) AS rows, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse, avg(err) AS mean_error "
     "FROM s WHERE played IS NOT NULL GROUP BY ALL")
 
+_FULL = ", ".join(f"{f} * l.games_per_club / played AS {f}" for f in FEATURES)
+
+SEASON_PROJECTION_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), cur AS ({UPSERT_CURRENT_SQL}), "
+    "s AS (SELECT c.league_id, c.season, c.name, c.rank, c.played, c.points AS points_now, " + _FULL + " "
+    "FROM cur c JOIN leagues l USING (league_id) WHERE c.played > 0 AND "
+    + " AND ".join(f"c.{f} IS NOT NULL" for f in FEATURES) + "), "
+    f"p AS (SELECT s.*, {prediction()} AS raw_prediction FROM s CROSS JOIN m) "
+    "SELECT league_id, season, CAST(row_number() OVER (PARTITION BY league_id, season ORDER BY raw_prediction, name) AS INTEGER) "
+    "AS predicted_position, name, rank, played, points_now AS points, raw_prediction, "
+    f"{clamp('raw_prediction')} AS predicted_rank FROM p")
+
 FEED_AND_EVENT_QUERIES = {
+    "season_projection": SEASON_PROJECTION_SQL,
     "ingest_standings_feed": INGEST_FEED_SQL,
     "ingest_standings_feed_stream": INGEST_FEED_SQL,
     "flatten_standing_events": EVENT_ROWS_SQL,
