@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions import json as J
 from rankcast.functions.columns import (evaluate_once, parse_utc_text, season_from_text,
-                                        trim_ws, utc_date, utc_text)
+                                        utc_date, utc_text)
 
 STANDING_COLUMNS = ["fetch_id", "group_no", "position", "received_at", "league_id", "season",
                     "name", "rank", "points", "played", "win", "draw", "lose", "goals_for",

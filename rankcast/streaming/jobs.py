@@ -20,7 +20,6 @@ from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import whatif as W
 from rankcast.plans.common import materialize, output_dir, rank_fit, table
-from rankcast.plans.event_jobs import score_events
 from rankcast.plans.feed_jobs import analyze
 from rankcast.sources.sinks import write_predictions_stream
 from rankcast.sources.streams import read_stream
