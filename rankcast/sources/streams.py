@@ -15,15 +15,24 @@ from rankcast import schemas
 
 
 def read_stream(spark: SparkSession, name: str, path: str | None = None, fmt: str = "parquet",
-                options: dict | None = None) -> DataFrame:
+                options: dict | None = None, min_partitions: int | None = None) -> DataFrame:
     """A stream of table ``name`` from a landing path, or from a broker topic
-    when ``fmt="kafka"`` (then mapped to the topic-record columns)."""
+    when ``fmt="kafka"`` (then mapped to the topic-record columns).
+
+    ``min_partitions`` spreads each micro-batch over at least that many tasks
+    when the source delivers fewer splits (a topic with few partitions, a
+    landing file with one row group) and the per-record work is heavy: the
+    broker source splits its offset ranges, a file source round-robins.
+    """
     reader = spark.readStream.format(fmt)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     if fmt == "kafka":
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return topic_columns(reader.load())
-    return reader.schema(schemas.TABLES[name]).load(as_glob(path))
+    df = reader.schema(schemas.TABLES[name]).load(as_glob(path))
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def as_glob(path: str) -> str:

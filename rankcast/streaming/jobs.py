@@ -34,10 +34,10 @@ def _run(queries, available_now: bool) -> None:
 
 def ingest_feed_stream(spark: SparkSession, landing: str, out_dir: str,
                        available_now: bool = True, fmt: str = "parquet",
-                       options: dict | None = None) -> list:
+                       options: dict | None = None, min_partitions: int | None = None) -> list:
     """Start the streaming ingest: standing rows to ``out_dir/standings`` and
     quarantined documents to ``out_dir/rejects``, each with a checkpoint."""
-    fetches = read_stream(spark, "feed_fetches", landing, fmt, options)
+    fetches = read_stream(spark, "feed_fetches", landing, fmt, options, min_partitions)
     rows = FD.standing_rows(fetches)
     rejects = FD.feed_rejects(fetches)
     return [
@@ -53,7 +53,8 @@ def ingest_standings_feed_stream(spark: SparkSession, data_dir: str, out_dir: st
     """Stream the landing records through the feed ingest and return the rows
     committed to the sink."""
     out = output_dir(spark, "ingest-stream", out_dir)
-    _run(ingest_feed_stream(spark, landing or table_path(data_dir, "feed_fetches"), out), True)
+    _run(ingest_feed_stream(spark, landing or table_path(data_dir, "feed_fetches"), out,
+                            min_partitions=spark.sparkContext.defaultParallelism), True)
     return spark.read.parquet(f"{out}/standings").select(*FD.STANDING_COLUMNS)
 
 
@@ -78,7 +79,7 @@ def score_log(records: DataFrame, model: M.RankModel) -> DataFrame:
 
 def scoring_stream(spark: SparkSession, source: str, model_path: str, out_dir: str,
                    available_now: bool = True, fmt: str = "parquet",
-                   options: dict | None = None) -> list:
+                   options: dict | None = None, min_partitions: int | None = None) -> list:
     """Start the scoring stream: the saved model is loaded once and every
     record is appended once to ``out_dir/log``, partitioned by outcome, so
     predictions are ``outcome=scored`` and the quarantine ``outcome=rejected``
@@ -87,7 +88,7 @@ def scoring_stream(spark: SparkSession, source: str, model_path: str, out_dir: s
     broker source pass ``failOnDataLoss=false`` among ``options`` to carry on
     past removed offsets."""
     model = M.load_model(model_path)
-    records = read_stream(spark, "standing_events", source, fmt, options)
+    records = read_stream(spark, "standing_events", source, fmt, options, min_partitions)
     return [write_predictions_stream(score_log(records, model), f"{out_dir}/log",
                                      f"{out_dir}/_checkpoints/log",
                                      available_now=available_now, partition_by=("outcome",))]
@@ -116,7 +117,8 @@ def score_standing_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
         model_path = f"{out}/model"
         M.save_model(rank_fit(spark, data_dir).pipeline, model_path)
     _run(scoring_stream(spark, source or table_path(data_dir, "standing_events"),
-                        model_path, out), True)
+                        model_path, out,
+                        min_partitions=spark.sparkContext.defaultParallelism), True)
     return scored_output(spark, out)
 
 
@@ -176,7 +178,8 @@ def analyze_request_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def watermarked_counts_stream(spark: SparkSession, source: str, out_dir: str,
                               window: str = "1 hour", delay: str = "1 day",
-                              available_now: bool = True) -> list:
+                              available_now: bool = True,
+                              min_partitions: int | None = None) -> list:
     """Topic records per league in event-time windows of their ingest stamp.
 
     The watermark trails the largest stamp seen by ``delay``; a window is
@@ -184,7 +187,8 @@ def watermarked_counts_stream(spark: SparkSession, source: str, out_dir: str,
     window already behind the watermark are dropped, so state stays bounded
     by the windows still open.
     """
-    flat = E.flatten_events(read_stream(spark, "standing_events", source))
+    flat = E.flatten_events(read_stream(spark, "standing_events", source,
+                                        min_partitions=min_partitions))
     counts = (flat.filter(F.col("received_at").isNotNull())
               .withWatermark("received_at", delay)
               .groupBy(F.window("received_at", window).alias("w"), "league_id")
@@ -200,5 +204,6 @@ def watermarked_event_counts(spark: SparkSession, data_dir: str, out_dir: str |
                              source: str | None = None) -> DataFrame:
     out = output_dir(spark, "watermarked-counts", out_dir)
     _run(watermarked_counts_stream(spark, source or table_path(data_dir, "standing_events"),
-                                   out), True)
+                                   out, min_partitions=spark.sparkContext.defaultParallelism),
+         True)
     return spark.read.parquet(f"{out}/counts")
