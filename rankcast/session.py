@@ -56,17 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     Any other session without the setting is an error: a machine-local folder
     is not visible to executors on other hosts.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            # Set at runtime rather than at startup: register it so that
+            # DataFrame.checkpoint() writes there too.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="rankcast-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
