@@ -16,6 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                 mode: str = "errorifexists", fmt: str = "parquet") -> None:
+    """Write ``df`` as a table, optionally partitioned by columns.
+
+    A partitioned write first rebalances on the partition columns, so each
+    folder receives a few large files instead of one small file per task;
+    adaptive execution splits a partition that one hot key makes too large.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
