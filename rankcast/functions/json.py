@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rankcast.functions.columns import trim_ws
+
 
 def parse(text: Column) -> Column:
     """VARIANT of the JSON text, or null when it is not valid JSON."""
@@ -29,12 +31,6 @@ def kind(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(get(v, path))
 
 
-def is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(kind(v, path).startswith("OBJECT"), F.lit(False))
-
-
-def is_array(v: Column, path: str = "$") -> Column:
-    return F.coalesce(kind(v, path).startswith("ARRAY"), F.lit(False))
 
 
 def is_json_null(v: Column, path: str = "$") -> Column:
@@ -89,3 +85,19 @@ def text_of(leaf: Column) -> Column:
 STANDING_DDL = ("struct<rank: variant, points: variant, team: struct<name: variant>, "
                 "all: struct<played: variant, win: variant, draw: variant, lose: variant, "
                 "goals: struct<`for`: variant, against: variant>>>")
+
+
+def standing_fields(st: str = "st") -> list[Column]:
+    """Typed club columns from a standing struct (see ``STANDING_DDL``)."""
+    rank = int_of(F.col(f"{st}.rank"))
+    return [
+        trim_ws(text_of(F.col(f"{st}.team.name"))).alias("name"),
+        F.when(rank != 0, rank).alias("rank"),
+        int_of(F.col(f"{st}.points")).alias("points"),
+        int_of(F.col(f"{st}.all.played")).alias("played"),
+        int_of(F.col(f"{st}.all.win")).alias("win"),
+        int_of(F.col(f"{st}.all.draw")).alias("draw"),
+        int_of(F.col(f"{st}.all.lose")).alias("lose"),
+        int_of(F.col(f"{st}.all.goals.for")).alias("goals_for"),
+        int_of(F.col(f"{st}.all.goals.against")).alias("goals_against"),
+    ]

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions import json as J
-from rankcast.functions.columns import (evaluate_once, parse_utc_text, season_from_text,
-                                        trim_ws)
+from rankcast.functions.columns import evaluate_once, parse_utc_text, season_from_text
 from rankcast.operators.model import FEATURES
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "received_at", "league_id",
@@ -51,29 +50,13 @@ def has_standing() -> Column:
     return F.col("st").isNotNull()
 
 
-def standing_fields(st: str = "st") -> list[Column]:
-    """Typed club columns from a standing struct (see ``STANDING_DDL``)."""
-    rank = J.int_of(F.col(f"{st}.rank"))
-    return [
-        trim_ws(J.text_of(F.col(f"{st}.team.name"))).alias("name"),
-        F.when(rank != 0, rank).alias("rank"),
-        J.int_of(F.col(f"{st}.points")).alias("points"),
-        J.int_of(F.col(f"{st}.all.played")).alias("played"),
-        J.int_of(F.col(f"{st}.all.win")).alias("win"),
-        J.int_of(F.col(f"{st}.all.draw")).alias("draw"),
-        J.int_of(F.col(f"{st}.all.lose")).alias("lose"),
-        J.int_of(F.col(f"{st}.all.goals.for")).alias("goals_for"),
-        J.int_of(F.col(f"{st}.all.goals.against")).alias("goals_against"),
-    ]
-
-
 def flat_columns() -> list[Column]:
     return [
         parse_utc_text(J.text_of(F.col("ev.`@timestamp`")), allow_plain=False,
                        optional_millis=True).alias("received_at"),
         J.int_of(F.col("ev.response.league.id"), "bigint").alias("league_id"),
         season_from_text(J.text_of(F.col("ev.parameters.season"))).alias("season"),
-        *standing_fields(),
+        *J.standing_fields("st"),
     ]
 
 

@@ -94,7 +94,6 @@ def explode_entries(docs: DataFrame) -> DataFrame:
 
 def flatten_entries(entries: DataFrame) -> DataFrame:
     """Typed standing columns from exploded entries."""
-    from rankcast.operators.events import standing_fields
     typed = entries.withColumn("st", J.as_struct(F.col("entry"), J.STANDING_DDL))
     return typed.select(
         "fetch_id",
@@ -103,7 +102,7 @@ def flatten_entries(entries: DataFrame) -> DataFrame:
         "received_at",
         "league_id",
         "season",
-        *standing_fields("st"))
+        *J.standing_fields("st"))
 
 
 def standing_rows(fetches: DataFrame) -> DataFrame:
