@@ -449,7 +449,41 @@ SEASON_PROJECTION_SQL = (
     "AS predicted_position, name, rank, played, points_now AS points, raw_prediction, "
     f"{clamp('raw_prediction')} AS predicted_rank FROM p")
 
+API_ERROR_SUMMARY_SQL = (
+    "WITH d AS (SELECT " + _FEED_TIME + " AS got_at, body FROM feed_fetches WHERE method = 'POST' "
+    "AND json_valid(body) AND json_type(body, '$.errors') = 'OBJECT'), "
+    "k AS (SELECT got_at, body, unnest(json_keys(body, '$.errors')) AS error_field FROM d) "
+    "SELECT error_field, count(*) AS records, "
+    "count(DISTINCT json_extract_string(json_extract(body, '$.errors'), '$.\"' || error_field || '\"')) AS messages, "
+    "min(got_at) AS first_at, max(got_at) AS last_at FROM k GROUP BY ALL")
+
+CLUB_HISTORY_BY_ID_SQL = (
+    "WITH raw AS (SELECT DISTINCT TRY_CAST(trim(season) AS INTEGER) AS season, league_id, name AS raw_name, "
+    "rank, points, goals_for, goals_against, win, draw, lose FROM standing_history "
+    "WHERE regexp_full_match(trim(season), '[0-9]+')), "
+    "names AS (" + (SQL_DIR / "resolve_club_names.sql").read_text().split("\n", 1)[1] + "), "
+    "m AS (SELECT r.*, n.club_id FROM raw r JOIN names n ON n.league_id = r.league_id "
+    "AND n.raw_name = r.raw_name WHERE n.status = 'matched') "
+    "SELECT m.club_id, c.league_id, c.club_name, count(DISTINCT m.season) AS seasons, min(m.rank) AS best_rank, "
+    "max(m.rank) AS worst_rank, avg(m.rank) AS mean_rank, count(DISTINCT m.raw_name) AS spellings "
+    "FROM m JOIN clubs c USING (club_id) GROUP BY m.club_id, c.league_id, c.club_name")
+
+COMBINED_PREDICTION_FEED_SQL = (
+    f"SELECT 'stream' AS source, league_id, season, name, rank, predicted_rank, win, draw, lose, goals_for, goals_against "
+    f"FROM ({SCORED_EVENTS_SQL}) "
+    f"UNION ALL SELECT 'analyze', league_id, season, name, rank, predicted_rank, win, draw, lose, goals_for, goals_against "
+    f"FROM ({ANALYZE_SEASONS_SQL}) "
+    f"UNION ALL SELECT 'predict', coalesce(r.league_id, 135), p.season, p.name, NULL, p.predicted_rank, p.win, p.draw, "
+    f"p.lose, p.goals_for, p.goals_against FROM ({PREDICT_WHAT_IF_SQL}) p "
+    "JOIN (SELECT DISTINCT request_id, league_id FROM chat_requests WHERE command = 'predict') r USING (request_id) "
+    f"UNION ALL SELECT 'simulate', league_id, season, name, NULL, predicted_rank, win, draw, lose, goals_for, goals_against "
+    f"FROM ({SIMULATE_SEASON_SQL})")
+
 FEED_AND_EVENT_QUERIES = {
+    "api_error_summary": API_ERROR_SUMMARY_SQL,
+    "club_history_by_id": CLUB_HISTORY_BY_ID_SQL,
+    "combined_prediction_feed": COMBINED_PREDICTION_FEED_SQL,
+    "score_request_stream": PREDICT_WHAT_IF_SQL,
     "season_projection": SEASON_PROJECTION_SQL,
     "ingest_standings_feed": INGEST_FEED_SQL,
     "ingest_standings_feed_stream": INGEST_FEED_SQL,
