@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.functions.columns import (MICROS_PER_DAY, default_league, seconds_between,
+from rankcast.functions.columns import (default_league, seconds_between,
                                         trim_ws, utc_date, utc_hour)
 
 
@@ -101,41 +101,43 @@ def request_volume(requests: DataFrame) -> DataFrame:
                  F.count_distinct("chat_id").alias("chats")))
 
 
-def chat_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def chat_sessions(requests: DataFrame, gap_minutes: int = 30, bin_minutes: int = 60) -> DataFrame:
     """Sessions of each chat: a new one starts at a chat's first request and
     after every silence of ``gap_minutes`` or more.
 
     One chat can send a large share of all requests, so ordering is split by
-    (chat, UTC day). Within a day a window finds each request's predecessor
-    and counts the session starts inside the day. A per-(chat, day) summary
-    (first and last time, starts inside the day) decides whether the day's
-    first request continues the previous day's session and numbers sessions
-    across days; it has one row per active chat-day. Joining it back on the
-    window's own partitioning keys reuses that partitioning, and the final
-    grouping by (chat, session) aggregates map-side.
+    (chat, time bin of ``bin_minutes``). Within a bin a window finds each
+    request's predecessor and counts the session starts inside the bin. A
+    per-(chat, bin) summary (first and last time, starts inside the bin)
+    decides whether the bin's first request continues the previous bin's
+    session and numbers sessions across bins; it has one row per active
+    chat-bin. Joining it back on the window's own partitioning keys reuses
+    that partitioning, and the final grouping by (chat, session) aggregates
+    map-side.
     """
     gap = gap_minutes * 60_000_000
+    bin_micros = bin_minutes * 60_000_000
     rows = (requests.dropDuplicates(["request_id"])
             .select("chat_id", "request_id", "command", "received_at",
                     F.unix_micros("received_at").alias("t"))
-            .withColumn("day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY)).cast("bigint")))
-    in_day = Window.partitionBy("chat_id", "day").orderBy("t", "request_id")
-    prev = F.lag("t").over(in_day)
+            .withColumn("time_bin", F.floor(F.col("t") / F.lit(bin_micros)).cast("bigint")))
+    in_bin = Window.partitionBy("chat_id", "time_bin").orderBy("t", "request_id")
+    prev = F.lag("t").over(in_bin)
     rows = rows.withColumn("inner_start",
                            (prev.isNotNull() & (F.col("t") - prev >= gap)).cast("int"))
     rows = rows.withColumn("inner_starts", F.sum("inner_start").over(
-        in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    days = rows.groupBy("chat_id", "day").agg(
+        in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    bins = rows.groupBy("chat_id", "time_bin").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"),
         F.sum("inner_start").alias("inner"))
-    chat_days = Window.partitionBy("chat_id").orderBy("day")
-    prev_last = F.lag("last_t").over(chat_days)
-    days = days.withColumn(
+    chat_bins = Window.partitionBy("chat_id").orderBy("time_bin")
+    prev_last = F.lag("last_t").over(chat_bins)
+    bins = bins.withColumn(
         "first_starts", (prev_last.isNull() | (F.col("first_t") - prev_last >= gap)).cast("int"))
-    days = days.withColumn("offset", F.coalesce(F.sum(F.col("first_starts") + F.col("inner")).over(
-        chat_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = rows.join(days.select("chat_id", "day", "offset", "first_starts"),
-                         ["chat_id", "day"])
+    bins = bins.withColumn("offset", F.coalesce(F.sum(F.col("first_starts") + F.col("inner")).over(
+        chat_bins.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = rows.join(bins.select("chat_id", "time_bin", "offset", "first_starts"),
+                         ["chat_id", "time_bin"])
     numbered = numbered.withColumn(
         "session_no", F.col("offset") + F.col("first_starts") + F.col("inner_starts"))
     return (numbered.groupBy("chat_id", "session_no")
