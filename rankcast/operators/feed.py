@@ -3,9 +3,10 @@
 A landing record holds one whole document received over HTTP. Only ``POST``
 records are kept (case matters). The body is parsed once into a VARIANT; the
 three nested arrays ``response``, ``league.standings`` and the group's entries
-are exploded with their 1-based positions, and each entry becomes a flat row
-with strictly typed counts. Fields the events do not carry (team ids, logos,
-form, home and away splits, ...) are simply never read.
+are unnested inside the row by higher-order functions into one array of
+entries with their 1-based positions, exploded once, and each entry becomes a
+flat row with strictly typed counts. Fields the events do not carry (team ids,
+logos, form, home and away splits, ...) are simply never read.
 
 Every function is a projection or an explode, so the same code serves the batch
 backfill and the streaming ingest, and each record is handled on its own:
@@ -66,49 +67,11 @@ def received_time(c: Column | str = "received_at") -> Column:
     return parse_utc_text(c, allow_plain=True)
 
 
-def explode_entries(docs: DataFrame) -> DataFrame:
-    """One row per non-null entry of each group of each response element.
-
-    ``docs`` needs ``fetch_id``, ``received_at`` (text) and ``doc``. Top-level
-    fields are read before the explodes so the document itself is not
-    repeated per entry.
-    """
-    heads = evaluate_once(
-        docs, F.col("fetch_id"),
-        received_time("received_at").alias("received_at"),
-        season_from_text(J.json_text(F.col("doc"), "$.parameters.season")).alias("season"),
-        J.json_array(F.col("doc"), "$.response").alias("responses"))
-    responses = heads.select(
-        "fetch_id", "received_at", "season",
-        F.explode("responses").alias("resp"))
-    groups = responses.select(
-        "fetch_id", "received_at", "season",
-        J.json_int(F.col("resp"), "$.league.id", "bigint").alias("league_id"),
-        F.posexplode(J.json_array(F.col("resp"), "$.league.standings")).alias("g", "grp"))
-    entries = groups.select(
-        "fetch_id", "received_at", "season", "league_id",
-        (F.col("g") + 1).cast("int").alias("group_no"),
-        F.posexplode(J.json_array(F.col("grp"), "$")).alias("p", "entry"))
-    return entries.filter(F.col("entry").isNotNull() & ~J.is_json_null(F.col("entry")))
-
-
-def flatten_entries(entries: DataFrame) -> DataFrame:
-    """Typed standing columns from exploded entries."""
-    typed = entries.withColumn("st", J.as_struct(F.col("entry"), J.STANDING_DDL))
-    return typed.select(
-        "fetch_id",
-        "group_no",
-        (F.col("p") + 1).cast("int").alias("position"),
-        "received_at",
-        "league_id",
-        "season",
-        *J.standing_fields("st"))
-
-
 def standing_rows(fetches: DataFrame) -> DataFrame:
-    """Feed landing records to flat standing rows (POST records only)."""
-    docs = with_document(keep_posts(fetches.select("fetch_id", "method", "received_at", "body")))
-    return flatten_entries(explode_entries(docs))
+    """Feed landing records to flat standing rows (POST records only): one
+    row per non-null entry of each group of each response element."""
+    return (ingest_log(fetches).filter(F.col("kind") == F.lit("standing"))
+            .select(*STANDING_COLUMNS))
 
 
 def feed_rejects(fetches: DataFrame) -> DataFrame:
@@ -150,6 +113,76 @@ def error_summary(fetches: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_at")))
 
 
+ITEMS_DDL = "array<struct<league_id:bigint,group_no:int,position:int,entry:variant>>"
+
+
+def entry_items(doc: Column) -> Column:
+    """Every entry of every group of every response element as one array of
+    ``(league_id, group_no, position, entry)``, built with higher-order
+    functions inside the row, so a document is unnested without repeating it
+    per entry. Missing or non-array levels contribute nothing."""
+    no_items = F.array().cast(ITEMS_DDL)
+    no_variants = F.array().cast("array<variant>")
+
+    def of_response(resp: Column) -> Column:
+        league = J.json_int(resp, "$.league.id", "bigint")
+        groups = F.coalesce(J.json_array(resp, "$.league.standings"), no_variants)
+        return F.flatten(F.transform(groups, lambda grp, g: F.coalesce(
+            F.transform(J.json_array(grp, "$"), lambda e, p: F.struct(
+                league.alias("league_id"), (g + 1).cast("int").alias("group_no"),
+                (p + 1).cast("int").alias("position"), e.alias("entry"))),
+            no_items)))
+
+    responses = F.coalesce(J.json_array(doc, "$.response"), no_variants)
+    return F.flatten(F.transform(responses, of_response))
+
+
+LOG_COLUMNS = ["kind"] + STANDING_COLUMNS + ["reason", "url", "body"]
+
+
+def ingest_log(fetches: DataFrame) -> DataFrame:
+    """Every POST record parsed once, as one table of two kinds of rows.
+
+    ``kind`` is ``standing`` for each non-null club entry (the columns of
+    :func:`standing_rows`) and ``rejected`` for each document quarantined by
+    :func:`feed_rejects` (with ``reason``, ``url`` and ``body``). Writing this
+    one frame, partitioned by ``kind``, gives both outputs of the ingest from
+    a single parse per document, in batch and in a stream.
+    """
+    docs = with_document(keep_posts(
+        fetches.select("fetch_id", "method", "received_at", "url", "body")))
+    status = fetch_status(F.col("method"), F.col("doc"))
+    heads = evaluate_once(
+        docs, F.col("fetch_id"), received_time("received_at").alias("received_at"),
+        season_from_text(J.json_text(F.col("doc"), "$.parameters.season")).alias("season"),
+        F.when(status != F.lit("ok"), status).alias("reason"), F.col("url"), F.col("body"),
+        entry_items(F.col("doc")).alias("items"))
+    marker = F.array(F.struct(F.lit(None).cast("bigint").alias("league_id"),
+                              F.lit(None).cast("int").alias("group_no"),
+                              F.lit(None).cast("int").alias("position"),
+                              F.lit(None).cast("variant").alias("entry")))
+    items = F.concat(F.col("items"), F.when(F.col("reason").isNotNull(), marker)
+                     .otherwise(F.array().cast(ITEMS_DDL)))
+    exploded = heads.select("fetch_id", "received_at", "season", "reason", "url", "body",
+                            F.explode(items).alias("it"))
+    is_reject = F.col("it.position").isNull()
+    kept = exploded.filter(is_reject | (F.col("it.entry").isNotNull()
+                                        & ~J.is_json_null(F.col("it.entry"))))
+    typed = kept.withColumn("st", J.as_struct(F.col("it.entry"), J.STANDING_DDL))
+    return typed.select(
+        F.when(is_reject, F.lit("rejected")).otherwise(F.lit("standing")).alias("kind"),
+        "fetch_id",
+        F.col("it.group_no").alias("group_no"),
+        F.col("it.position").alias("position"),
+        "received_at",
+        F.col("it.league_id").alias("league_id"),
+        F.when(~is_reject, F.col("season")).alias("season"),
+        *J.standing_fields("st"),
+        F.when(is_reject, F.col("reason")).alias("reason"),
+        F.when(is_reject, F.col("url")).alias("url"),
+        F.when(is_reject, F.col("body")).alias("body"))
+
+
 def to_event_json(rows: DataFrame) -> DataFrame:
     """Encode flat standing rows as topic events, one JSON document per row,
     in the shape the scoring stream reads: season, ``@timestamp``, and the

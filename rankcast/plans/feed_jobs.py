@@ -22,17 +22,24 @@ def standing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_standings_feed(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Unnest POST documents into one row per club entry; write the rows as a
-    table, publish each as a JSON event into an events folder, and quarantine
-    invalid, error and empty documents. Returns the rows as written."""
+    """Unnest POST documents into one row per club entry and quarantine
+    invalid, error and empty documents, from one parse per document: both go
+    to one log partitioned by kind. The rows are then published as one JSON
+    event each into an events folder. Returns the rows as written."""
     fetches = table(spark, data_dir, "feed_fetches")
     out = output_dir(spark, "ingest", out_dir)
-    rows = FD.standing_rows(fetches)
-    write_table(rows, f"{out}/standings")
-    written = spark.read.parquet(f"{out}/standings")
-    write_events(FD.to_event_json(written), "text", path=f"{out}/events")
-    write_table(FD.feed_rejects(fetches), f"{out}/rejects")
-    return written
+    write_table(FD.ingest_log(fetches), f"{out}/log", partition_by=("kind",))
+    log = spark.read.parquet(f"{out}/log")
+    rows = log.filter(F.col("kind") == "standing").select(*FD.STANDING_COLUMNS)
+    write_events(FD.to_event_json(rows), "text", path=f"{out}/events")
+    return rows
+
+
+def ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Documents quarantined by an ingest run that wrote ``out_dir``."""
+    log = spark.read.parquet(f"{out_dir}/log")
+    return log.filter(F.col("kind") == "rejected").select(
+        "fetch_id", "received_at", "url", "reason", "body")
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

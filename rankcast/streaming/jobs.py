@@ -35,17 +35,18 @@ def _run(queries, available_now: bool) -> None:
 def ingest_feed_stream(spark: SparkSession, landing: str, out_dir: str,
                        available_now: bool = True, fmt: str = "parquet",
                        options: dict | None = None, min_partitions: int | None = None) -> list:
-    """Start the streaming ingest: standing rows to ``out_dir/standings`` and
-    quarantined documents to ``out_dir/rejects``, each with a checkpoint."""
+    """Start the streaming ingest: every landing record parsed once into
+    ``out_dir/log``, partitioned by kind (``standing`` rows and ``rejected``
+    documents), with one checkpoint."""
     fetches = read_stream(spark, "feed_fetches", landing, fmt, options, min_partitions)
-    rows = FD.standing_rows(fetches)
-    rejects = FD.feed_rejects(fetches)
-    return [
-        write_predictions_stream(rows, f"{out_dir}/standings", f"{out_dir}/_checkpoints/standings",
-                                 available_now=available_now),
-        write_predictions_stream(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects",
-                                 available_now=available_now),
-    ]
+    return [write_predictions_stream(FD.ingest_log(fetches), f"{out_dir}/log",
+                                     f"{out_dir}/_checkpoints/log",
+                                     available_now=available_now, partition_by=("kind",))]
+
+
+def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = spark.read.parquet(f"{out_dir}/log")
+    return log.filter(F.col("kind") == "standing").select(*FD.STANDING_COLUMNS)
 
 
 def ingest_standings_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -55,7 +56,7 @@ def ingest_standings_feed_stream(spark: SparkSession, data_dir: str, out_dir: st
     out = output_dir(spark, "ingest-stream", out_dir)
     _run(ingest_feed_stream(spark, landing or table_path(data_dir, "feed_fetches"), out,
                             min_partitions=spark.sparkContext.defaultParallelism), True)
-    return spark.read.parquet(f"{out}/standings").select(*FD.STANDING_COLUMNS)
+    return ingested_rows(spark, out)
 
 
 SCORE_LOG_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "received_at", "league_id",

@@ -83,3 +83,15 @@ def test_what_if_envelope_round_trip(spark):
     assert all(r.points == 38 and r.rank is None and r.season == 2025 for r in rows.values())
     parsed = json.loads(bodies.first().body)
     assert parsed["parameters"]["season"] == "2025"
+
+
+def test_ingest_log_equals_rows_and_rejects(spark, sf001):
+    from rankcast.sources.tables import read_table
+    from tests.compare import assert_same_rows
+    fetches = read_table(spark, sf001, "feed_fetches")
+    log = FD.ingest_log(fetches).cache()
+    rows = log.filter("kind = 'standing'").select(*FD.STANDING_COLUMNS)
+    assert_same_rows(rows.collect(), FD.standing_rows(fetches).collect())
+    rejects = log.filter("kind = 'rejected'").select("fetch_id", "received_at", "url", "reason", "body")
+    assert_same_rows(rejects.collect(), FD.feed_rejects(fetches).collect())
+    log.unpersist()

@@ -41,8 +41,11 @@ def test_ingest_stream_restarts_without_duplicates(spark, sf001, workdir):
         # A restart with nothing new adds nothing.
         for q in SJ.ingest_feed_stream(spark, source + "/*/*.parquet", out):
             q.awaitTermination()
-    got = spark.read.parquet(f"{out}/standings")
+    got = SJ.ingested_rows(spark, out)
     want = FD.standing_rows(read_table(spark, sf001, "feed_fetches"))
+    rejects = spark.read.parquet(f"{out}/log").filter("kind = 'rejected'")
+    want_rejects = FD.feed_rejects(read_table(spark, sf001, "feed_fetches"))
+    assert_same_rows(rejects.select(*want_rejects.columns).collect(), want_rejects.collect())
     assert got.count() == got.select("fetch_id", "group_no", "position").distinct().count()
     assert_same_rows(got.select(*FD.STANDING_COLUMNS).collect(), want.collect())
 
