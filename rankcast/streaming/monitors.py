@@ -74,15 +74,17 @@ def current_standings(rows: DataFrame) -> DataFrame:
 
 
 def run_monitor(spark: SparkSession, kind: str, source: str, out_dir: str,
-                model: M.RankModel | None = None, available_now: bool = True) -> StreamingQuery:
+                model: M.RankModel | None = None, available_now: bool = True,
+                min_partitions: int | None = None) -> StreamingQuery:
     """Start one streaming monitor over ``source``; its snapshot is
     ``out_dir/result`` and its state ``out_dir/_checkpoint``."""
     if kind == "events_per_league_hour":
-        df = events_per_hour(E.flatten_events(read_stream(spark, "standing_events", source)))
+        df = events_per_hour(E.flatten_events(
+            read_stream(spark, "standing_events", source, min_partitions=min_partitions)))
     elif kind == "dedup_replayed_events":
         df = MO.dedup_replays(read_stream(spark, "standing_events", source))
     elif kind == "latest_prediction_per_club":
-        records = read_stream(spark, "standing_events", source)
+        records = read_stream(spark, "standing_events", source, min_partitions=min_partitions)
         scored = M.score(E.scorable_events(records), model, raw=None)
         df = MO.latest_prediction(scored)
     elif kind == "request_volume_by_day":
@@ -90,7 +92,35 @@ def run_monitor(spark: SparkSession, kind: str, source: str, out_dir: str,
     elif kind == "chat_sessions":
         df = chat_sessions(read_stream(spark, "chat_requests", source))
     elif kind == "upsert_current_standings":
-        df = current_standings(FD.standing_rows(read_stream(spark, "feed_fetches", source)))
+        df = current_standings(FD.standing_rows(
+            read_stream(spark, "feed_fetches", source, min_partitions=min_partitions)))
     else:
         raise ValueError(f"unknown monitor {kind}")
     return snapshot_stream(df, f"{out_dir}/result", f"{out_dir}/_checkpoint", available_now)
+
+
+def latest_prediction_per_club(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               source: str | None = None) -> DataFrame:
+    """Latest real prediction per league, season and club, kept as streaming
+    state over the topic; a later run on the same ``out_dir`` resumes from
+    the checkpointed state and folds in only new records."""
+    from rankcast.plans.common import output_dir, rank_fit
+    from rankcast.sources.tables import table_path
+    out = output_dir(spark, "latest-prediction", out_dir)
+    run_monitor(spark, "latest_prediction_per_club", source or table_path(data_dir, "standing_events"),
+                out, rank_fit(spark, data_dir).model,
+                min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    return spark.read.parquet(f"{out}/result")
+
+
+def upsert_current_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             source: str | None = None) -> DataFrame:
+    """Current standings keyed by league, season and club, merged as landed
+    fetches arrive; the keyed state lives in the checkpoint, so re-running on
+    the same input changes nothing."""
+    from rankcast.plans.common import output_dir
+    from rankcast.sources.tables import table_path
+    out = output_dir(spark, "current-standings", out_dir)
+    run_monitor(spark, "upsert_current_standings", source or table_path(data_dir, "feed_fetches"),
+                out, min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    return spark.read.parquet(f"{out}/result")

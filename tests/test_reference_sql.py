@@ -39,3 +39,12 @@ def test_matches_reference_sql(spark, sf001, con, name):
         got = got.filter(cond)
         want = con.sql(f"SELECT * FROM ({REFERENCE[name]}) WHERE {cond}")
     assert_same_rows(got.collect(), want.fetchall())
+
+
+@pytest.mark.parametrize("name", ["upsert_current_standings", "latest_prediction_per_club"])
+def test_streaming_forms_match_reference_sql(spark, sf001, con, name):
+    from rankcast.streaming import monitors
+    got = getattr(monitors, name)(spark, sf001)
+    want = con.sql(REFERENCE[name])
+    assert [c.lower() for c in got.columns] == [c.lower() for c in want.columns]
+    assert_same_rows(got.collect(), want.fetchall())
