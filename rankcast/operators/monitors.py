@@ -49,15 +49,17 @@ def league_load(flat: DataFrame) -> DataFrame:
         F.row_number().over(order).cast("int").alias("load_rank"))
 
 
-def dedup_replays(records: DataFrame) -> DataFrame:
+def dedup_replays(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per distinct value: its first record by time, partition and
-    offset, the number of copies, and the last arrival."""
+    offset, the number of copies, and the last arrival. ``keep_value`` keeps
+    the value itself as the row's key."""
     first = F.min(F.struct("msg_time", "msg_partition", "msg_offset"))
     return (records.filter(F.col("value").isNotNull())
             .groupBy("value")
             .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"),
                  F.max("msg_time").alias("last_time"))
-            .select(F.col("first.msg_partition").alias("msg_partition"),
+            .select(*(["value"] if keep_value else []),
+                    F.col("first.msg_partition").alias("msg_partition"),
                     F.col("first.msg_offset").alias("msg_offset"),
                     F.col("first.msg_time").alias("msg_time"), "copies", "last_time"))
 

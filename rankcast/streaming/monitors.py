@@ -1,10 +1,16 @@
 """Streaming forms of the monitors and keyed tables.
 
-Each is a streaming aggregation whose state lives in the checkpoint; the
-complete result is written as a Parquet snapshot after every micro-batch, so
-the snapshot equals the batch job on everything consumed so far, late records
+Each is a streaming aggregation whose state lives in the checkpoint, so the
+result equals the batch job on everything consumed so far, late records
 included. The aggregates are ones Structured Streaming can keep in state:
 counts, sets, ``max`` over structs, and session windows.
+
+Keyed results are written in update mode as a changelog: each micro-batch
+appends only the keys it changed, tagged with the batch id, and reading takes
+the latest row per key. A batch's cost follows its own input, not the size of
+the result, and a batch replayed after a failure appends rows identical to
+the first attempt's, which the read resolves to the same answer. Session
+windows have no update mode, so sessions are written as complete snapshots.
 """
 
 from __future__ import annotations
@@ -36,6 +42,27 @@ def snapshot_stream(df: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+def changelog_stream(df: DataFrame, path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Run a keyed streaming aggregation in update mode, appending the
+    changed rows of each micro-batch with its ``batch_id``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
+    """The current row of every key of a changelog."""
+    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
+    return (changelog.groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+            .select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]))
+
+
 def events_per_hour(flat: DataFrame) -> DataFrame:
     return (flat.select(utc_hour("msg_time").alias("window_start"), "league_id", "name")
             .groupBy("window_start", "league_id")
@@ -73,32 +100,58 @@ def current_standings(rows: DataFrame) -> DataFrame:
                     *[f"row.{c}" for c in CURRENT_COLUMNS[5:]]))
 
 
-def run_monitor(spark: SparkSession, kind: str, source: str, out_dir: str,
-                model: M.RankModel | None = None, available_now: bool = True,
-                min_partitions: int | None = None) -> StreamingQuery:
-    """Start one streaming monitor over ``source``; its snapshot is
-    ``out_dir/result`` and its state ``out_dir/_checkpoint``."""
+# Key columns of each monitor written as a changelog.
+CHANGELOG_KEYS = {
+    "events_per_league_hour": ["window_start", "league_id"],
+    "dedup_replayed_events": ["value"],
+    "latest_prediction_per_club": ["league_id", "season", "name"],
+    "request_volume_by_day": ["day", "command"],
+    "upsert_current_standings": ["league_id", "season", "name"],
+}
+
+
+def monitor_frame(spark: SparkSession, kind: str, source: str,
+                  model: M.RankModel | None = None,
+                  min_partitions: int | None = None) -> DataFrame:
+    """The streaming aggregation of one monitor over ``source``."""
     if kind == "events_per_league_hour":
-        df = events_per_hour(E.flatten_events(
+        return events_per_hour(E.flatten_events(
             read_stream(spark, "standing_events", source, min_partitions=min_partitions)))
-    elif kind == "dedup_replayed_events":
-        df = MO.dedup_replays(read_stream(spark, "standing_events", source))
-    elif kind == "latest_prediction_per_club":
+    if kind == "dedup_replayed_events":
+        return MO.dedup_replays(read_stream(spark, "standing_events", source), keep_value=True)
+    if kind == "latest_prediction_per_club":
         records = read_stream(spark, "standing_events", source, min_partitions=min_partitions)
         scored = M.score(E.scorable_events(records), model, raw=None)
-        df = MO.latest_prediction(scored)
-    elif kind == "request_volume_by_day":
-        df = request_volume(read_stream(spark, "chat_requests", source))
-    elif kind == "chat_sessions":
-        df = chat_sessions(read_stream(spark, "chat_requests", source))
-    elif kind == "upsert_current_standings":
-        df = current_standings(FD.standing_rows(
+        return MO.latest_prediction(scored)
+    if kind == "request_volume_by_day":
+        return request_volume(read_stream(spark, "chat_requests", source))
+    if kind == "chat_sessions":
+        return chat_sessions(read_stream(spark, "chat_requests", source))
+    if kind == "upsert_current_standings":
+        return current_standings(FD.standing_rows(
             read_stream(spark, "feed_fetches", source, min_partitions=min_partitions)))
-    else:
-        raise ValueError(f"unknown monitor {kind}")
+    raise ValueError(f"unknown monitor {kind}")
+
+
+def run_monitor(spark: SparkSession, kind: str, source: str, out_dir: str,
+                model: M.RankModel | None = None, available_now: bool = True,
+                min_partitions: int | None = None) -> StreamingQuery:
+    """Start one streaming monitor over ``source``, writing under ``out_dir``
+    (``changes`` or ``result``) with its state in ``out_dir/_checkpoint``."""
+    df = monitor_frame(spark, kind, source, model, min_partitions)
+    if kind in CHANGELOG_KEYS:
+        return changelog_stream(df, f"{out_dir}/changes", f"{out_dir}/_checkpoint", available_now)
     return snapshot_stream(df, f"{out_dir}/result", f"{out_dir}/_checkpoint", available_now)
 
 
+def monitor_result(spark: SparkSession, kind: str, out_dir: str) -> DataFrame:
+    """The current result of a monitor that wrote ``out_dir``."""
+    if kind in CHANGELOG_KEYS:
+        current = latest_rows(spark.read.parquet(f"{out_dir}/changes"), CHANGELOG_KEYS[kind])
+        return current.drop("value") if kind == "dedup_replayed_events" else current
+    return spark.read.parquet(f"{out_dir}/result")
+
+
 def latest_prediction_per_club(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Latest real prediction per league, season and club, kept as streaming
@@ -110,7 +163,7 @@ def latest_prediction_per_club(spark: SparkSession, data_dir: str, out_dir: str
     run_monitor(spark, "latest_prediction_per_club", source or table_path(data_dir, "standing_events"),
                 out, rank_fit(spark, data_dir).model,
                 min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
-    return spark.read.parquet(f"{out}/result")
+    return monitor_result(spark, "latest_prediction_per_club", out)
 
 
 def upsert_current_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -123,4 +176,4 @@ def upsert_current_standings(spark: SparkSession, data_dir: str, out_dir: str |
     out = output_dir(spark, "current-standings", out_dir)
     run_monitor(spark, "upsert_current_standings", source or table_path(data_dir, "feed_fetches"),
                 out, min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
-    return spark.read.parquet(f"{out}/result")
+    return monitor_result(spark, "upsert_current_standings", out)

@@ -131,6 +131,6 @@ def test_streaming_monitor_equals_batch(spark, sf001, workdir, kind):
     for part in (2, 1, 3):
         source = stage(spark, sf001, table, f"{workdir}/landing", part, order)
         SM.run_monitor(spark, kind, source + "/*/*.parquet", out, model).awaitTermination()
-    got = spark.read.parquet(f"{out}/result")
+    got = SM.monitor_result(spark, kind, out)
     want = batch(spark, sf001)
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
