@@ -25,6 +25,8 @@ def event(season="2021", ts="2024-08-01T09:59:59.123Z", **standing):
 
 
 def test_reasons_partition_every_record(spark):
+    # Made-up records for the test, including deliberately broken JSON and
+    # invalid UTF-8 bytes.
     records = spark.createDataFrame([
         record(1, event()),
         record(2, None),

@@ -35,6 +35,7 @@ def test_two_responses_two_groups_three_clubs(spark):
 
 
 def test_methods_nulls_and_rejects(spark):
+    # Made-up landing records for the test; record 5 is deliberately cut off.
     good = envelope([{"league": {"id": 135, "standings": [[entry(1, " Alder "), None,
                                                             entry(0, "Birch")]]}}])
     rows = [
