@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from rankcast.operators import history as H
 from rankcast.operators import monitors as MO
 from rankcast.operators import standings as S
@@ -12,7 +14,19 @@ REQ = ("request_id bigint, chat_id bigint, received_at timestamp, command string
 T0 = dt.datetime(2024, 8, 1, 0, 0)
 
 
-def test_as_of_fetch_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast", ["10485760", "-1"])
+def test_as_of_fetch_matches_brute_force(spark, broadcast):
+    # With broadcasting off the joins run as sort-merge joins, the plan
+    # large inputs get.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        check_as_of(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def check_as_of(spark):
     rng = random.Random(5)
     fetch_rows, heads = [], []
     for fid in range(200):
