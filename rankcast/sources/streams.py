@@ -24,8 +24,13 @@ def read_stream(spark: SparkSession, name: str, path: str | None = None, fmt: st
     landing file with one row group) and the per-record work is heavy: the
     broker source splits its offset ranges, a file source round-robins.
     """
+    settings = dict(options or {})
+    if fmt == "kafka":
+        # Offsets the broker has already deleted are skipped, not fatal; an
+        # explicit option overrides this.
+        settings.setdefault("failOnDataLoss", "false")
     reader = spark.readStream.format(fmt)
-    for key, value in (options or {}).items():
+    for key, value in settings.items():
         reader = reader.option(key, value)
     if fmt == "kafka":
         if min_partitions:

@@ -85,9 +85,9 @@ def scoring_stream(spark: SparkSession, source: str, model_path: str, out_dir: s
     record is appended once to ``out_dir/log``, partitioned by outcome, so
     predictions are ``outcome=scored`` and the quarantine ``outcome=rejected``
     (with key, reason and text). One query parses each record once; the file
-    sink's commit log makes the output exactly-once across restarts. For a
-    broker source pass ``failOnDataLoss=false`` among ``options`` to carry on
-    past removed offsets."""
+    sink's commit log makes the output exactly-once across restarts. A broker
+    source carries on past offsets it has already deleted
+    (``failOnDataLoss=false`` unless ``options`` say otherwise)."""
     model = M.load_model(model_path)
     records = read_stream(spark, "standing_events", source, fmt, options, min_partitions)
     return [write_predictions_stream(score_log(records, model), f"{out_dir}/log",
