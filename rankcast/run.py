@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files rankcast.zip -m rankcast.run JOB DATA_DIR OUTPUT
+    spark-submit --py-files rankcast.zip rankcast/run.py JOB DATA_DIR OUTPUT
     python -m rankcast.run analyze_seasons /data/league /data/out/analyze
 
 ``JOB`` is the name of a job function in :mod:`rankcast.plans` or
