@@ -7,7 +7,7 @@ serve a table of requests and a stream of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import clamp_rank, default_league, league_points, trim_ws
@@ -47,12 +47,17 @@ def predict_what_if(requests: DataFrame, model: RankModel, seed: int = 0,
 def simulate_season(requests: DataFrame, clubs: DataFrame, model: RankModel, seed: int = 0,
                     games: int = 38, goal_bound: int = 100,
                     default_league_id: int = DEFAULT_LEAGUE,
-                    default_season: int = DEFAULT_SCENARIO_SEASON) -> DataFrame:
-    """One independent random line per current club of the requested league.
+                    default_season: int = DEFAULT_SCENARIO_SEASON,
+                    scenarios: int = 1, raw: bool = False) -> DataFrame:
+    """One independent random line per current club of the requested league,
+    in each of ``scenarios`` scenarios.
 
     The club roster is a small dimension (a few dozen clubs per league), so
-    the join fans each request out to at most that many rows and the adaptive
-    planner broadcasts the roster when its measured size allows.
+    the join fans each request out to at most that many rows per scenario and
+    the adaptive planner broadcasts the roster when its measured size allows.
+    With one scenario the draws are keyed by request and club; with more, a
+    ``scenario`` column (1..n) is added and joins the key. ``raw`` adds the
+    unclamped prediction.
     """
     sims = of_command(requests, "simulate").select(
         "request_id",
@@ -61,13 +66,46 @@ def simulate_season(requests: DataFrame, clubs: DataFrame, model: RankModel, see
     roster = clubs.filter(F.col("in_current_season")).select(
         "league_id", "club_id", F.col("club_name").alias("name"))
     pairs = sims.join(roster, "league_id")
-    drawn = random_stats(seed, [F.col("request_id"), F.col("club_id")], games, goal_bound)
-    lines = pairs.select("request_id", "league_id", "season", "club_id", "name",
+    keys = [F.col("request_id"), F.col("club_id")]
+    extra = []
+    if scenarios > 1:
+        pairs = pairs.withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
+        keys.append(F.col("scenario"))
+        extra = ["scenario"]
+    drawn = random_stats(seed, keys, games, goal_bound)
+    lines = pairs.select("request_id", *extra, "league_id", "season", "club_id", "name",
                          *[drawn[c].alias(c) for c in STAT_COLUMNS])
     lines = lines.withColumn("points", league_points().cast("int"))
-    return lines.select("request_id", "league_id", "season", "club_id", "name", "win", "draw",
-                        "lose", "goals_for", "goals_against", "points",
-                        clamp_rank(model.prediction()).alias("predicted_rank"))
+    lines = lines.withColumn("raw_prediction", model.prediction())
+    return lines.select("request_id", *extra, "league_id", "season", "club_id", "name", "win",
+                        "draw", "lose", "goals_for", "goals_against", "points",
+                        clamp_rank(F.col("raw_prediction")).alias("predicted_rank"),
+                        *(["raw_prediction"] if raw else []))
+
+
+def simulated_position_odds(lines: DataFrame, top: int = 4, bottom: int = 3) -> DataFrame:
+    """How often each club finishes where, over simulated scenarios.
+
+    ``lines`` are :func:`simulate_season` rows with ``scenario`` and
+    ``raw_prediction``. Each scenario's clubs are ordered into a predicted
+    table by raw prediction (ties by name, then club id); per request and
+    club the result gives the scenario count, the mean predicted position,
+    and the shares of scenarios finishing first, in the top ``top`` and in
+    the bottom ``bottom``. Ordering is per (request, scenario), a table of
+    one league's clubs, and the per-club summary aggregates map-side.
+    """
+    table = Window.partitionBy("request_id", "scenario").orderBy("raw_prediction", "name",
+                                                                 "club_id")
+    size = Window.partitionBy("request_id", "scenario")
+    placed = (lines.withColumn("position", F.row_number().over(table))
+              .withColumn("clubs", F.count(F.lit(1)).over(size)))
+    return (placed.groupBy("request_id", "league_id", "season", "club_id", "name")
+            .agg(F.count(F.lit(1)).alias("scenarios"),
+                 F.avg("position").alias("mean_position"),
+                 F.avg((F.col("position") == 1).cast("double")).alias("title_share"),
+                 F.avg((F.col("position") <= top).cast("double")).alias("top_share"),
+                 F.avg((F.col("position") > F.col("clubs") - bottom).cast("double"))
+                 .alias("bottom_share")))
 
 
 def prediction_distribution(spark: SparkSession, model: RankModel, games: int = 38,

@@ -82,3 +82,26 @@ def test_simulate_uses_current_roster(spark):
     out = W.simulate_season(df, clubs, RankModel(FEATURES, 10.0, (0.0,) * 6)).collect()
     assert len(out) == 20 and {r.season for r in out} == {2025}
     assert {r.club_id for r in out} == set(range(20))
+
+
+def test_position_odds_match_brute_force(spark):
+    clubs = spark.createDataFrame(
+        [(i, 135, f"Club {i}", f"C{i}", "x", 1900, True, None) for i in range(6)],
+        "club_id bigint, league_id bigint, club_name string, short_name string, city string, "
+        "founded int, in_current_season boolean, logo_url string")
+    df = spark.createDataFrame([req(1, "simulate"), req(2, "simulate", 2030)], REQ)
+    model = RankModel(FEATURES, 25.0, (-0.3, 0.01, -0.01, 0.0, 0.0, 0.0))
+    lines = W.simulate_season(df, clubs, model, seed=4, scenarios=30, raw=True)
+    odds = {(r.request_id, r.club_id): r for r in W.simulated_position_odds(lines, 2, 2).collect()}
+    pdf = lines.toPandas()
+    pdf["position"] = (pdf.sort_values(["raw_prediction", "name", "club_id"])
+                       .groupby(["request_id", "scenario"]).cumcount() + 1)
+    for (rid, cid), g in pdf.groupby(["request_id", "club_id"]):
+        r = odds[(rid, cid)]
+        assert r.scenarios == 30
+        assert np.isclose(r.mean_position, g.position.mean())
+        assert np.isclose(r.title_share, (g.position == 1).mean())
+        assert np.isclose(r.top_share, (g.position <= 2).mean())
+        assert np.isclose(r.bottom_share, (g.position > 4).mean())
+    one = W.simulate_season(df, clubs, model, seed=4).collect()
+    assert len(one) == 12 and "scenario" not in one[0].asDict()
