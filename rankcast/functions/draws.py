@@ -1,10 +1,11 @@
 """Repeatable random season statistics.
 
-A random stat line is a pure function of a seed and row keys: each column
-hashes ``seed:key...:salt`` with MD5 and keeps 60 bits, so the same seed gives
-the same rows on any partitioning and in batch or streaming alike (``rand`` is
-neither). The modulo bias of 60 bits over a few hundred outcomes is below
-1e-15.
+A random stat line is a pure function of a seed and row keys: one MD5 of
+``seed:key...`` gives 128 bits, of which hex digits 1-15 (60 bits) draw the
+results and digits 16-23 and 24-31 (32 bits each) the goals for and against.
+The same seed gives the same rows on any partitioning and in batch or
+streaming alike (``rand`` is neither). The modulo bias is below 1e-15 for the
+results and below 3e-8 for the goals.
 
 Results are drawn uniformly over all ``(win, draw, lose)`` triples of
 non-negative integers totalling ``games``, as redrawing three values until they
@@ -21,13 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_DIGITS = 15
+def line_hash(seed: int, keys: list[Column]) -> Column:
+    """MD5 hex digest of ``seed:key...``: the randomness of one stat line."""
+    return F.md5(F.concat_ws(":", F.lit(seed).cast("string"), *[k.cast("string") for k in keys]))
 
 
-def hash60(*parts: Column) -> Column:
-    """A 60-bit non-negative integer hashed from the parts joined by ':'."""
-    key = F.concat_ws(":", *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(key), 1, HEX_DIGITS), 16, 10).cast("bigint")
+def hex_int(digest: Column, start: int, length: int) -> Column:
+    """Hex digits ``start..start+length-1`` (1-based) of a digest as a number."""
+    return F.conv(F.substring(digest, start, length), 16, 10).cast("bigint")
 
 
 def triple_count(games: int) -> int:
@@ -44,14 +46,13 @@ def results_from_index(index: Column, games: int = 38) -> dict[str, Column]:
     return {"win": win, "draw": draw, "lose": lose}
 
 
-def draw_results(seed: int, keys: list[Column], games: int = 38) -> dict[str, Column]:
-    """``win``, ``draw`` and ``lose`` uniform over triples totalling ``games``."""
-    index = F.pmod(hash60(F.lit(seed), *keys, F.lit("results")), F.lit(triple_count(games)))
-    return results_from_index(index, games)
-
-
-def draw_goals(seed: int, keys: list[Column], goal_bound: int = 100) -> dict[str, Column]:
-    """``goals_for`` and ``goals_against`` uniform on ``0..goal_bound-1``."""
-    gf = F.pmod(hash60(F.lit(seed), *keys, F.lit("goals_for")), F.lit(goal_bound)).cast("int")
-    ga = F.pmod(hash60(F.lit(seed), *keys, F.lit("goals_against")), F.lit(goal_bound)).cast("int")
-    return {"goals_for": gf, "goals_against": ga}
+def draw_line(seed: int, keys: list[Column], games: int = 38,
+              goal_bound: int = 100) -> dict[str, Column]:
+    """``win``, ``draw``, ``lose`` uniform over triples totalling ``games``,
+    and ``goals_for``, ``goals_against`` uniform on ``0..goal_bound-1``."""
+    digest = line_hash(seed, keys)
+    index = F.pmod(hex_int(digest, 1, 15), F.lit(triple_count(games)))
+    line = results_from_index(index, games)
+    line["goals_for"] = F.pmod(hex_int(digest, 16, 8), F.lit(goal_bound)).cast("int")
+    line["goals_against"] = F.pmod(hex_int(digest, 24, 8), F.lit(goal_bound)).cast("int")
+    return line

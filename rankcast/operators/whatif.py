@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import clamp_rank, default_league, league_points, trim_ws
-from rankcast.functions.draws import draw_goals, draw_results, triple_count
+from rankcast.functions.draws import draw_line, triple_count
 from rankcast.operators.model import RankModel
 from rankcast.operators.requests import (DEFAULT_LEAGUE, DEFAULT_SCENARIO_SEASON, STAT_COLUMNS,
                                          of_command, stats_given, valid_predicts)
 
 
 def random_stats(seed: int, keys: list, games: int = 38, goal_bound: int = 100) -> dict:
-    stats = draw_results(seed, keys, games)
-    stats.update(draw_goals(seed, keys, goal_bound))
-    return stats
+    return draw_line(seed, keys, games, goal_bound)
 
 
 def predict_what_if(requests: DataFrame, model: RankModel, seed: int = 0,
@@ -69,7 +67,12 @@ def simulate_season(requests: DataFrame, clubs: DataFrame, model: RankModel, see
     keys = [F.col("request_id"), F.col("club_id")]
     extra = []
     if scenarios > 1:
-        pairs = pairs.withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
+        # The explode multiplies rows after a small, possibly coalesced
+        # shuffle; hashing on (request, scenario) spreads the drawing over
+        # tasks by the fanned-out size, and a per-scenario table downstream
+        # reuses this partitioning.
+        pairs = (pairs.withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
+                 .repartition("request_id", "scenario"))
         keys.append(F.col("scenario"))
         extra = ["scenario"]
     drawn = random_stats(seed, keys, games, goal_bound)

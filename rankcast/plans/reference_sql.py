@@ -181,19 +181,13 @@ CROSS_VALIDATED_RMSE_SQL = (
     "FROM r LEFT JOIN m ON m.f = r.fold GROUP BY r.fold")
 
 
-def _draw_sql(key: str, salt: str, modulus: int) -> str:
-    return (f"(CAST(('0x' || substr(md5({key} || ':{salt}'), 1, 15)) AS BIGINT) % {modulus})")
+def _draw_sql(key: str, start: int, length: int, modulus: int) -> str:
+    return f"(CAST(('0x' || substr(md5({key}), {start}, {length})) AS BIGINT) % {modulus})"
 
 
-def _results_sql(index: str) -> str:
-    win = f"CAST(floor((79 - sqrt(6241 - 8 * {index})) / 2) AS INTEGER)"
-    return win
-
-
-def _what_if_lines(key: str) -> str:
-    t = _draw_sql(key, "results", 780)
-    return (f"{t} AS t, {_draw_sql(key, 'goals_for', 100)} AS goals_for, "
-            f"{_draw_sql(key, 'goals_against', 100)} AS goals_against")
+# The text hashed for a random line: the seed (0) and the row keys joined by ':'.
+PREDICT_KEY = "'0:' || request_id"
+SIMULATE_KEY = "'0:' || request_id || ':' || club_id"
 
 
 RANDOM_PREDICTION_DISTRIBUTION_SQL = (
@@ -214,9 +208,9 @@ PREDICT_WHAT_IF_SQL = (
     "(win IS NOT NULL)::INT + (draw IS NOT NULL)::INT + (lose IS NOT NULL)::INT "
     "+ (goals_for IS NOT NULL)::INT + (goals_against IS NOT NULL)::INT AS given FROM r), "
     "ok AS (SELECT * FROM v WHERE nm IS NOT NULL AND nm <> '' AND season IS NOT NULL AND given IN (0, 5)), "
-    f"dr AS (SELECT *, {_draw_sql(chr(39) + '0:' + chr(39) + ' || request_id', 'results', 780)} AS t, "
-    f"{_draw_sql(chr(39) + '0:' + chr(39) + ' || request_id', 'goals_for', 100)} AS rgf, "
-    f"{_draw_sql(chr(39) + '0:' + chr(39) + ' || request_id', 'goals_against', 100)} AS rga FROM ok), "
+    f"dr AS (SELECT *, {_draw_sql(PREDICT_KEY, 1, 15, 780)} AS t, "
+    f"{_draw_sql(PREDICT_KEY, 16, 8, 100)} AS rgf, "
+    f"{_draw_sql(PREDICT_KEY, 24, 8, 100)} AS rga FROM ok), "
     "dw AS (SELECT *, CAST(floor((79 - sqrt(6241 - 8 * t)) / 2) AS INTEGER) AS rw FROM dr), "
     "dd AS (SELECT *, CAST(t - (79 * rw - rw * rw) / 2 AS INTEGER) AS rd FROM dw), "
     "l AS (SELECT request_id, nm AS name, season, given = 0 AS random_stats, "
@@ -234,9 +228,9 @@ SIMULATE_SEASON_SQL = (
     "coalesce(season, 2025) AS season FROM chat_requests WHERE command = 'simulate'), "
     "p AS (SELECT r.*, c.club_id, c.club_name AS name FROM r JOIN clubs c ON c.league_id = r.league_id "
     "AND c.in_current_season), "
-    f"dr AS (SELECT *, {_draw_sql(chr(39) + '0:' + chr(39) + ' || request_id || ' + chr(39) + ':' + chr(39) + ' || club_id', 'results', 780)} AS t, "
-    f"CAST({_draw_sql(chr(39) + '0:' + chr(39) + ' || request_id || ' + chr(39) + ':' + chr(39) + ' || club_id', 'goals_for', 100)} AS INTEGER) AS goals_for, "
-    f"CAST({_draw_sql(chr(39) + '0:' + chr(39) + ' || request_id || ' + chr(39) + ':' + chr(39) + ' || club_id', 'goals_against', 100)} AS INTEGER) AS goals_against FROM p), "
+    f"dr AS (SELECT *, {_draw_sql(SIMULATE_KEY, 1, 15, 780)} AS t, "
+    f"CAST({_draw_sql(SIMULATE_KEY, 16, 8, 100)} AS INTEGER) AS goals_for, "
+    f"CAST({_draw_sql(SIMULATE_KEY, 24, 8, 100)} AS INTEGER) AS goals_against FROM p), "
     "dw AS (SELECT *, CAST(floor((79 - sqrt(6241 - 8 * t)) / 2) AS INTEGER) AS win FROM dr), "
     "dd AS (SELECT *, CAST(t - (79 * win - win * win) / 2 AS INTEGER) AS draw FROM dw), "
     "l AS (SELECT *, CAST(38 - win - draw AS INTEGER) AS lose, CAST(3 * win + draw AS INTEGER) AS points FROM dd) "

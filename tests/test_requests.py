@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from rankcast.functions.draws import draw_goals, draw_results
+from rankcast.functions.draws import draw_line
 from rankcast.operators import requests as R
 from rankcast.operators import whatif as W
 from rankcast.operators.model import FEATURES, RankModel
@@ -56,8 +56,8 @@ def test_off_total_flag(spark):
 
 def test_draws_are_repeatable_and_uniform(spark):
     ids = spark.range(200_000).withColumnRenamed("id", "request_id")
-    res, goals = draw_results(3, [F.col("request_id")]), draw_goals(3, [F.col("request_id")])
-    draws = ids.select("request_id", *[c.alias(k) for k, c in {**res, **goals}.items()])
+    line = draw_line(3, [F.col("request_id")])
+    draws = ids.select("request_id", *[c.alias(k) for k, c in line.items()])
     one = draws.repartition(1).orderBy("request_id").limit(1000).collect()
     many = draws.repartition(8).orderBy("request_id").limit(1000).collect()
     assert one == many
