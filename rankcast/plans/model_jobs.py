@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -11,6 +13,8 @@ from rankcast.operators.history import feature_profile, load_history
 from rankcast.operators.whatif import prediction_distribution
 from rankcast.plans.common import output_dir, rank_fit, table
 
+LOG = logging.getLogger("rankcast")
+
 
 def train_rank_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
                      overwrite: bool = False) -> DataFrame:
@@ -21,10 +25,23 @@ def train_rank_model(spark: SparkSession, data_dir: str, model_path: str | None
     """
     fit = rank_fit(spark, data_dir)
     path = model_path or output_dir(spark, "rank-model", None)
-    M.save_model(fit.pipeline, path, overwrite=overwrite)
+    save_with_summary(spark, fit, path, overwrite)
     return M.load_model(path, fit.model.rows_used).terms_frame(spark)
 
 
+def save_with_summary(spark: SparkSession, fit: M.FitResult, path: str, overwrite: bool) -> None:
+    """Save the fitted pipeline and, inside its folder, a one-row summary of
+    the training rows used and the lines left out for a null label or
+    feature (the pipeline loader ignores the extra folder)."""
+    M.save_model(fit.pipeline, path, overwrite=overwrite)
+    summary = spark.createDataFrame(
+        [(fit.model.rows_used, fit.rows_skipped, list(fit.model.features))],
+        "rows_used bigint, rows_skipped bigint, features array<string>")
+    summary.coalesce(1).write.mode("overwrite").json(f"{path}/training_summary")
+    LOG.info("rank model saved to %s: %d rows used, %d skipped", path, fit.model.rows_used,
+             fit.rows_skipped)
+
+
 def train_rank_model_five_features(spark: SparkSession, data_dir: str,
                                    model_path: str | None = None,
                                    overwrite: bool = False) -> DataFrame:
@@ -32,7 +49,7 @@ def train_rank_model_five_features(spark: SparkSession, data_dir: str,
     plays the same number of games."""
     fit = rank_fit(spark, data_dir, M.FIVE_FEATURES)
     path = model_path or output_dir(spark, "rank-model-5", None)
-    M.save_model(fit.pipeline, path, overwrite=overwrite)
+    save_with_summary(spark, fit, path, overwrite)
     return M.load_model(path, fit.model.rows_used).terms_frame(spark)
 
 

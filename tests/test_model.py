@@ -93,3 +93,13 @@ def test_singular_group_predictions_are_least_squares(spark):
     x = np.column_stack([np.ones(len(pdf))] + [pdf[f].to_numpy(float) for f in M.FEATURES])
     beta = np.linalg.lstsq(x, pdf["rank"].to_numpy(float), rcond=None)[0]
     assert np.allclose(sorted(pred.p), sorted(x @ beta), atol=1e-8)
+
+
+def test_training_summary_beside_model(spark, sf001, workdir):
+    from rankcast.plans.model_jobs import train_rank_model
+    terms = train_rank_model(spark, sf001, model_path=f"{workdir}/m")
+    summary = spark.read.json(f"{workdir}/m/training_summary").first()
+    assert summary.rows_used == terms.first().rows_used
+    assert summary.rows_used + summary.rows_skipped == spark.read.parquet(
+        f"{sf001}/standing_history.parquet").count()
+    assert M.load_model(f"{workdir}/m").terms() == [(r.term, r.weight) for r in terms.collect()]
