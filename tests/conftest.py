@@ -1,3 +1,6 @@
+"""Shared fixtures: one local session for the suite and the test-data folders
+named by TEST_DATA_DIR."""
+
 import os
 import tempfile
 
