@@ -137,9 +137,6 @@ def entry_items(doc: Column) -> Column:
     return F.flatten(F.transform(responses, of_response))
 
 
-LOG_COLUMNS = ["kind"] + STANDING_COLUMNS + ["reason", "url", "body"]
-
-
 def ingest_log(fetches: DataFrame) -> DataFrame:
     """Every POST record parsed once, as one table of two kinds of rows.
 

@@ -89,22 +89,3 @@ TABLES = {
     "standing_events": STANDING_EVENTS,
     "chat_requests": CHAT_REQUESTS,
 }
-
-# The flat standing row every feed-derived job works on.
-STANDING_ROW = T.StructType([
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("group_no", T.IntegerType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("league_id", T.LongType()),
-    T.StructField("season", T.IntegerType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("points", T.IntegerType()),
-    T.StructField("played", T.IntegerType()),
-    T.StructField("win", T.IntegerType()),
-    T.StructField("draw", T.IntegerType()),
-    T.StructField("lose", T.IntegerType()),
-    T.StructField("goals_for", T.IntegerType()),
-    T.StructField("goals_against", T.IntegerType()),
-])

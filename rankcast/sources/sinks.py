@@ -30,10 +30,6 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     writer.save(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    write_table(df, path, partition_by, mode="append")
-
-
 def write_events(df: DataFrame, fmt: str = "text", options: dict | None = None,
                  path: str | None = None) -> None:
     """Publish a ``value`` column of JSON documents, one message per row.

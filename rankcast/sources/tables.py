@@ -38,19 +38,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder (or one Parquet file) of table ``name`` as a stream.
-
-    The file source records which files it has consumed in the query's
-    checkpoint, so a restarted query picks up only files it has not seen.
-    """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def read_history_csv(spark: SparkSession, path: str, infer: bool = False,
                      league_id: int = 135) -> DataFrame:
     """Read a comma-separated history file with a header.

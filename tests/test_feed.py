@@ -96,3 +96,15 @@ def test_ingest_log_equals_rows_and_rejects(spark, sf001):
     rejects = log.filter("kind = 'rejected'").select("fetch_id", "received_at", "url", "reason", "body")
     assert_same_rows(rejects.collect(), FD.feed_rejects(fetches).collect())
     log.unpersist()
+
+
+def test_ingest_job_writes_rows_events_and_rejects(spark, sf001, workdir):
+    from rankcast.plans.feed_jobs import ingest_rejects, ingest_standings_feed
+    from rankcast.sources.tables import read_table
+    from tests.compare import assert_same_rows
+    rows = ingest_standings_feed(spark, sf001, out_dir=f"{workdir}/ingest")
+    fetches = read_table(spark, sf001, "feed_fetches")
+    assert_same_rows(rows.collect(), FD.standing_rows(fetches).collect())
+    assert_same_rows(ingest_rejects(spark, f"{workdir}/ingest").collect(),
+                     FD.feed_rejects(fetches).collect())
+    assert spark.read.text(f"{workdir}/ingest/events").count() == rows.count()
