@@ -1,4 +1,4 @@
-"""Batch and streaming readers for the input tables.
+"""Batch readers for the input tables (streams are in ``streams.py``).
 
 Every table is one Parquet dataset named ``<name>.parquet`` inside a data
 folder; the folder is always an argument. Readers pass the explicit schema, so
