@@ -100,6 +100,43 @@ def current_standings(rows: DataFrame) -> DataFrame:
                     *[f"row.{c}" for c in CURRENT_COLUMNS[5:]]))
 
 
+def version_histories(rows: DataFrame) -> DataFrame:
+    """Per club and season, the sorted rows of every fetch seen so far.
+
+    The list is the key's state: it grows with the fetches of one season that
+    name the club, a bounded number, and arriving rows of any age are merged
+    into their place by the sort.
+    """
+    entry = F.struct("received_at", "fetch_id", "position", "rank", "points", "played")
+    return (mergeable_rows(rows).groupBy("league_id", "season", "name")
+            .agg(F.array_sort(F.collect_list(entry)).alias("history")))
+
+
+def versions_from_histories(histories: DataFrame) -> DataFrame:
+    """Explode each key's history into versions: a row opens one when it is
+    the first or its rank, points or games played differ from the previous
+    row's; a version is valid until the next one opens."""
+    h = F.col("history")
+
+    def opens(i):
+        cur, prev = F.element_at(h, i), F.element_at(h, F.greatest(i - 1, F.lit(1)))
+        changed = F.lit(False)
+        for c in ("rank", "points", "played"):
+            changed = changed | ~cur[c].eqNullSafe(prev[c])
+        return (i == 1) | changed
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(h)), opens)
+    versions = F.transform(starts, lambda i, j: F.struct(
+        F.element_at(h, i)["received_at"].alias("valid_from"),
+        F.try_element_at(h, F.try_element_at(starts, j + 2))["received_at"].alias("valid_to"),
+        F.element_at(h, i)["fetch_id"].alias("fetch_id"),
+        F.element_at(h, i)["rank"].alias("rank"),
+        F.element_at(h, i)["points"].alias("points"),
+        F.element_at(h, i)["played"].alias("played")))
+    return (histories.select("league_id", "season", "name", F.explode(versions).alias("v"))
+            .select("league_id", "season", "name", "v.*"))
+
+
 # Key columns of each monitor written as a changelog.
 CHANGELOG_KEYS = {
     "events_per_league_hour": ["window_start", "league_id"],
@@ -107,6 +144,7 @@ CHANGELOG_KEYS = {
     "latest_prediction_per_club": ["league_id", "season", "name"],
     "request_volume_by_day": ["day", "command"],
     "upsert_current_standings": ["league_id", "season", "name"],
+    "standing_versions": ["league_id", "season", "name"],
 }
 
 
@@ -130,6 +168,9 @@ def monitor_frame(spark: SparkSession, kind: str, source: str,
     if kind == "upsert_current_standings":
         return current_standings(FD.standing_rows(
             read_stream(spark, "feed_fetches", source, min_partitions=min_partitions)))
+    if kind == "standing_versions":
+        return version_histories(FD.standing_rows(
+            read_stream(spark, "feed_fetches", source, min_partitions=min_partitions)))
     raise ValueError(f"unknown monitor {kind}")
 
 
@@ -148,6 +189,8 @@ def monitor_result(spark: SparkSession, kind: str, out_dir: str) -> DataFrame:
     """The current result of a monitor that wrote ``out_dir``."""
     if kind in CHANGELOG_KEYS:
         current = latest_rows(spark.read.parquet(f"{out_dir}/changes"), CHANGELOG_KEYS[kind])
+        if kind == "standing_versions":
+            return versions_from_histories(current)
         return current.drop("value") if kind == "dedup_replayed_events" else current
     return spark.read.parquet(f"{out_dir}/result")
 
@@ -177,3 +220,16 @@ def upsert_current_standings(spark: SparkSession, data_dir: str, out_dir: str |
     run_monitor(spark, "upsert_current_standings", source or table_path(data_dir, "feed_fetches"),
                 out, min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return monitor_result(spark, "upsert_current_standings", out)
+
+
+def standing_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      source: str | None = None) -> DataFrame:
+    """Versions of each club's standing within a season, maintained as landed
+    fetches arrive: each update re-derives the key's versions from its stored
+    history, closing the open version when a changed row arrives."""
+    from rankcast.plans.common import output_dir
+    from rankcast.sources.tables import table_path
+    out = output_dir(spark, "standing-versions", out_dir)
+    run_monitor(spark, "standing_versions", source or table_path(data_dir, "feed_fetches"),
+                out, min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    return monitor_result(spark, "standing_versions", out)

@@ -41,7 +41,8 @@ def test_matches_reference_sql(spark, sf001, con, name):
     assert_same_rows(got.collect(), want.fetchall())
 
 
-@pytest.mark.parametrize("name", ["upsert_current_standings", "latest_prediction_per_club"])
+@pytest.mark.parametrize("name", ["upsert_current_standings", "latest_prediction_per_club",
+                                  "standing_versions"])
 def test_streaming_forms_match_reference_sql(spark, sf001, con, name):
     from rankcast.streaming import monitors
     got = getattr(monitors, name)(spark, sf001)

@@ -115,6 +115,9 @@ MONITORS = {
     "upsert_current_standings": ("feed_fetches", ["fetch_id"],
                                  lambda spark, d: S.merge_current(
                                      None, FD.standing_rows(read_table(spark, d, "feed_fetches")))),
+    "standing_versions": ("feed_fetches", ["fetch_id"],
+                          lambda spark, d: S.standing_versions(
+                              FD.standing_rows(read_table(spark, d, "feed_fetches")))),
     "latest_prediction_per_club": ("standing_events", ["msg_offset"],
                                    lambda spark, d: MO.latest_prediction(score_events(
                                        read_table(spark, d, "standing_events"),
