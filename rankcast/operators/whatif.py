@@ -86,29 +86,53 @@ def simulate_season(requests: DataFrame, clubs: DataFrame, model: RankModel, see
                         *(["raw_prediction"] if raw else []))
 
 
-def simulated_position_odds(lines: DataFrame, top: int = 4, bottom: int = 3) -> DataFrame:
-    """How often each club finishes where, over simulated scenarios.
-
-    ``lines`` are :func:`simulate_season` rows with ``scenario`` and
-    ``raw_prediction``. Each scenario's clubs are ordered into a predicted
-    table by raw prediction (ties by name, then club id); per request and
-    club the result gives the scenario count, the mean predicted position,
-    and the shares of scenarios finishing first, in the top ``top`` and in
-    the bottom ``bottom``. Ordering is per (request, scenario), a table of
-    one league's clubs, and the per-club summary aggregates map-side.
+def simulated_position_odds(requests: DataFrame, clubs: DataFrame, model: RankModel,
+                            scenarios: int = 100, seed: int = 0, games: int = 38,
+                            goal_bound: int = 100, top: int = 4, bottom: int = 3,
+                            default_league_id: int = DEFAULT_LEAGUE,
+                            default_season: int = DEFAULT_SCENARIO_SEASON) -> DataFrame:
+    """How often each current club finishes where, over simulated seasons.
+
+    Every simulate request draws ``scenarios`` independent seasons of its
+    league's current clubs (the same draws as :func:`simulate_season` with
+    that many scenarios). Each scenario's clubs are ordered into a predicted
+    table by raw prediction, ties by club id; per request and club the result
+    gives the scenario count, the mean predicted position, and the shares of
+    scenarios finishing first, in the top ``top`` and in the bottom
+    ``bottom``. Only the numeric keys and the prediction are shuffled and
+    sorted, per (request, scenario), a table of one league's clubs; league,
+    season and club name are attached to the per-club summary at the end.
     """
-    table = Window.partitionBy("request_id", "scenario").orderBy("raw_prediction", "name",
-                                                                 "club_id")
+    sims = of_command(requests, "simulate").select(
+        "request_id",
+        default_league("league_id", default_league_id).alias("league_id"),
+        F.coalesce(F.col("season"), F.lit(default_season)).alias("season"))
+    roster = clubs.filter(F.col("in_current_season")).select("league_id", "club_id")
+    pairs = (sims.join(roster, "league_id").select("request_id", "club_id")
+             .withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
+             .repartition("request_id", "scenario"))
+    drawn = random_stats(seed, [F.col("request_id"), F.col("club_id"), F.col("scenario")],
+                         games, goal_bound)
+    lines = pairs.select("request_id", "scenario", "club_id",
+                         *[drawn[c].alias(c) for c in STAT_COLUMNS])
+    lines = lines.withColumn("points", league_points().cast("int"))
+    predicted = lines.select("request_id", "scenario", "club_id",
+                             model.prediction().alias("raw_prediction"))
+    table = Window.partitionBy("request_id", "scenario").orderBy("raw_prediction", "club_id")
     size = Window.partitionBy("request_id", "scenario")
-    placed = (lines.withColumn("position", F.row_number().over(table))
+    placed = (predicted.withColumn("position", F.row_number().over(table))
               .withColumn("clubs", F.count(F.lit(1)).over(size)))
-    return (placed.groupBy("request_id", "league_id", "season", "club_id", "name")
+    odds = (placed.groupBy("request_id", "club_id")
             .agg(F.count(F.lit(1)).alias("scenarios"),
                  F.avg("position").alias("mean_position"),
                  F.avg((F.col("position") == 1).cast("double")).alias("title_share"),
                  F.avg((F.col("position") <= top).cast("double")).alias("top_share"),
                  F.avg((F.col("position") > F.col("clubs") - bottom).cast("double"))
                  .alias("bottom_share")))
+    names = clubs.select("club_id", F.col("club_name").alias("name"))
+    return (odds.join(sims, "request_id").join(names, "club_id")
+            .select("request_id", "league_id", "season", "club_id", "name", "scenarios",
+                    "mean_position", "title_share", "top_share", "bottom_share"))
 
 
 def prediction_distribution(spark: SparkSession, model: RankModel, games: int = 38,

@@ -99,6 +99,5 @@ def simulated_position_odds(spark: SparkSession, data_dir: str, scenarios: int =
     """For each simulate request, how often each current club finishes
     champion, in the top four and in the bottom three when the predicted
     table of ``scenarios`` independently drawn seasons is ordered."""
-    lines = W.simulate_season(_requests(spark, data_dir), table(spark, data_dir, "clubs"),
-                              rank_model(spark, data_dir), seed, scenarios=scenarios, raw=True)
-    return W.simulated_position_odds(lines)
+    return W.simulated_position_odds(_requests(spark, data_dir), table(spark, data_dir, "clubs"),
+                                     rank_model(spark, data_dir), scenarios, seed)

@@ -91,14 +91,17 @@ def test_position_odds_match_brute_force(spark):
         "founded int, in_current_season boolean, logo_url string")
     df = spark.createDataFrame([req(1, "simulate"), req(2, "simulate", 2030)], REQ)
     model = RankModel(FEATURES, 25.0, (-0.3, 0.01, -0.01, 0.0, 0.0, 0.0))
-    lines = W.simulate_season(df, clubs, model, seed=4, scenarios=30, raw=True)
-    odds = {(r.request_id, r.club_id): r for r in W.simulated_position_odds(lines, 2, 2).collect()}
-    pdf = lines.toPandas()
-    pdf["position"] = (pdf.sort_values(["raw_prediction", "name", "club_id"])
+    odds = {(r.request_id, r.club_id): r for r in W.simulated_position_odds(
+        df, clubs, model, scenarios=30, seed=4, top=2, bottom=2).collect()}
+    # Brute force from the same draws.
+    pdf = W.simulate_season(df, clubs, model, seed=4, scenarios=30, raw=True).toPandas()
+    pdf["position"] = (pdf.sort_values(["raw_prediction", "club_id"])
                        .groupby(["request_id", "scenario"]).cumcount() + 1)
+    assert len(odds) == 12
     for (rid, cid), g in pdf.groupby(["request_id", "club_id"]):
         r = odds[(rid, cid)]
-        assert r.scenarios == 30
+        assert r.scenarios == 30 and r.name == f"Club {cid}"
+        assert r.season == (2025 if rid == 1 else 2030)
         assert np.isclose(r.mean_position, g.position.mean())
         assert np.isclose(r.title_share, (g.position == 1).mean())
         assert np.isclose(r.top_share, (g.position <= 2).mean())
