@@ -24,7 +24,10 @@ import urllib.parse
 import urllib.request
 from typing import Callable
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,10 @@ LANDED = T.StructType([
 
 USER_AGENT = "rankcast-fetch/0.1"
 
+# The fetch loop and transports run in Python workers; shipping this module's
+# functions by value lets executors run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def http_transport(timeout: float = 10.0, headers: dict | None = None) -> Callable:
     """Factory of an HTTP GET transport; errors become a status and no body."""
