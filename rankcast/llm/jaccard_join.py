@@ -21,23 +21,22 @@ joined on its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.llm.census import repeated_hashes
 from rankcast.llm.components import connected_components
 from rankcast.llm.hashing import mix, shingle_hashes
 from rankcast.llm.workers import prepare
 
 #: The census looks at this share of all hashes; a document's own share varies little around it.
 CENSUS_SHARE = 1 / 3
-#: Text bytes for each hash range of the census, so that one range fits in a task.
-RANGE_BYTES = 64 << 20
+#: Bits of the filter that keeps most documents that cannot link from being dealt out again. Its size is fixed.
+SLOTS = 1 << 25
 #: Shingles that one task of the tree join holds on either side.
 CHUNK_TOKENS = 4_000_000
 LEAF = 32
@@ -72,81 +71,46 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
 def _profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_hash and may_link: false if too many of its shingles are its own."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, ceil(size / RANGE_BYTES), min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16))
-
-    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for k, batch in enumerate(batches):
-            ids, sizes, set_hashes, tokens = batch.column(0), [], [], []
-            for found in shingle_hashes(batch.column(1), shingle_words):
-                own = np.unique(found)
-                sizes.append(len(own))
-                set_hashes.append(mix(own + np.uint64(len(own))).sum())
-                tokens.append(own[: np.searchsorted(own, np.uint64(int(CENSUS_SHARE * 2**64)))])
-            token = np.concatenate(tokens) if tokens else np.empty(0, np.uint64)
-            owner = np.repeat(np.arange(len(tokens), dtype=np.uint32), [len(t) for t in tokens])
-            order = np.argsort(token, kind="stable")
-            token, owner = token[order], owner[order]
-            edges = np.searchsorted(token, np.array([int(CENSUS_SHARE * 2**64 * r / ranges) for r in range(1, ranges)], np.uint64))
-            head = (pa.table({"doc_id": ids, "n": pa.array(sizes, pa.int64()), "h": pa.array(np.array(set_hashes, np.uint64).view(np.int64))})
-                    .combine_chunks().to_batches())
-            with pa.BufferOutputStream() as sink:
-                with pa.ipc.new_stream(sink, head[0].schema) as writer:
-                    writer.write_batch(head[0])
-                header = sink.getvalue().to_pybytes()
-            own_range = (task + k) % ranges
-            yield pa.RecordBatch.from_pydict({
-                "batch": pa.array([task << 32 | k] * ranges, pa.int64()), "part": pa.array(range(ranges), pa.int32()),
-                "tokens": pa.array([x.tobytes() for x in np.split(token, edges)], pa.binary()),
-                "owners": pa.array([x.tobytes() for x in np.split(owner, edges)], pa.binary()),
-                "header": pa.array([header if r == own_range else None for r in range(ranges)], pa.binary())})
-
-    def alone(part: pd.DataFrame) -> pd.DataFrame:
-        tokens = np.frombuffer(b"".join(part.tokens), np.uint64)
-        order = np.argsort(tokens, kind="stable")
-        ordered = tokens[order]
-        single = np.ones(len(tokens), bool)
-        single[1:] &= ordered[1:] != ordered[:-1]
-        single[:-1] &= ordered[1:] != ordered[:-1]
-        own = np.zeros(len(tokens), bool)
-        own[order] = single
-        counts, at = [], 0
-        for owners in part.owners:
-            owner = np.frombuffer(owners, np.uint32)
-            counts.append(np.bincount(owner[own[at: at + len(owner)]]).astype(np.uint32).tobytes())
-            at += len(owner)
-        return pd.DataFrame({"batch": part.batch, "counts": counts, "header": part.header})
-
-    def gather(batch: pd.DataFrame) -> pd.DataFrame:
-        with pa.ipc.open_stream(batch.header.dropna().iloc[0]) as reader:
-            out = reader.read_all()
-        total = np.zeros(len(out), np.int64)
-        for counts in batch.counts:
-            count = np.frombuffer(counts, np.uint32)
-            total[: len(count)] += count
-        n = out["n"].to_numpy()
-        return pd.DataFrame({"doc_id": pd.array(out["doc_id"].to_pylist(), "Int64"), "n_shingles": n, "set_hash": out["h"].to_numpy(),
-                             "may_link": (n > 0) & (100 * total <= (100 - percent) * n)})
-
-    rows = docs.mapInArrow(census, "batch long, part int, tokens binary, owners binary, header binary")
-    return (rows.groupBy("part").applyInPandas(alone, "batch long, counts binary, header binary")
-            .groupBy("batch").applyInPandas(gather, "doc_id long, n_shingles long, set_hash long, may_link boolean"))
+    below = int(CENSUS_SHARE * 2**64)
+
+    def read(batch: pa.RecordBatch) -> tuple[list[np.ndarray], pa.RecordBatch]:
+        own = [np.unique(found) for found in shingle_hashes(batch.column(1), shingle_words)]
+        counted = [tokens[: np.searchsorted(tokens, np.uint64(below))] for tokens in own]
+        return counted, pa.RecordBatch.from_pydict({
+            "doc_id": batch.column(0), "n_shingles": pa.array(map(len, own), pa.int64()),
+            "set_hash": pa.array(map(set_hash, own), pa.int64()), "counted": pa.array(map(len, counted), pa.int64())})
+
+    alone = F.expr("counted - octet_length(repeated) div 8")
+    return (repeated_hashes(docs, read, "doc_id long, n_shingles long, set_hash long, counted long", below)
+            .select("doc_id", "n_shingles", "set_hash",
+                    ((F.col("n_shingles") > 0) & (100 * alone <= (100 - percent) * F.col("n_shingles"))).alias("may_link")))
+
+
+def set_hash(tokens: np.ndarray) -> int:
+    return int(mix(tokens + np.uint64(len(tokens))).sum().view(np.int64))
 
 
 def _sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id and the sorted shingle hashes of one document of each class."""
+    slot = F.expr(f"cast(pmod(xxhash64(doc_id), {SLOTS}) as int)")
+    taken = np.zeros(SLOTS // 8, np.uint8)
+    for row in (classes.select(F.col("representative").alias("doc_id")).select(slot.alias("slot"))
+                .groupBy(F.expr("slot div 32768").alias("page")).agg(F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).collect()):
+        taken[row.page * 4096: (row.page + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    taken = docs.sparkSession.sparkContext.broadcast(taken)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slots = batch.column(2).fill_null(0).to_numpy()
+            batch = batch.filter(pa.array((taken.value[slots >> 3] >> (slots & 7) & 1).astype(bool)))
             own = [np.unique(found) for found in shingle_hashes(batch.column(1), shingle_words)]
-            keep = [k for k, s in enumerate(own) if mix(s + np.uint64(len(s))).sum().view(np.int64) == batch.column(2)[k].as_py()]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).take(pa.array(keep, pa.int64())),
-                "tokens": pa.array([own[k].view(np.int64) for k in keep], pa.list_(pa.int64()))})
+                "doc_id": batch.column(0), "set_hash": pa.array(map(set_hash, own), pa.int64()),
+                "tokens": pa.array([tokens.view(np.int64) for tokens in own], pa.list_(pa.int64()))})
 
-    texts = docs.join(classes, F.col("doc_id") == F.col("representative")).select("doc_id", "text", "set_hash")
-    return texts.mapInArrow(read, "doc_id long, tokens array<long>").dropDuplicates(["doc_id", "tokens"])
+    sets = docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(read, "doc_id long, set_hash long, tokens array<long>")
+    return (sets.join(classes.withColumnRenamed("representative", "doc_id"), ["doc_id", "set_hash"])
+            .dropDuplicates(["doc_id", "set_hash"]).select("doc_id", "tokens"))
 
 
 def _shared_rare(sets: DataFrame, percent: int) -> DataFrame:
