@@ -46,7 +46,7 @@ def fold_name(c: Column | str) -> Column:
 
 def digits_to_int(text: Column) -> Column:
     """Integer value of text made only of ASCII digits, else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def season_from_text(c: Column | str) -> Column:

@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import trim_ws
 
 
+END_MARK = "end of document 5d0c7e1b"
+
+
 def parse(text: Column) -> Column:
-    """VARIANT of the JSON text, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text, or null when it is not one valid document.
+
+    The parser alone would stop after the first document. Inside an array that
+    ends in a mark, anything after it shows: the array is broken, or has other
+    than two elements. The lambda keeps this to one parse.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = F.transform(F.array(wrapped), lambda v: F.when(
+        (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2)
+        & (F.try_variant_get(v, "$[1]", "string") == END_MARK), F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 def get(v: Column, path: str) -> Column:

@@ -18,6 +18,7 @@ leave the executors, so a group of any size costs one pass.
 from __future__ import annotations
 
 import sys
+from fractions import Fraction
 from dataclasses import dataclass
 
 import numpy as np
@@ -198,14 +199,44 @@ def sum_columns(k: int) -> list[str]:
     return names
 
 
-def solve_sums(sums: dict, k: int, ridge: float = 0.0,
-               rcond: float = 1e-10) -> tuple[float, np.ndarray] | None:
+def solve_exactly(matrix: list[list[int]], rhs: list[int]) -> list[Fraction]:
+    """The solution of a consistent integer system; of several, the shortest."""
+    k = len(rhs)
+    rows = [[Fraction(v) for v in row] + [Fraction(b)] for row, b in zip(matrix, rhs)]
+    pivots = []
+    for col in range(k):
+        at = len(pivots)
+        row = next((r for r in range(at, k) if rows[r][col]), None)
+        if row is None:
+            continue
+        rows[at], rows[row] = rows[row], rows[at]
+        rows[at] = [v / rows[at][col] for v in rows[at]]
+        for r in range(k):
+            if r != at and rows[r][col]:
+                rows[r] = [v - rows[r][col] * p for v, p in zip(rows[r], rows[at])]
+        pivots.append(col)
+    found = [Fraction(0)] * k
+    for r, col in enumerate(pivots):
+        found[col] = rows[r][k]
+    free = [c for c in range(k) if c not in pivots]
+    if not free:
+        return found
+    # Directions that change no prediction: take out what the solution has of them.
+    null = [[-rows[pivots.index(c)][f] if c in pivots else Fraction(c == f) for c in range(k)]
+            for f in free]
+    share = solve_exactly([[sum(a * b for a, b in zip(u, v)) for v in null] for u in null],
+                          [sum(a * b for a, b in zip(u, found)) for u in null])
+    return [w - sum(s * u[c] for s, u in zip(share, null)) for c, w in enumerate(found)]
+
+
+def solve_sums(sums: dict, k: int, ridge: float = 0.0) -> tuple[float, np.ndarray] | None:
     """Least-squares intercept and weights from one group's sums.
 
     Minimizes ``(1/2n) sum (y - b - w.x)^2 + (ridge/2) |w|^2`` with the
     intercept unpenalized. The centered system ``(Cov(x) + ridge I) w =
-    Cov(x, y)`` is built from exact integers; without a penalty a singular
-    system gets the minimum-norm solution, whose predictions equal those of
+    Cov(x, y)`` is built from exact integers. Without a penalty it is solved
+    exactly, so the answer does not depend on how many rows there are; only a
+    singular system gets the minimum-norm solution, whose predictions equal those of
     every least-squares solution.
     """
     n = int(sums["n"])
@@ -213,18 +244,17 @@ def solve_sums(sums: dict, k: int, ridge: float = 0.0,
         return None
     sx = [int(sums[_sum_name(i)]) for i in range(k)]
     sy = int(sums[_sum_name("y")])
-    n2 = float(n) * float(n)
-    cov = np.empty((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            value = (n * int(sums[_sum_name(i, j)]) - sx[i] * sx[j]) / n2
-            cov[i, j] = cov[j, i] = value
-    rhs = np.array([(n * int(sums[_sum_name(i, "y")]) - sx[i] * sy) / n2 for i in range(k)])
+    cov = [[n * int(sums[_sum_name(min(i, j), max(i, j))]) - sx[i] * sx[j] for j in range(k)]
+           for i in range(k)]
+    rhs = [n * int(sums[_sum_name(i, "y")]) - sx[i] * sy for i in range(k)]
     if ridge > 0:
-        weights = np.linalg.solve(cov + ridge * np.eye(k), rhs)
-    else:
-        weights = np.linalg.lstsq(cov, rhs, rcond=rcond)[0]
-    intercept = sy / n - float(np.dot(weights, np.array(sx, dtype=float) / n))
+        n2 = float(n) * float(n)
+        weights = np.linalg.solve(np.array(cov, float) / n2 + ridge * np.eye(k),
+                                  np.array(rhs, float) / n2)
+        return sy / n - float(np.dot(weights, np.array(sx, dtype=float) / n)), weights
+    exact = solve_exactly(cov, rhs)
+    intercept = float((sy - sum(w * x for w, x in zip(exact, sx))) / n)
+    weights = np.array([float(w) for w in exact])
     return intercept, weights
 
 

@@ -121,7 +121,8 @@ def season_rank_correlation(raw: DataFrame, model: RankModel) -> DataFrame:
         F.rank().over(by_rank) + (F.count(F.lit(1)).over(same_rank) - 1) / 2.0)
     return (positioned.groupBy(*season)
             .agg(F.count(F.lit(1)).alias("clubs"),
-                 F.corr(F.col("predicted_position").cast("double"), "rank_position")
+                 F.try_divide(F.covar_pop("predicted_position", "rank_position"),
+                              F.stddev_pop("predicted_position") * F.stddev_pop("rank_position"))
                  .alias("spearman"),
                  F.count(F.when(F.col("predicted_position") == F.col("rank"), 1))
                  .alias("exact_positions"))

@@ -73,7 +73,8 @@ def simulate_season(requests: DataFrame, clubs: DataFrame, model: RankModel, see
         # reuses this partitioning.
         pairs = (pairs.withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
                  .repartition("request_id", "scenario"))
-        keys.append(F.col("scenario"))
+        # The first scenario keeps the draws it has on its own.
+        keys.append(F.when(F.col("scenario") > 1, F.col("scenario")))
         extra = ["scenario"]
     drawn = random_stats(seed, keys, games, goal_bound)
     lines = pairs.select("request_id", *extra, "league_id", "season", "club_id", "name",
@@ -111,7 +112,8 @@ def simulated_position_odds(requests: DataFrame, clubs: DataFrame, model: RankMo
     pairs = (sims.join(roster, "league_id").select("request_id", "club_id")
              .withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
              .repartition("request_id", "scenario"))
-    drawn = random_stats(seed, [F.col("request_id"), F.col("club_id"), F.col("scenario")],
+    scenario = F.when(F.col("scenario") > 1, F.col("scenario"))
+    drawn = random_stats(seed, [F.col("request_id"), F.col("club_id"), scenario],
                          games, goal_bound)
     lines = pairs.select("request_id", "scenario", "club_id",
                          *[drawn[c].alias(c) for c in STAT_COLUMNS])

@@ -2,43 +2,24 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators.model import FEATURES, FitResult, RankModel, fit_rank_model
 from rankcast.session import checkpoint_root, new_work_dir
-from rankcast.sources.tables import read_table, spread
-
-_fits: dict[tuple, FitResult] = {}
-_lock = threading.Lock()
-
-
-# Tables whose rows carry JSON documents: parsing them is the heavy work.
-DOCUMENT_TABLES = ("feed_fetches", "standing_events")
+from rankcast.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table; document tables are spread over every core first."""
-    df = read_table(spark, data_dir, name)
-    return spread(df) if name in DOCUMENT_TABLES else df
+    """An input table of ``data_dir``."""
+    return read_table(spark, data_dir, name)
 
 
 def rank_fit(spark: SparkSession, data_dir: str, features=FEATURES) -> FitResult:
-    """The rank model fitted on the history of ``data_dir``.
-
-    Fitting is one aggregation pass; a fit is reused by later jobs of the
-    same application on the same folder, as a saved model would be.
-    """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(features))
-    with _lock:
-        cached = _fits.get(key)
-    if cached is not None:
-        return cached
-    fit = fit_rank_model(table(spark, data_dir, "standing_history"), features)
-    with _lock:
-        _fits[key] = fit
-    return fit
+    """The rank model fitted on the history that ``data_dir`` holds now: one
+    aggregation pass. Jobs that must not refit take a saved model."""
+    return fit_rank_model(table(spark, data_dir, "standing_history"), features)
 
 
 def rank_model(spark: SparkSession, data_dir: str) -> RankModel:
@@ -56,6 +37,14 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def append_run(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` to the table at ``path`` as a ``run`` of its own and
+    return the rows of that run as written."""
+    own = f"{path}/run={uuid.uuid4().hex[:12]}"
+    df.write.parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
+
+
 def output_dir(spark: SparkSession, name: str, given: str | None) -> str:
     """The caller's output folder, or a new one under the checkpoint root."""
     return given.rstrip("/") if given else new_work_dir(spark, name)

@@ -9,7 +9,7 @@ from rankcast.operators import feed as FD
 from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import standings as S
-from rankcast.plans.common import materialize, output_dir, rank_model, table
+from rankcast.plans.common import append_run, materialize, output_dir, rank_model, table
 from rankcast.sources.sinks import write_events, write_table
 
 ANALYZE_COLUMNS = ["request_id", "league_id", "season", "fetch_id", "position", "name", "rank",
@@ -28,8 +28,9 @@ def ingest_standings_feed(spark: SparkSession, data_dir: str,
     event each into an events folder. Returns the rows as written."""
     fetches = table(spark, data_dir, "feed_fetches")
     out = output_dir(spark, "ingest", out_dir)
-    write_table(FD.ingest_log(fetches), f"{out}/log", partition_by=("kind",))
-    log = spark.read.parquet(f"{out}/log")
+    log = FD.ingest_log(fetches)
+    log.write.mode("append").partitionBy("kind").parquet(f"{out}/log")
+    log = spark.read.schema(log.schema).parquet(f"{out}/log")
     rows = log.filter(F.col("kind") == "standing").select(*FD.STANDING_COLUMNS)
     write_events(FD.to_event_json(rows), "text", path=f"{out}/events")
     return rows
@@ -97,8 +98,7 @@ def analyze_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = output_dir(spark, "analyze", out_dir)
     rejects = R.request_rejects(requests.filter(F.col("command") == "analyze"))
     write_table(rejects, f"{out}/rejects", mode="append")
-    write_table(result, f"{out}/predictions", mode="append")
-    return spark.read.schema(result.schema).parquet(f"{out}/predictions")
+    return append_run(result, f"{out}/predictions")
 
 
 def missing_standings_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def upsert_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-standings table after merging every landed fetch.
 
     :func:`rankcast.operators.standings.merge_current` is the merge step; the
-    streaming form in :mod:`rankcast.streaming.standings` applies it as
+    streaming form in :mod:`rankcast.streaming.monitors` applies it as
     fetches arrive.
     """
     return S.merge_current(None, standing_rows(spark, data_dir))
@@ -121,14 +121,16 @@ def standing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_standings(spark: SparkSession, data_dir: str, transport_factory=None,
-                    pause_seconds: float = 4.0, partitions: int = 4) -> DataFrame:
+                    pause_seconds: float | None = None, partitions: int = 4) -> DataFrame:
     """Fetch the standings document of every league-season that analyze
     requests need and land the bodies as feed records.
 
     Without a transport the run replays the latest body already landed for
     each league-season (written to a replay folder by Spark), so it works
     offline; pass :func:`rankcast.sources.fetch.http_transport` to call the
-    service.
+    service. ``pause_seconds`` between calls is 4 by default for a service; a
+    replay calls none and by default does not pause. The fetched records are
+    written once, so that reading the result again makes no calls.
     """
     from rankcast.sources import fetch as FT
     targets = R.request_urls(table(spark, data_dir, "chat_requests"))
@@ -143,8 +145,10 @@ def fetch_standings(spark: SparkSession, data_dir: str, transport_factory=None,
         FT.write_replay_bodies(landed.filter(F.col("league_id").isNotNull()
                                              & F.col("season").isNotNull()), root)
         transport_factory = FT.replay_transport(root)
-        pause_seconds = min(pause_seconds, 0.01)
-    return FT.fetch_standings(targets, transport_factory, partitions, pause_seconds)
+        pause_seconds = pause_seconds or 0.0
+    fetched = FT.fetch_standings(targets, transport_factory, partitions,
+                                 4.0 if pause_seconds is None else pause_seconds)
+    return append_run(fetched, f"{output_dir(spark, 'fetched', None)}/bodies")
 
 
 def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:

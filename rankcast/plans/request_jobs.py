@@ -9,7 +9,7 @@ from rankcast.operators import monitors as MO
 from rankcast.operators import requests as R
 from rankcast.operators import whatif as W
 from rankcast.operators import feed as FD
-from rankcast.plans.common import materialize, output_dir, rank_model, table
+from rankcast.plans.common import append_run, materialize, output_dir, rank_model, table
 from rankcast.plans.event_jobs import scored_events_batch
 from rankcast.plans.feed_jobs import analyze
 from rankcast.sources.sinks import write_table
@@ -41,8 +41,7 @@ def predict_what_if(spark: SparkSession, data_dir: str, seed: int = 0,
     out = output_dir(spark, "predict", out_dir)
     write_table(R.request_rejects(requests.filter(F.col("command") == "predict")),
                 f"{out}/rejects", mode="append")
-    write_table(result, f"{out}/predictions", mode="append")
-    return spark.read.schema(result.schema).parquet(f"{out}/predictions")
+    return append_run(result, f"{out}/predictions")
 
 
 def simulate_season(spark: SparkSession, data_dir: str, seed: int = 0,
@@ -52,8 +51,7 @@ def simulate_season(spark: SparkSession, data_dir: str, seed: int = 0,
     result = W.simulate_season(_requests(spark, data_dir), table(spark, data_dir, "clubs"),
                                rank_model(spark, data_dir), seed)
     out = output_dir(spark, "simulate", out_dir)
-    write_table(result, f"{out}/predictions", mode="append")
-    return spark.read.schema(result.schema).parquet(f"{out}/predictions")
+    return append_run(result, f"{out}/predictions")
 
 
 COMBINED = ["source", "league_id", "season", "name", "rank", "predicted_rank", "win", "draw",

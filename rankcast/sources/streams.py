@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from rankcast import schemas
 
+FILES_PER_BATCH = 1000
+
 
 def read_stream(spark: SparkSession, name: str, path: str | None = None, fmt: str = "parquet",
                 options: dict | None = None, min_partitions: int | None = None) -> DataFrame:
     """A stream of table ``name`` from a landing path, or from a broker topic
     when ``fmt="kafka"`` (then mapped to the topic-record columns).
 
-    ``min_partitions`` spreads each micro-batch over at least that many tasks
-    when the source delivers fewer splits (a topic with few partitions, a
-    landing file with one row group) and the per-record work is heavy: the
-    broker source splits its offset ranges, a file source round-robins.
+    ``min_partitions`` makes the broker source split its offset ranges into at
+    least that many tasks. A file source takes at most ``FILES_PER_BATCH``
+    files a micro-batch unless ``options`` say otherwise, so that a backlog is
+    worked off in steps. ``fmt="text"`` reads topic records published as one
+    JSON document per line.
     """
     settings = dict(options or {})
     if fmt == "kafka":
@@ -36,8 +39,14 @@ def read_stream(spark: SparkSession, name: str, path: str | None = None, fmt: st
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         return topic_columns(reader.load())
-    df = reader.schema(schemas.TABLES[name]).load(as_glob(path))
-    return df.repartition(min_partitions) if min_partitions else df
+    if "maxFilesPerTrigger" not in settings:
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    if fmt == "text":
+        lines = reader.load(as_glob(path))
+        return lines.select(*(F.col("value").cast("binary").alias("value") if f.name == "value"
+                              else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in schemas.TABLES[name].fields))
+    return reader.schema(schemas.TABLES[name]).load(as_glob(path))
 
 
 def as_glob(path: str) -> str:

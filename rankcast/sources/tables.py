@@ -23,21 +23,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over every core when it yields fewer splits.
-
-    Parquet splits a file at row-group boundaries, so a small file of one row
-    group is one task however heavy the per-row work. When the scan has fewer
-    partitions than the default parallelism, a round-robin repartition to that
-    parallelism spreads the work; a large input already has more splits than
-    cores and is returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_history_csv(spark: SparkSession, path: str, infer: bool = False,
                      league_id: int = 135) -> DataFrame:
     """Read a comma-separated history file with a header.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import clamp_rank
+from rankcast import schemas
 from rankcast.operators import events as E
 from rankcast.operators import feed as FD
 from rankcast.operators import model as M
@@ -45,7 +46,8 @@ def ingest_feed_stream(spark: SparkSession, landing: str, out_dir: str,
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/log")
+    empty = spark.createDataFrame([], schemas.TABLES["feed_fetches"])
+    log = spark.read.schema(FD.ingest_log(empty).schema).parquet(f"{out_dir}/log")
     return log.filter(F.col("kind") == "standing").select(*FD.STANDING_COLUMNS)
 
 
@@ -54,8 +56,7 @@ def ingest_standings_feed_stream(spark: SparkSession, data_dir: str, out_dir: st
     """Stream the landing records through the feed ingest and return the rows
     committed to the sink."""
     out = output_dir(spark, "ingest-stream", out_dir)
-    _run(ingest_feed_stream(spark, landing or table_path(data_dir, "feed_fetches"), out,
-                            min_partitions=spark.sparkContext.defaultParallelism), True)
+    _run(ingest_feed_stream(spark, landing or table_path(data_dir, "feed_fetches"), out), True)
     return ingested_rows(spark, out)
 
 
@@ -95,15 +96,21 @@ def scoring_stream(spark: SparkSession, source: str, model_path: str, out_dir: s
                                      available_now=available_now, partition_by=("outcome",))]
 
 
+def _score_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    empty = spark.createDataFrame([], schemas.TABLES["standing_events"])
+    any_model = M.RankModel(tuple(M.FEATURES), 0.0, (0.0,) * len(M.FEATURES), 0)
+    return spark.read.schema(score_log(empty, any_model).schema).parquet(f"{out_dir}/log")
+
+
 def scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/log")
+    log = _score_output(spark, out_dir)
     return log.filter(F.col("outcome") == "scored").select(
         "msg_partition", "msg_offset", "received_at", "league_id", "season", "name", "rank",
         "predicted_rank", "goals_for", "goals_against", "win", "draw", "lose")
 
 
 def rejected_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/log")
+    log = _score_output(spark, out_dir)
     return log.filter(F.col("outcome") == "rejected").select(
         "msg_partition", "msg_offset", "msg_time", "reason", "value_text")
 
@@ -118,8 +125,7 @@ def score_standing_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
         model_path = f"{out}/model"
         M.save_model(rank_fit(spark, data_dir).pipeline, model_path)
     _run(scoring_stream(spark, source or table_path(data_dir, "standing_events"),
-                        model_path, out,
-                        min_partitions=spark.sparkContext.defaultParallelism), True)
+                        model_path, out), True)
     return scored_output(spark, out)
 
 
@@ -205,6 +211,6 @@ def watermarked_event_counts(spark: SparkSession, data_dir: str, out_dir: str |
                              source: str | None = None) -> DataFrame:
     out = output_dir(spark, "watermarked-counts", out_dir)
     _run(watermarked_counts_stream(spark, source or table_path(data_dir, "standing_events"),
-                                   out, min_partitions=spark.sparkContext.defaultParallelism),
+                                   out),
          True)
     return spark.read.parquet(f"{out}/counts")

@@ -204,8 +204,7 @@ def latest_prediction_per_club(spark: SparkSession, data_dir: str, out_dir: str
     from rankcast.sources.tables import table_path
     out = output_dir(spark, "latest-prediction", out_dir)
     run_monitor(spark, "latest_prediction_per_club", source or table_path(data_dir, "standing_events"),
-                out, rank_fit(spark, data_dir).model,
-                min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+                out, rank_fit(spark, data_dir).model).awaitTermination()
     return monitor_result(spark, "latest_prediction_per_club", out)
 
 
@@ -218,7 +217,7 @@ def upsert_current_standings(spark: SparkSession, data_dir: str, out_dir: str |
     from rankcast.sources.tables import table_path
     out = output_dir(spark, "current-standings", out_dir)
     run_monitor(spark, "upsert_current_standings", source or table_path(data_dir, "feed_fetches"),
-                out, min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+                out).awaitTermination()
     return monitor_result(spark, "upsert_current_standings", out)
 
 
@@ -231,5 +230,5 @@ def standing_versions(spark: SparkSession, data_dir: str, out_dir: str | None =
     from rankcast.sources.tables import table_path
     out = output_dir(spark, "standing-versions", out_dir)
     run_monitor(spark, "standing_versions", source or table_path(data_dir, "feed_fetches"),
-                out, min_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+                out).awaitTermination()
     return monitor_result(spark, "standing_versions", out)
