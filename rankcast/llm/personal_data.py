@@ -2,7 +2,7 @@
 
 Four kinds have a fixed form: mail addresses, IP addresses, payment cards and
 phone numbers. These are also the seeds from which others are found. A lexical
-pattern is the word before an identifier together with the identifier's shape.
+pattern is the word before an identifier together with the kinds of characters in it.
 Patterns and the values seen in them form a graph: a pattern is as credible as
 its values are on average, a value as the best pattern it was seen in. Values
 of credible patterns are personal data too, though no fixed form fits them. A
@@ -84,8 +84,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     seen = F.when(text.rlike("[0-9]"), F.transform(located(text, IDENTIFIER), lambda m: F.struct(
         m.start.alias("start"), m.end.alias("end"), F.xxhash64(m.value).alias("value"),
         m.value.rlike(f"^(?:[0-9]{{12,19}}|{PATTERNS['ip']})$").alias("failed"),
-        F.concat_ws(" ", F.lower(F.regexp_extract(F.right(m.before, F.lit(40)), r"(\S+)\s+\S{0,2}$", 1)), F.regexp_replace(F.regexp_replace(
-            F.regexp_replace(m.value, "[0-9]", "9"), "[a-z]+", "a"), "[A-Z]+", "A")).alias("pattern"))))
+        F.concat_ws(" ", F.lower(F.regexp_extract(F.right(m.before, F.lit(40)), r"(\S+)\s+\S{0,2}$", 1)),
+            F.when(m.value.contains("@"), "@"), F.when(m.value.rlike("[A-Za-z]"), "letters")).alias("pattern"))))
     read = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.array_sort(F.concat(*base)).alias("base"), seen.alias("seen"))
             .checkpoint())
