@@ -27,9 +27,9 @@ from rankcast.llm.census import repeated_hashes
 from rankcast.llm.hashing import byte_slices, mix, powers, prefix_hashes
 from rankcast.llm.workers import prepare
 
-GRAM = 32
-SHARD_BYTES = 4 << 20
-QUEUE_BYTES = 256 << 20
+GRAM = 24
+SHARD_BYTES = 1 << 20
+QUEUE_BYTES = 64 << 20
 _CODE = np.random.default_rng(20240302).integers(1, 2**63, 258, dtype=np.uint64)
 
 
@@ -51,7 +51,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     def read(batch: pa.RecordBatch) -> tuple[list[np.ndarray], pa.RecordBatch]:
         found = []
         for _, data, offsets in byte_slices(batch.column(1)):
-            start, _, name, owner = anchored_windows(data, offsets, min_bytes)
+            _, _, name, owner, times = anchored_windows(data, offsets, min_bytes)
+            name, owner = np.repeat(name, times), np.repeat(owner, times)
             found += np.split(name, np.searchsorted(owner, np.arange(1, len(offsets) - 1)))
         return found, pa.RecordBatch.from_pydict({"doc": batch.column(0), "digest": batch.column(2)})
 
@@ -67,19 +68,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
            .groupBy("doc").agg(F.collect_list("ranges").alias("ranges")))
     kept = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
     schema = docs.select(*kept).schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
-    rows = (docs.select(*kept, order.alias("own order"), F.md5(F.coalesce("text", F.lit(""))).alias("own digest"))
-            .join(cut.withColumnRenamed("doc", "own order"), "own order", "left")
-            .join(firsts.join(profiles.groupBy("digest").count().where("count > 1"), "digest")
-                  .select(F.col("digest").alias("own digest"), F.col("first").alias("own first")), "own digest", "left"))
-    return (rows.select(*kept, "ranges", (F.col("own order") > F.coalesce("own first", "own order")).alias("copy"))
+    copies = (profiles.join(firsts, "digest").where("doc > first").groupBy("doc").agg(F.collect_set("digest").alias("copies")))
+    marks = cut.join(copies, "doc", "full").withColumnRenamed("doc", "own order")
+    copy = F.coalesce(F.array_contains("copies", F.md5(F.coalesce("text", F.lit("")))), F.lit(False))
+    return (docs.select(*kept, order.alias("own order")).join(marks, "own order", "left").select(*kept, "ranges", copy.alias("copy"))
             .mapInArrow(lambda batches: _cut(batches, kept, min_bytes), schema))
 
 
 def anchored_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first start, number of starts, anchor hash and row."""
+    """Runs of windows with one anchor hash: first start, number of starts, hash, row, and how often it occurs (2: more than once)."""
     n = len(data) - size + 1
     if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+        none = np.empty(0, np.int64)
+        return none, none, none.astype(np.uint64), none, none
     gram = min(GRAM, size)
     sums = prefix_hashes(data, fold_case=False)
     name = mix((sums[gram:] - sums[:-gram]) * powers(len(data))[1][: len(data) - gram + 1])
@@ -91,6 +92,7 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     if width < span:
         least = np.minimum(least[: len(least) - span + width], least[span - width:])
     anchor = (least[:n] & low).astype(np.int64)
+    place, anchor = anchor, name[anchor]  # in a text that repeats itself, many anchors in turn have one hash
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = owner[:n] == owner[size - 1:]
     new = whole.copy()
@@ -98,7 +100,8 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     start = np.flatnonzero(new)
     last = whole.copy()
     last[:-1] &= ~whole[1:] | new[1:]
-    return start, np.flatnonzero(last) - start + 1, name[anchor[start]], owner[start]
+    end = np.flatnonzero(last)
+    return start, end - start + 1, anchor[start], owner[start], 1 + (place[end] != place[start])
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -111,7 +114,7 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator
     for batch in batches:
         docs, marks = batch.column(0).to_numpy(), batch.column(2)
         for row, data, offsets in byte_slices(batch.column(1)):
-            start, count, name, owner = anchored_windows(data, offsets, size)
+            start, count, name, owner, _ = anchored_windows(data, offsets, size)
             known = np.zeros(len(start), bool)
             for k, own in enumerate(np.split(np.arange(len(start)), np.searchsorted(owner, np.arange(1, len(offsets) - 1)))):
                 known[own] = np.isin(name[own], np.frombuffer(marks[row + k].as_py(), np.uint64))
@@ -138,6 +141,17 @@ def _sort_shard(part: pa.Table, size: int) -> pa.Table:
 
     docs, starts, counts, bodies = column("docs", np.int64), column("starts", np.int64), column("counts", np.int64), column("bodies", np.uint8)
     lengths = counts + size - 1
+    # Stretches with equal bytes are sorted once, for the first of them; every window of the others starts later.
+    ends = np.cumsum(lengths)
+    sums, down = prefix_hashes(bodies, fold_case=False), powers(len(bodies))[1]
+    body = mix((sums[ends] - sums[ends - lengths]) * down[ends - lengths] + lengths.astype(np.uint64))
+    order = np.lexsort((starts, docs, body))
+    again = np.concatenate([[False], body[order][1:] == body[order][:-1]])
+    copies = order[again]
+    copied = np.stack([docs[copies], starts[copies], starts[copies] + lengths[copies]], axis=1)
+    once = np.sort(order[~again])
+    bodies = bodies[_ragged((ends - lengths)[once], lengths[once])]
+    docs, starts, counts, lengths = docs[once], starts[once], counts[once], lengths[once]
     at = np.cumsum(lengths + 1) - lengths - 1
     codes = np.ones(len(bodies) + len(docs) + 1, np.uint16)
     codes[-1] = 0
@@ -156,11 +170,12 @@ def _sort_shard(part: pa.Table, size: int) -> pa.Table:
     later = np.unique(key[key > first])
     new = np.flatnonzero(np.concatenate([[True], later[1:] > later[:-1] + size])) if len(later) else np.empty(0, np.int64)
     end = np.append(new[1:], len(later)) - 1 if len(new) else new
-    owner = later[new] >> 32
-    ranges = np.stack([later[new] & 0xFFFFFFFF, (later[end] & 0xFFFFFFFF) + size], axis=1)
-    heads = np.flatnonzero(np.diff(owner, prepend=-1))
-    return pa.table({"doc": pa.array(names[owner[heads]], pa.int64()),
-                     "ranges": pa.array([x.tobytes() for x in np.split(ranges, heads[1:])][: len(heads)], pa.binary())})
+    found = np.stack([names[later[new] >> 32], later[new] & 0xFFFFFFFF, (later[end] & 0xFFFFFFFF) + size], axis=1)
+    found = np.concatenate([found, copied])
+    found = found[np.argsort(found[:, 0], kind="stable")]
+    heads = np.flatnonzero(np.concatenate([[True], found[1:, 0] != found[:-1, 0]])[: len(found)])
+    return pa.table({"doc": pa.array(found[heads, 0], pa.int64()),
+                     "ranges": pa.array([x.tobytes() for x in np.split(found[:, 1:], heads[1:])][: len(heads)], pa.binary())})
 
 
 def _code_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,10 +235,10 @@ def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
     while reach * 2 < depth and rank.max() < len(rank):
         key = rank << 32
         key[:-reach] |= rank[reach:]
-        sort = np.argsort(key, kind="stable")
+        sort = np.argsort(key)
         rank[sort] = np.cumsum(np.concatenate([[True], key[sort][1:] != key[sort][:-1]]))
         reach *= 2
-    return _induce(codes, rising, valleys[np.argsort(rank, kind="stable")])
+    return _induce(codes, rising, valleys[np.argsort(rank)])
 
 
 def _induce(codes: np.ndarray, rising: np.ndarray, valleys: np.ndarray) -> np.ndarray:
