@@ -70,12 +70,12 @@ def backfill_feed_predictions(spark: SparkSession, data_dir: str,
     return spark.read.schema(scored.schema).parquet(out).select(*scored.columns)
 
 
-def analyze(requests: DataFrame, fetches: DataFrame, model: M.RankModel,
+def analyze(requests: DataFrame, fetches: DataFrame | None, model: M.RankModel,
             rows: DataFrame | None = None) -> DataFrame:
     """Answer analyze requests from the latest standings landed by each
     request's time: every complete club of that fetch's first group, with
-    actual and clamped predicted rank. ``rows`` may pass the already parsed
-    standing rows of ``fetches``."""
+    actual and clamped predicted rank. ``rows`` may pass already parsed
+    standing rows in place of ``fetches``."""
     rows = FD.standing_rows(fetches) if rows is None else rows
     targets = R.analyze_targets(requests)
     chosen = S.latest_fetch_as_of(targets, rows)

@@ -25,7 +25,8 @@ def read_stream(spark: SparkSession, name: str, path: str | None = None, fmt: st
     least that many tasks. A file source takes at most ``FILES_PER_BATCH``
     files a micro-batch unless ``options`` say otherwise, so that a backlog is
     worked off in steps. ``fmt="text"`` reads topic records published as one
-    JSON document per line.
+    JSON document per line into a folder; of a folder that another stream
+    writes, only what that stream has committed.
     """
     settings = dict(options or {})
     if fmt == "kafka":
@@ -42,7 +43,7 @@ def read_stream(spark: SparkSession, name: str, path: str | None = None, fmt: st
     if "maxFilesPerTrigger" not in settings:
         reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     if fmt == "text":
-        lines = reader.load(as_glob(path))
+        lines = reader.load(path)
         return lines.select(*(F.col("value").cast("binary").alias("value") if f.name == "value"
                               else F.lit(None).cast(f.dataType).alias(f.name)
                               for f in schemas.TABLES[name].fields))

@@ -88,20 +88,76 @@ def test_request_stream_ignores_late_repeats(spark, sf001, workdir):
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
 
 
+def test_ingested_documents_are_scored_through_their_events(spark, sf001, workdir):
+    fit = rank_fit(spark, sf001)
+    M.save_model(fit.pipeline, f"{workdir}/model")
+    for part in (1, 2):
+        source = stage(spark, sf001, "feed_fetches", f"{workdir}/landing", part, ["fetch_id"], parts=2)
+        # Each stream is started anew for the second part, and once more with nothing new.
+        for _ in range(part):
+            for start in (lambda: SJ.ingest_feed_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest"),
+                          lambda: SJ.publish_events_stream(spark, f"{workdir}/ingest"),
+                          lambda: SJ.scoring_stream(spark, f"{workdir}/ingest/events", f"{workdir}/model",
+                                                    f"{workdir}/score", fmt="text")):
+                for q in start():
+                    q.awaitTermination()
+    columns = ["league_id", "season", "name", "rank", "predicted_rank",
+               "goals_for", "goals_against", "win", "draw", "lose"]
+    rows = FD.standing_rows(read_table(spark, sf001, "feed_fetches"))
+    want = M.score(rows.filter(F.col("name").isNotNull() & M.complete(M.FEATURES, None)), fit.model)
+    got = SJ.scored_output(spark, f"{workdir}/score")
+    assert want.count() > 0
+    assert_same_rows(got.select(*columns).collect(), want.select(*columns).collect())
+
+
 def test_analyze_stream_equals_batch(spark, sf001, workdir):
     model = rank_fit(spark, sf001).model
     fetches = read_table(spark, sf001, "feed_fetches")
     out = f"{workdir}/analyze"
+    landed = stage(spark, sf001, "feed_fetches", f"{workdir}/fetches", 1, ["fetch_id"], parts=1)
+    for q in SJ.ingest_feed_stream(spark, landed + "/*/*.parquet", f"{workdir}/ingest"):
+        q.awaitTermination()
     for part in (1, 2):
         source = stage(spark, sf001, "chat_requests", f"{workdir}/landing", part,
                        ["request_id"], parts=2)
-        for q in SJ.analyze_stream(spark, source + "/*/*.parquet", fetches, model, out):
+        for q in SJ.analyze_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest", model, out):
             q.awaitTermination()
-    got = spark.read.parquet(f"{out}/predictions")
+    got = SJ.analyzed_output(spark, out)
     want = analyze(read_table(spark, sf001, "chat_requests"), fetches, model)
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
 
 
+def test_running_analyze_stream_uses_standings_that_land_later(spark, sf001, workdir):
+    model = rank_fit(spark, sf001).model
+    requests, out = read_table(spark, sf001, "chat_requests"), f"{workdir}/analyze"
+
+    def land(part):
+        source = stage(spark, sf001, "feed_fetches", f"{workdir}/fetches", part, ["received_at", "fetch_id"], parts=2)
+        for q in SJ.ingest_feed_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest"):
+            q.awaitTermination()
+
+    land(1)
+    early = SJ.ingested_rows(spark, f"{workdir}/ingest").select("fetch_id").distinct().collect()
+    source = stage(spark, sf001, "chat_requests", f"{workdir}/landing", 1, ["received_at", "request_id"], parts=2)
+    running = SJ.analyze_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest", model, out, available_now=False)
+    try:
+        for q in running:
+            q.processAllAvailable()
+        land(2)
+        stage(spark, sf001, "chat_requests", f"{workdir}/landing", 2, ["received_at", "request_id"], parts=2)
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    got = SJ.analyzed_output(spark, out)
+    second = spark.read.parquet(f"{source}/batch-002").select("request_id")
+    want = analyze(requests, read_table(spark, sf001, "feed_fetches"), model).join(second, "request_id", "left_semi")
+    late = got.join(second, "request_id", "left_semi")
+    assert {r.fetch_id for r in late.collect()} - {r.fetch_id for r in early}
+    assert_same_rows(late.select(*want.columns).collect(), want.collect())
+
+
 MONITORS = {
     "events_per_league_hour": ("standing_events", ["msg_time", "msg_offset"],
                                lambda spark, d: MO.events_per_hour(
