@@ -92,7 +92,8 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     if width < span:
         least = np.minimum(least[: len(least) - span + width], least[span - width:])
     anchor = (least[:n] & low).astype(np.int64)
-    place, anchor = anchor, name[anchor]  # in a text that repeats itself, many anchors in turn have one hash
+    # The smallest hashes are all low; mixed again, they spread over all ranges. In a text that repeats itself, many anchors in turn have one.
+    place, anchor = anchor, mix(name[anchor])
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = owner[:n] == owner[size - 1:]
     new = whole.copy()
