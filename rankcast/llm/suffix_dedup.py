@@ -28,7 +28,10 @@ from rankcast.llm.hashing import byte_slices, mix, powers, prefix_hashes
 from rankcast.llm.workers import prepare
 
 GRAM = 24
-SHARD_BYTES = 1 << 20
+#: Text that is sorted at once. A shard has several such pieces, so that few rows carry them to it.
+PIECE_BYTES = 1 << 20
+PIECES = 8
+DEALT_BYTES = 32 << 20
 QUEUE_BYTES = 64 << 20
 _CODE = np.random.default_rng(20240302).integers(1, 2**63, 258, dtype=np.uint64)
 
@@ -61,9 +64,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     suspects = (profiles.where("octet_length(repeated) > 0").join(firsts, "digest").where("doc = first")
                 .select("doc", "digest", "repeated").dropDuplicates(["doc", "digest"]))
     anchors = suspects.agg(F.sum(F.octet_length("repeated"))).first()[0] or 0
-    shards = 1 + anchors // 8 * (min_bytes + GRAM) // SHARD_BYTES
+    shards = 1 + anchors // 8 * (min_bytes + GRAM) // (PIECES * PIECE_BYTES)
     cut = (texts.join(suspects, ["doc", "digest"]).select("doc", "text", "repeated")
-           .mapInArrow(lambda batches: _deal(batches, min_bytes, shards), "shard int, docs binary, starts binary, counts binary, bodies binary")
+           .mapInArrow(lambda batches: _deal(batches, min_bytes, shards),
+                       "shard int, pieces binary, docs binary, starts binary, counts binary, bodies binary, copied binary")
            .groupBy("shard").applyInArrow(lambda part: _sort_shard(part, min_bytes), "doc long, ranges binary")
            .groupBy("doc").agg(F.collect_list("ranges").alias("ranges")))
     kept = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
@@ -113,46 +117,82 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _deal(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, marks = batch.column(0).to_numpy(), batch.column(2)
+        docs, marks, held, weight = batch.column(0).to_numpy(), batch.column(2), [], 0
         for row, data, offsets in byte_slices(batch.column(1)):
             start, count, name, owner, _ = anchored_windows(data, offsets, size)
             known = np.zeros(len(start), bool)
             for k, own in enumerate(np.split(np.arange(len(start)), np.searchsorted(owner, np.arange(1, len(offsets) - 1)))):
                 known[own] = np.isin(name[own], np.frombuffer(marks[row + k].as_py(), np.uint64))
             start, count, name, owner = start[known], count[known], name[known], owner[known]
-            shard = (name % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            start, count, owner, shard = start[order], count[order], owner[order], shard[order]
-            present = np.unique(shard)
-            cuts = np.searchsorted(shard, present[1:])
+            held.append((name, docs[row + owner], start - offsets[owner], count, data[_ragged(start, count + size - 1)]))
+            weight += len(held[-1][-1])
+            if weight > DEALT_BYTES:
+                yield _parcels(held, size, shards)
+                held, weight = [], 0
+        if held:
+            yield _parcels(held, size, shards)
+
+
+def _parcels(held: list[tuple[np.ndarray, ...]], size: int, shards: int) -> pa.RecordBatch:
+    """One row for each shard. Copies of a stretch found here are settled here and do not go to its shard."""
+    name, docs, starts, counts, bodies = map(np.concatenate, zip(*held, strict=True))
+    once, copied = _first_of_equals(docs, starts, counts + size - 1, bodies)
+    part = (name[once] % np.uint64(shards * PIECES)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    once, part = once[order], part[order]
+    present, heads = np.unique(part // PIECES, return_index=True)
+    lengths = counts + size - 1
+    bodies = bodies[_ragged((np.cumsum(lengths) - lengths)[once], lengths[once])]
+    ends = np.concatenate([[0], np.cumsum(lengths[once])])
+
+    def parts(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        return [x.tobytes() for x in np.split(values, cuts[1:])][: len(cuts)]
 
-            def parts(values: np.ndarray, cuts: np.ndarray = cuts) -> pa.Array:
-                return pa.array([x.tobytes() for x in np.split(values, cuts)][: len(present)], pa.binary())
+    columns = [parts(values, heads) for values in ((part % PIECES).astype(np.uint8), docs[once], starts[once], counts[once])]
+    columns += [parts(bodies, ends[heads]), [b""] * len(present)]
+    if len(copied):  # any shard can pass these on
+        for column, value in zip(columns, [b""] * 5 + [copied.tobytes()], strict=True):
+            column.append(value)
+        present = np.append(present, int(copied[0].sum()) % shards)
+    return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
+                                      ["shard", "pieces", "docs", "starts", "counts", "bodies", "copied"])
 
-            bodies = data[_ragged(start, count + size - 1)]
-            ends = np.concatenate([[0], np.cumsum(count + size - 1)])
-            yield pa.RecordBatch.from_pydict({
-                "shard": pa.array(present, pa.int32()), "docs": parts(docs[row + owner]), "starts": parts(start - offsets[owner]),
-                "counts": parts(count), "bodies": parts(bodies, ends[cuts])})
+
+def _first_of_equals(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bodies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of all stretches with equal bytes, and doc, start and end of the others: every window of theirs starts later."""
+    ends = np.cumsum(lengths)
+    sums, down = prefix_hashes(bodies, fold_case=False), powers(len(bodies))[1]
+    body = mix((sums[ends] - sums[ends - lengths]) * down[ends - lengths] + lengths.astype(np.uint64))
+    order = np.lexsort((starts, docs, body))
+    new = np.concatenate([[True], body[order][1:] != body[order][:-1]])[: len(order)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    copies = order[(docs[order] != docs[first]) | (starts[order] != starts[first])]
+    return np.sort(order[new]), np.stack([docs[copies], starts[copies], starts[copies] + lengths[copies]], axis=1)
 
 
 def _sort_shard(part: pa.Table, size: int) -> pa.Table:
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(part[name].to_pylist()), kind)
 
-    docs, starts, counts, bodies = column("docs", np.int64), column("starts", np.int64), column("counts", np.int64), column("bodies", np.uint8)
+    pieces, docs, starts, counts = column("pieces", np.uint8), column("docs", np.int64), column("starts", np.int64), column("counts", np.int64)
+    bodies, lengths = column("bodies", np.uint8), counts + size - 1
+    begins, found = np.cumsum(lengths) - lengths, [column("copied", np.int64).reshape(-1, 3)]
+    for piece in np.unique(pieces):
+        own = np.flatnonzero(pieces == piece)
+        text = bodies[_ragged(begins[own], lengths[own])]
+        once, copied = _first_of_equals(docs[own], starts[own], lengths[own], text)
+        text = text[_ragged((np.cumsum(lengths[own]) - lengths[own])[once], lengths[own][once])]
+        found += [copied, _later_windows(docs[own][once], starts[own][once], counts[own][once], text, size)]
+    found = np.concatenate(found)
+    found = found[np.argsort(found[:, 0], kind="stable")]
+    heads = np.flatnonzero(np.concatenate([[True], found[1:, 0] != found[:-1, 0]])[: len(found)])
+    return pa.table({"doc": pa.array(found[heads, 0], pa.int64()),
+                     "ranges": pa.array([x.tobytes() for x in np.split(found[:, 1:], heads[1:])][: len(heads)], pa.binary())})
+
+
+def _later_windows(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, bodies: np.ndarray, size: int) -> np.ndarray:
+    """doc, start and end of the bytes in windows that also start earlier, by sorting the suffixes of all stretches."""
     lengths = counts + size - 1
-    # Stretches with equal bytes are sorted once, for the first of them; every window of the others starts later.
-    ends = np.cumsum(lengths)
-    sums, down = prefix_hashes(bodies, fold_case=False), powers(len(bodies))[1]
-    body = mix((sums[ends] - sums[ends - lengths]) * down[ends - lengths] + lengths.astype(np.uint64))
-    order = np.lexsort((starts, docs, body))
-    again = np.concatenate([[False], body[order][1:] == body[order][:-1]])
-    copies = order[again]
-    copied = np.stack([docs[copies], starts[copies], starts[copies] + lengths[copies]], axis=1)
-    once = np.sort(order[~again])
-    bodies = bodies[_ragged((ends - lengths)[once], lengths[once])]
-    docs, starts, counts, lengths = docs[once], starts[once], counts[once], lengths[once]
     at = np.cumsum(lengths + 1) - lengths - 1
     codes = np.ones(len(bodies) + len(docs) + 1, np.uint16)
     codes[-1] = 0
@@ -171,12 +211,7 @@ def _sort_shard(part: pa.Table, size: int) -> pa.Table:
     later = np.unique(key[key > first])
     new = np.flatnonzero(np.concatenate([[True], later[1:] > later[:-1] + size])) if len(later) else np.empty(0, np.int64)
     end = np.append(new[1:], len(later)) - 1 if len(new) else new
-    found = np.stack([names[later[new] >> 32], later[new] & 0xFFFFFFFF, (later[end] & 0xFFFFFFFF) + size], axis=1)
-    found = np.concatenate([found, copied])
-    found = found[np.argsort(found[:, 0], kind="stable")]
-    heads = np.flatnonzero(np.concatenate([[True], found[1:, 0] != found[:-1, 0]])[: len(found)])
-    return pa.table({"doc": pa.array(found[heads, 0], pa.int64()),
-                     "ranges": pa.array([x.tobytes() for x in np.split(found[:, 1:], heads[1:])][: len(heads)], pa.binary())})
+    return np.stack([names[later[new] >> 32], later[new] & 0xFFFFFFFF, (later[end] & 0xFFFFFFFF) + size], axis=1)
 
 
 def _code_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -134,6 +134,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == repeats(texts, 100)
 
 
+def test_repeated_rows_do_not_remove_each_other(spark):
+    r = random.Random(8)
+    passage, *rest = ("".join(r.choice("abcdefgh ") for _ in range(300)) for _ in range(5))
+    texts = [rest[0] + passage, passage + rest[1], rest[2], rest[3] + passage[:150]]
+    docs = table(spark, texts)
+    got = suffix_dedup.remove_repeats(docs.union(docs).union(docs)).collect()
+    assert len(got) == 12
+    assert {(r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in got} == {(k, *v) for k, v in repeats(texts, 100).items()}
+
+
 def test_suffix_order_with_queues_on_disk(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "QUEUE_BYTES", 64)
     r = random.Random(6)
