@@ -49,16 +49,17 @@ def league_load(flat: DataFrame) -> DataFrame:
         F.row_number().over(order).cast("int").alias("load_rank"))
 
 
-def dedup_replays(records: DataFrame, keep_value: bool = False) -> DataFrame:
+def dedup_replays(records: DataFrame, keep_digest: bool = False) -> DataFrame:
     """One row per distinct value: its first record by time, partition and
-    offset, the number of copies, and the last arrival. ``keep_value`` keeps
-    the value itself as the row's key."""
+    offset, the number of copies, and the last arrival. Values are compared by their
+    SHA-256, so whole payloads are not shuffled; ``keep_digest`` keeps it as
+    the row's key."""
     first = F.min(F.struct("msg_time", "msg_partition", "msg_offset"))
     return (records.filter(F.col("value").isNotNull())
-            .groupBy("value")
+            .groupBy(F.sha2(F.col("value").cast("binary"), 256).alias("digest"))
             .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"),
                  F.max("msg_time").alias("last_time"))
-            .select(*(["value"] if keep_value else []),
+            .select(*(["digest"] if keep_digest else []),
                     F.col("first.msg_partition").alias("msg_partition"),
                     F.col("first.msg_offset").alias("msg_offset"),
                     F.col("first.msg_time").alias("msg_time"), "copies", "last_time"))
@@ -99,7 +100,7 @@ def request_volume(requests: DataFrame) -> DataFrame:
     return (requests.dropDuplicates(["request_id"])
             .select(utc_date("received_at").alias("day"), "command", "request_id", "chat_id")
             .groupBy("day", "command")
-            .agg(F.count_distinct("request_id").alias("requests"),
+            .agg(F.count("request_id").alias("requests"),
                  F.count_distinct("chat_id").alias("chats")))
 
 
@@ -156,13 +157,13 @@ def top_requested_clubs(requests: DataFrame, report_share: float = 0.02,
     ``report_share``.
 
     Counts come from one grouped pass with map-side partial counts; they are
-    exact, which meets any error allowance. The total is a single metric
-    returned as a literal.
+    exact, which meets any error allowance. The total is a subquery over the
+    same counts, so their shuffle serves both.
     """
     asks = (requests.filter((F.col("command") == "predict") & F.col("club_name").isNotNull())
             .dropDuplicates(["request_id"])
             .select(default_league("league_id", default_league_id).alias("league_id"),
                     trim_ws("club_name").alias("name")))
     counts = asks.groupBy("league_id", "name").agg(F.count(F.lit(1)).alias("approx_requests"))
-    total = counts.agg(F.sum("approx_requests")).first()[0] or 0
-    return counts.filter(F.col("approx_requests") >= F.lit(report_share * total))
+    total = counts.agg(F.sum("approx_requests")).scalar()
+    return counts.filter(F.col("approx_requests") >= F.lit(report_share) * total)

@@ -72,9 +72,9 @@ def reject_reason(lo: int = FIRST_SEASON, hi: int = LAST_SEASON) -> Column:
 def request_rejects(requests: DataFrame, lo: int = FIRST_SEASON,
                     hi: int = LAST_SEASON) -> DataFrame:
     """Requests no job can serve, each with its first failing rule."""
-    return (unique_requests(requests)
-            .withColumn("reason", reject_reason(lo, hi))
-            .filter(F.col("reason").isNotNull())
+    rejects = (requests.withColumn("reason", reject_reason(lo, hi))
+               .filter(F.col("reason").isNotNull()))
+    return (unique_requests(rejects)
             .select("request_id", "command", "reason"))
 
 

@@ -140,7 +140,7 @@ def versions_from_histories(histories: DataFrame) -> DataFrame:
 # Key columns of each monitor written as a changelog.
 CHANGELOG_KEYS = {
     "events_per_league_hour": ["window_start", "league_id"],
-    "dedup_replayed_events": ["value"],
+    "dedup_replayed_events": ["digest"],
     "latest_prediction_per_club": ["league_id", "season", "name"],
     "request_volume_by_day": ["day", "command"],
     "upsert_current_standings": ["league_id", "season", "name"],
@@ -156,7 +156,7 @@ def monitor_frame(spark: SparkSession, kind: str, source: str,
         return events_per_hour(E.flatten_events(
             read_stream(spark, "standing_events", source, min_partitions=min_partitions)))
     if kind == "dedup_replayed_events":
-        return MO.dedup_replays(read_stream(spark, "standing_events", source), keep_value=True)
+        return MO.dedup_replays(read_stream(spark, "standing_events", source), keep_digest=True)
     if kind == "latest_prediction_per_club":
         records = read_stream(spark, "standing_events", source, min_partitions=min_partitions)
         scored = M.score(E.scorable_events(records), model, raw=None)

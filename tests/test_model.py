@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankcast.operators import model as M
+from rankcast.plans import model_jobs
 
 COLS = "season string, league_id bigint, name string, rank int, points int, goals_for int, " \
        "goals_against int, win int, draw int, lose int"
@@ -103,3 +104,18 @@ def test_training_summary_beside_model(spark, sf001, workdir):
     assert summary.rows_used + summary.rows_skipped == spark.read.parquet(
         f"{sf001}/standing_history.parquet").count()
     assert M.load_model(f"{workdir}/m").terms() == [(r.term, r.weight) for r in terms.collect()]
+
+
+def test_per_league_error_is_that_of_each_leagues_own_fit(spark, workdir):
+    leagues = {league: invented_history(spark, n, seed=league, league=league)
+               for league, n in ((1, 60), (2, 90), (3, 5))}
+    both = leagues[1].union(leagues[2]).union(leagues[3])
+    both.write.parquet(f"{workdir}/standing_history.parquet")
+    got = {r.league_id: (r.rows, r.rmse)
+           for r in model_jobs.train_rank_model_per_league(spark, workdir).collect()}
+    assert got.keys() == {1, 2}
+    for league, (rows, error) in got.items():
+        pdf = M.training_rows(leagues[league]).toPandas()
+        b, w = numpy_fit(pdf)
+        left = pdf["rank"].to_numpy(float) - b - pdf[list(M.FEATURES)].to_numpy(float) @ w
+        assert rows == len(pdf) and error == pytest.approx(float(np.sqrt((left ** 2).mean())))

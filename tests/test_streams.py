@@ -193,3 +193,18 @@ def test_streaming_monitor_equals_batch(spark, sf001, workdir, kind):
     got = SM.monitor_result(spark, kind, out)
     want = batch(spark, sf001)
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
+
+
+def test_watermarked_counts_are_those_of_closed_windows(spark, sf001):
+    got = SJ.watermarked_event_counts(spark, sf001)
+    stamped = (E.flatten_events(read_table(spark, sf001, "standing_events"))
+               .filter("received_at is not null"))
+    last = stamped.agg(F.max("received_at")).first()[0]
+    start = F.date_trunc("hour", "received_at")
+    want = (stamped.groupBy(start.alias("window_start"), "league_id")
+            .agg(F.count(F.lit(1)).alias("records"))
+            .withColumn("window_end", F.col("window_start") + F.expr("interval 1 hour"))
+            .filter(F.col("window_end") <= F.lit(last) - F.expr("interval 1 day"))
+            .select("window_start", "window_end", "league_id", "records"))
+    assert want.count() > 0
+    assert_same_rows(got.collect(), want.collect())
