@@ -220,6 +220,21 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert got == {k: (int(near[k].sum()) - 1 if k < 152 else 0, label[k]) for k in range(len(vectors))}
 
 
+def test_no_task_holds_a_whole_cell_of_embeddings(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "CELL_VECTORS", 300)
+    monkeypatch.setattr(embedding_join, "PART_NUMBERS", 8 * 50)
+    rng = np.random.default_rng(11)
+    vectors = np.concatenate([rng.normal(size=8) + rng.normal(size=(200, 8)) * 0.1, rng.normal(size=(400, 8))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    label = smallest_reachable(range(600), [(int(a), int(b)) for a, b in zip(*np.nonzero(near))])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_join.near_vectors(rows).collect()}
+    assert got == {k: (int(near[k].sum()) - 1, label[k]) for k in range(600)}
+    dealt = embedding_join.deal_cells(rows.selectExpr("vec_id a", "1L copies", "embedding v", "string(vec_id) key"), 0.9)
+    assert max(r["count"] for r in dealt.groupBy("task", "own").count().collect()) < 100
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     assert jaccard_join.jaccard_components(docs).count() == 0
