@@ -2,7 +2,8 @@
 
 Four kinds have a fixed form: mail addresses, IP addresses, payment cards and
 phone numbers. These are also the seeds from which others are found. A lexical
-pattern is the word before an identifier together with the kinds of characters in it.
+pattern is the word before a seed or another identifier together with the kinds of
+characters in it. Values found by one pattern are seeds for the next.
 Patterns and the values seen in them form a graph: a pattern is as credible as
 its values are on average, a value as the best pattern it was seen in. Values
 of credible patterns are personal data too, though no fixed form fits them. A
@@ -32,6 +33,7 @@ BYTE_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 MIN_SEEDS = 3
 MIN_CREDIBLE = 0.8
 ROUNDS = 3
+CONTEXT = "value:bigint,pattern:string"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -62,6 +64,13 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _context(match: Column) -> tuple[Column, Column]:
+    """The value of a match as a hash, and its pattern."""
+    word = F.lower(F.regexp_extract(F.right(match.before, F.lit(40)), r"(\S+)\s+\S{0,2}$", 1))
+    return F.xxhash64(match.value).alias("value"), F.concat_ws(
+        " ", word, F.when(match.value.contains("@"), "@"), F.when(match.value.rlike("[A-Za-z]"), "letters")).alias("pattern")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in whole texts.
 
@@ -77,38 +86,40 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     hint = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike(r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]"),
             "phone": text.rlike(r"\+[0-9]")}
     span = "array<struct<start:int,kind:int,end:int>>"
-    base = [F.when(hint[kind], F.transform(
+    seeds = [F.when(hint[kind], F.transform(
         F.filter(located(text, PATTERNS[kind]), lambda m: _valid(kind, m.value)),
-        lambda m: F.struct(m.start.alias("start"), F.lit(n).alias("kind"), m.end.alias("end")))).otherwise(F.array().cast(span))
+        lambda m: F.struct(m.start.alias("start"), F.lit(n).alias("kind"), m.end.alias("end"), *_context(m)))).otherwise(
+            F.array().cast(f"array<struct<start:int,kind:int,end:int,{CONTEXT}>>"))
         for n, kind in enumerate(KINDS[:4])]
-    seen = F.when(text.rlike("[0-9]"), F.transform(located(text, IDENTIFIER), lambda m: F.struct(
-        m.start.alias("start"), m.end.alias("end"), F.xxhash64(m.value).alias("value"),
-        m.value.rlike(f"^(?:[0-9]{{12,19}}|{PATTERNS['ip']})$").alias("failed"),
-        F.concat_ws(" ", F.lower(F.regexp_extract(F.right(m.before, F.lit(40)), r"(\S+)\s+\S{0,2}$", 1)),
-            F.when(m.value.contains("@"), "@"), F.when(m.value.rlike("[A-Za-z]"), "letters")).alias("pattern"))))
+    others = F.when(text.rlike("[0-9]"), F.transform(located(text, IDENTIFIER), lambda m: F.struct(
+        m.start.alias("start"), m.end.alias("end"), *_context(m),
+        m.value.rlike(f"^(?:[0-9]{{12,19}}|{PATTERNS['ip']})$").alias("failed"))))
     read = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.array_sort(F.concat(*base)).alias("base"), seen.alias("seen"))
+            .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.array_sort(F.concat(*seeds)).alias("seeds"), others.alias("others"))
+            .withColumn("base", F.transform("seeds", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))))
             .checkpoint())
     found = _by_context(read)
-    return (read.drop("seen").join(found, "row_key", "left")
+    return (read.drop("seeds", "others").join(found, "row_key", "left")
             .withColumn("spans", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(span))))).drop("more"))
 
 
 def _by_context(read: DataFrame) -> DataFrame:
     """row_key and more: spans of values that credible patterns point to."""
-    seen = (read.where("size(seen) > 0").dropDuplicates(["row_key"]).select("row_key", "base", F.explode("seen").alias("s"))
-            .select("row_key", "s.*", F.exists("base", lambda b: (b.start < F.col("s.end")) & (b.end > F.col("s.start"))).alias("seed")))
-    edges = seen.groupBy("pattern", "value").agg(
-        F.max(F.col("seed").cast("int")).alias("seed"), F.max(F.col("failed") & ~F.col("seed")).alias("failed")).checkpoint()
+    rows = read.dropDuplicates(["row_key"])
+    seeds = rows.select(F.explode("seeds").alias("s")).select("s.pattern", "s.value", F.lit(1).alias("seed"), F.lit(False).alias("failed"))
+    others = (rows.where("size(others) > 0").select("row_key", "base", F.explode("others").alias("s"))
+              .where(~F.exists("base", lambda b: (b.start < F.col("s.end")) & (b.end > F.col("s.start")))).select("row_key", "s.*"))
+    edges = (seeds.union(others.select("pattern", "value", F.lit(0), "failed")).groupBy("pattern", "value")
+             .agg(F.max("seed").alias("seed"), F.max("failed").alias("failed")).checkpoint())
     values = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
         patterns = (edges.join(values, "value").groupBy("pattern")
-                    .agg(F.avg("score").alias("credible"), F.sum("seed").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS))
+                    .agg(F.avg("score").alias("credible"), F.count_if(F.col("score") >= MIN_CREDIBLE).alias("seeds")).where(F.col("seeds") >= MIN_SEEDS))
         values = (edges.join(patterns, "pattern", "left").groupBy("value")
                   .agg(F.when(F.max("failed"), 0.0).otherwise(F.greatest(F.max("seed"), F.coalesce(F.max("credible"), F.lit(0.0)))).alias("score"))
                   ).checkpoint()
     credible = patterns.where(F.col("credible") >= MIN_CREDIBLE).select("pattern")
-    return (seen.where("not seed and not failed").join(credible, "pattern", "left_semi").groupBy("row_key")
+    return (others.where("not failed").join(credible, "pattern", "left_semi").groupBy("row_key")
             .agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more")))
 
 

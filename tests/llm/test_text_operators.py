@@ -181,6 +181,18 @@ def test_patterns_find_identifiers_without_a_fixed_form(spark):
     assert masked[7] == texts[7] and masked[8] is None
 
 
+def test_every_kind_of_seed_and_found_values_teach_their_context(spark):
+    # All numbers and addresses are made up.
+    texts = ["call 555-123-4567 now"] + [f"call +1555123456{k} now" for k in range(5)]
+    texts += ["mail joe7@localhost now"] + [f"mail {name}.doe@example.com now" for name in ["ann", "bob", "cleo", "dora", "emil"]]
+    texts += [f"call 555-200-300{k} or dial 555-200-300{k} now" for k in range(8)] + ["dial 555-999-8888 now", "built 555-999-7777 now"]
+    texts += [f"call +16661234{k} now" for k in range(100, 120)]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(table(spark, texts)).collect()}
+    assert masked[0] == "call <context> now" and masked[6] == "mail <context> now"
+    assert masked[12] == "call <context> or dial <context> now"
+    assert masked[20] == "dial <context> now" and masked[21] == texts[21]
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     r = random.Random(8)
     words = {"xx": ["tok", "kat", "tak", "kot"], "yy": ["lulea", "mola", "alum", "emol"]}
