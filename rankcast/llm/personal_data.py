@@ -123,15 +123,20 @@ def _by_context(read: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more")))
 
 
+def _longer(span: Column, other: Column) -> Column:
+    return F.struct(span.start.alias("start"), span.kind.alias("kind"), F.greatest(span.end, other.end).alias("end"))
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each span in text by its kind in angle brackets, as in <email>.
 
-    Other columns are kept as they are. Of overlapping spans the first stands
-    for all. A null text stays null.
+    Other columns are kept as they are. Overlapping spans are
+    masked as one, under the kind of the first. A null text stays null.
     """
     spans = find_personal_data(docs).where("size(spans) > 0").select("row_key", "spans").dropDuplicates(["row_key"])
     apart = F.aggregate("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>"), lambda done, s: F.when(
-        F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) <= s.start, F.concat(done, F.array(s))).otherwise(done))
+        F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) <= s.start, F.concat(done, F.array(s))).otherwise(
+            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(_longer(F.element_at(done, -1), s)))))
     names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
     pieces = F.transform("apart", lambda s, i: F.concat(
         F.expr("text").substr(F.when(i > 0, F.get("apart", i - 1).end).otherwise(0) + 1,

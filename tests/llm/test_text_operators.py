@@ -193,6 +193,13 @@ def test_every_kind_of_seed_and_found_values_teach_their_context(spark):
     assert masked[20] == "dial <context> now" and masked[21] == texts[21]
 
 
+def test_overlapping_personal_data_is_masked_to_its_end(spark):
+    # The number and addresses are made up.
+    texts = ["call +15551234567 42bob@example.com now", "x@example.com, +15551234567 4.3.2.1 and 5.6.7.8"]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(table(spark, texts)).collect()}
+    assert masked == {0: "call <phone> now", 1: "<email>, <phone> and <ip>"}
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     r = random.Random(8)
     words = {"xx": ["tok", "kat", "tak", "kot"], "yy": ["lulea", "mola", "alum", "emol"]}
