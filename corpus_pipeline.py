@@ -17,8 +17,10 @@ from rankcast.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without any letter or language; fill in lang where it is null."""
+    """Drop texts without any letter; fill in lang where it is null, unless no text has one to learn from."""
     languages, prototypes = language_id.train_prototypes(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_language(docs, languages, prototypes).where("lang_pred != 'und'")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

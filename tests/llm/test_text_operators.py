@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rankcast.llm import (embedding_join, fingerprints, jaccard_join, language_id, packing, pair_encoding,
                           personal_data, quality, suffix_dedup, token_cache)
 from rankcast.llm.components import connected_components
@@ -254,6 +255,11 @@ def test_no_task_holds_a_whole_cell_of_embeddings(spark, monkeypatch):
     assert max(r["count"] for r in dealt.groupBy("task", "own").count().collect()) < 100
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = table(spark, ["kat kot", "12 !", None, "", "é"]).selectExpr("doc_id", "text", "string(null) lang")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (4, None)}
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     assert jaccard_join.jaccard_components(docs).count() == 0
