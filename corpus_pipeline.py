@@ -26,9 +26,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = jaccard_join.jaccard_components(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, that with the smallest doc_id.
+
+    Rows are told apart by doc_id and text together: a repeated row is a copy,
+    and different texts under one doc_id, or under none, are judged each on its own.
+    """
+    keyed = docs.withColumn("row key", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.jaccard_components(keyed.select(F.col("row key").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row key")
+    firsts = (groups.select(F.col("doc_id").alias("row key"), "component_id").distinct()
+              .join(keyed.select("row key", "doc_id").distinct(), "row key")
+              .groupBy("component_id").agg(F.min_by("row key", order).alias("row key")).select("row key"))
+    return keyed.dropDuplicates(["row key"]).join(firsts, "row key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -260,6 +260,15 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (4, None)}
 
 
+def test_near_copies_go_whatever_their_ids(spark):
+    r = random.Random(12)
+    a, b, c, d = (" ".join(str(r.random()) for _ in range(60)) for _ in range(4))
+    texts = [(3, a), (3, a), (7, a + " more"), (7, b), (None, b + " more"), (None, c), (None, c), (9, d), (2, d + " more")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect()), key=str)
+    assert got == sorted([(3, a), (7, b), (None, c), (2, d + " more")], key=str)
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     assert jaccard_join.jaccard_components(docs).count() == 0
