@@ -53,16 +53,14 @@ def count_runs(text: str | None, codes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return runs, counts[runs]
 
 
-def train_prototypes(labelled: DataFrame, max_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
+def train_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their unit vectors, less what all languages share.
 
-    labelled has text and lang. About max_rows of its rows are used, picked by
-    a hash of the text, so that training costs the same for any corpus.
+    labelled has text and lang. All of its rows count, so that a language with
+    few texts is learned however many others there are.
     """
     prepare(labelled.sparkSession)
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= int(share * 1_000_003))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, sums = letter_codes(), {}
@@ -75,7 +73,7 @@ def train_prototypes(labelled: DataFrame, max_rows: int = 20_000) -> tuple[list[
             runs = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "run": runs, "weight": total[runs]})
 
-    found = (picked.mapInPandas(add_up, "lang string, run long, weight double")
+    found = (rows.mapInPandas(add_up, "lang string, run long, weight double")
              .groupBy("lang", "run").agg(F.sum("weight").alias("weight")).toPandas())
     languages = sorted(found.lang.unique())
     weights = np.zeros((len(languages), CODES**3), np.float32)

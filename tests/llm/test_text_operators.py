@@ -269,6 +269,12 @@ def test_near_copies_go_whatever_their_ids(spark):
     assert got == sorted([(3, a), (7, b), (None, c), (2, d + " more")], key=str)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    common = spark.range(60_000).selectExpr("concat('tok kat ', id) text", "'xx' lang")
+    rare = spark.range(12).selectExpr("concat('lulea mola ', id) text", "concat('y', id) lang")
+    assert language_id.train_prototypes(common.union(rare))[0] == sorted(["xx", *(f"y{k}" for k in range(12))])
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     assert jaccard_join.jaccard_components(docs).count() == 0
