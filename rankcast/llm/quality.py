@@ -47,16 +47,21 @@ def feature_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.
         yield start, rows, np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
 
 
+def training_rows(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """text and label of about max_rows labelled rows, picked by a hash of doc_id and text, so that copies are picked no more than others."""
+    rows = labelled.where("label is not null")
+    share = min(1.0, max_rows / max(rows.count(), 1))
+    key = F.xxhash64(*(c for c in ("doc_id", "text") if c in labelled.columns))
+    return rows.where(F.pmod(key, F.lit(1_000_003)) <= int(share * 1_000_003)).select("text", "label")
+
+
 def train_quality(labelled: DataFrame, max_rows: int = 12_000, passes: int = 4, rate: float = 40.0) -> tuple[np.ndarray, float]:
     """Learn from text and label (0 or 1); returns each bucket's weight and the bias of the log-odds.
 
-    About max_rows rows are used, picked by a hash of the text; that bounds
-    what the training holds in memory.
+    About max_rows rows are used, which bounds what the training holds in
+    memory. labelled should also have doc_id, which tells copies of a text apart.
     """
-    rows = labelled.where("label is not null").select("text", "label")
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= int(share * 1_000_003))
-    bags = picked.mapInArrow(_bags, "buckets binary, shares binary, label int").toArrow()
+    bags = training_rows(labelled, max_rows).mapInArrow(_bags, "buckets binary, shares binary, label int").toArrow()
     labels = np.array(bags["label"].to_pylist(), np.int64)
     rng = np.random.default_rng(11)
     vectors, output, bias = rng.normal(0, 0.1, (BUCKETS, VECTOR)).astype(np.float32), np.zeros((VECTOR, 2), np.float32), np.zeros(2, np.float32)

@@ -275,6 +275,12 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert language_id.train_prototypes(common.union(rare))[0] == sorted(["xx", *(f"y{k}" for k in range(12))])
 
 
+def test_copies_and_null_texts_do_not_crowd_the_training_rows(spark):
+    rows = spark.range(30_000).selectExpr("id doc_id", "case id % 3 when 0 then null when 1 then 'same' else string(id) end text", "1 label")
+    picked = [r.text for r in quality.training_rows(rows, 3000).collect()]
+    assert all(800 < n < 1200 for n in (picked.count(None), picked.count("same"), len(set(picked)) - 2))
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     assert jaccard_join.jaccard_components(docs).count() == 0
