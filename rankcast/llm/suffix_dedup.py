@@ -9,7 +9,9 @@ doc_id and place, stays. The work is exact and is dealt out in three steps:
 2. These go to shards by anchor. Each shard sorts the suffixes of its text by
    induced sorting: the order of a few suffixes induces that of all others,
    letter by letter, through queues that move to disk when they grow large.
-   Suffixes that share min_bytes bytes are then neighbours.
+   Suffixes that share min_bytes bytes are then neighbours. Around an anchor
+   that very many documents have, too much different text would meet in one
+   shard; its windows are dealt one by one instead, by a hash of all their bytes.
 3. All but the first of each such run are cut out of their documents.
 """
 
@@ -20,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.census import repeated_hashes
-from rankcast.llm.hashing import byte_slices, mix, powers, prefix_hashes
+from rankcast.llm.hashing import SLICE_BYTES, byte_slices, mix, powers, prefix_hashes
 from rankcast.llm.workers import prepare
 
 GRAM = 24
@@ -32,6 +35,11 @@ GRAM = 24
 PIECE_BYTES = 1 << 20
 PIECES = 8
 DEALT_BYTES = 32 << 20
+#: Anchors that occur more often than this count as common. How often is estimated from one in SAMPLED occurrences.
+COMMON = 4000
+SAMPLED = 50
+#: Bytes of single windows for each shard.
+WINDOW_BYTES = 48 << 20
 QUEUE_BYTES = 64 << 20
 _CODE = np.random.default_rng(20240302).integers(1, 2**63, 258, dtype=np.uint64)
 
@@ -64,10 +72,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     suspects = (profiles.where("octet_length(repeated) > 0").join(firsts, "digest").where("doc = first")
                 .select("doc", "digest", "repeated").dropDuplicates(["doc", "digest"]))
     anchors = suspects.agg(F.sum(F.octet_length("repeated"))).first()[0] or 0
-    shards = 1 + anchors // 8 * (min_bytes + GRAM) // (PIECES * PIECE_BYTES)
+    common, times = _common_anchors(suspects)
+    shards = 1 + max(anchors // 8 * (min_bytes + GRAM) // (PIECES * PIECE_BYTES), times * min_bytes * 24 // WINDOW_BYTES)
     cut = (texts.join(suspects, ["doc", "digest"]).select("doc", "text", "repeated")
-           .mapInArrow(lambda batches: _deal(batches, min_bytes, shards),
-                       "shard int, pieces binary, docs binary, starts binary, counts binary, bodies binary, copied binary")
+           .mapInArrow(lambda batches: _deal(batches, min_bytes, shards, common),
+                       "shard int, pieces binary, docs binary, starts binary, counts binary, bodies binary, copied binary, windows binary")
            .groupBy("shard").applyInArrow(lambda part: _sort_shard(part, min_bytes), "doc long, ranges binary")
            .groupBy("doc").agg(F.collect_list("ranges").alias("ranges")))
     kept = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
@@ -79,6 +88,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
             .mapInArrow(lambda batches: _cut(batches, kept, min_bytes), schema))
 
 
+def _common_anchors(suspects: DataFrame) -> tuple[np.ndarray, int]:
+    """Anchor hashes that occur more than about COMMON times, in order, and how often they occur together."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            names = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+            yield pa.RecordBatch.from_pydict({"name": pa.array(names[draw.random(len(names)) * SAMPLED < 1], pa.int64())})
+
+    found = (suspects.select("repeated").mapInArrow(sample, "name long").groupBy("name").agg(F.count("*").alias("n"))
+             .where(F.col("n") * SAMPLED > COMMON).toArrow())
+    return np.sort(found["name"].to_numpy().view(np.uint64)), SAMPLED * int(found["n"].to_numpy().sum())
+
+
 def anchored_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor hash: first start, number of starts, hash, row, and how often it occurs (2: more than once)."""
     n = len(data) - size + 1
@@ -115,7 +137,7 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], size: int, shards: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs, marks, held, weight = batch.column(0).to_numpy(), batch.column(2), [], 0
         for row, data, offsets in byte_slices(batch.column(1)):
@@ -125,44 +147,92 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator
                 known[own] = np.isin(name[own], np.frombuffer(marks[row + k].as_py(), np.uint64))
             start, count, name, owner = start[known], count[known], name[known], owner[known]
             held.append((name, docs[row + owner], start - offsets[owner], count, data[_ragged(start, count + size - 1)]))
-            weight += len(held[-1][-1])
+            weight += len(held[-1][-1]) + 24 * int(count[np.isin(name, common)].sum())
             if weight > DEALT_BYTES:
-                yield _parcels(held, size, shards)
+                yield _parcels(held, size, shards, common)
                 held, weight = [], 0
         if held:
-            yield _parcels(held, size, shards)
+            yield _parcels(held, size, shards, common)
 
 
-def _parcels(held: list[tuple[np.ndarray, ...]], size: int, shards: int) -> pa.RecordBatch:
-    """One row for each shard. Copies of a stretch found here are settled here and do not go to its shard."""
+def _parcels(held: list[tuple[np.ndarray, ...]], size: int, shards: int, common: np.ndarray) -> pa.RecordBatch:
+    """One or two rows for each shard. Copies of a stretch found here are settled here and do not go to its shard."""
     name, docs, starts, counts, bodies = map(np.concatenate, zip(*held, strict=True))
     once, copied = _first_of_equals(docs, starts, counts + size - 1, bodies)
+    lengths = counts + size - 1
+    begins = np.cumsum(lengths) - lengths
+    alone = np.isin(name[once], common)
+    single, once = once[alone], once[~alone]
+    text = bodies[_ragged(begins[single], lengths[single])]
+    windows, later = _first_windows(_single_windows(docs[single], starts[single], counts[single], text, size), size)
+    copied = np.concatenate([copied, later])
     part = (name[once] % np.uint64(shards * PIECES)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     once, part = once[order], part[order]
     present, heads = np.unique(part // PIECES, return_index=True)
-    lengths = counts + size - 1
-    bodies = bodies[_ragged((np.cumsum(lengths) - lengths)[once], lengths[once])]
+    bodies = bodies[_ragged(begins[once], lengths[once])]
     ends = np.concatenate([[0], np.cumsum(lengths[once])])
 
     def parts(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
         return [x.tobytes() for x in np.split(values, cuts[1:])][: len(cuts)]
 
     columns = [parts(values, heads) for values in ((part % PIECES).astype(np.uint8), docs[once], starts[once], counts[once])]
-    columns += [parts(bodies, ends[heads]), [b""] * len(present)]
+    columns += [parts(bodies, ends[heads]), [b""] * len(present), [b""] * len(present)]
+
+    def add(shard: np.ndarray, column: int, values: list[bytes]) -> np.ndarray:
+        for k, own in enumerate(columns):
+            own += values if k == column else [b""] * len(values)
+        return np.append(present, shard)
+
     if len(copied):  # any shard can pass these on
-        for column, value in zip(columns, [b""] * 5 + [copied.tobytes()], strict=True):
-            column.append(value)
-        present = np.append(present, int(copied[0].sum()) % shards)
+        present = add(int(copied[0].sum()) % shards, 5, [copied.tobytes()])
+    if len(windows):
+        shard = (windows[:, 0].view(np.uint64) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        own, heads = np.unique(shard[order], return_index=True)
+        present = add(own, 6, parts(windows[order], heads))
     return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                                      ["shard", "pieces", "docs", "starts", "counts", "bodies", "copied"])
+                                      ["shard", "pieces", "docs", "starts", "counts", "bodies", "copied", "windows"])
+
+
+def _single_windows(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, bodies: np.ndarray, size: int) -> np.ndarray:
+    """Hash, doc and start of every window of some stretches."""
+    names = [np.empty(0, np.uint64)]
+    for own, begins, sums, down in _hashed_slices(bodies, counts + size - 1):
+        at = _ragged(begins, counts[own])
+        names.append(mix((sums[at + size] - sums[at]) * down[at]))
+    return np.stack([np.concatenate(names).view(np.int64), np.repeat(docs, counts), _ragged(starts, counts)], axis=1)
+
+
+def _first_windows(windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first of all windows with equal hashes, and doc, start and end of the bytes in the others."""
+    windows = windows[np.lexsort((windows[:, 2], windows[:, 1], windows[:, 0]))]
+    new = np.concatenate([[True], windows[1:, 0] != windows[:-1, 0]])[: len(windows)]
+    later = windows[~new, 1:]
+    later = later[np.lexsort((later[:, 1], later[:, 0]))]
+    apart = np.concatenate([[True], (later[1:, 0] != later[:-1, 0]) | (later[1:, 1] > later[:-1, 1] + size)])[: len(later)]
+    heads = np.flatnonzero(apart)
+    last = np.append(heads[1:], len(later))[: len(heads)] - 1
+    return windows[new], np.stack([later[heads, 0], later[heads, 1], later[last, 1] + size], axis=1)
+
+
+def _hashed_slices(bodies: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of stretches of about SLICE_BYTES, where each begins in its run, and the run's prefix hashes with their inverse powers."""
+    ends, at = np.cumsum(lengths), 0
+    while at < len(lengths):
+        start = ends[at] - lengths[at]
+        stop = max(at + 1, int(np.searchsorted(ends, start + SLICE_BYTES - 1, "right")))
+        text = bodies[start: ends[stop - 1]]
+        yield slice(at, stop), ends[at:stop] - lengths[at:stop] - start, prefix_hashes(text, fold_case=False), powers(len(text))[1]
+        at = stop
 
 
 def _first_of_equals(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bodies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first of all stretches with equal bytes, and doc, start and end of the others: every window of theirs starts later."""
-    ends = np.cumsum(lengths)
-    sums, down = prefix_hashes(bodies, fold_case=False), powers(len(bodies))[1]
-    body = mix((sums[ends] - sums[ends - lengths]) * down[ends - lengths] + lengths.astype(np.uint64))
+    names = [np.empty(0, np.uint64)]
+    for own, begins, sums, down in _hashed_slices(bodies, lengths):
+        names.append(mix((sums[begins + lengths[own]] - sums[begins]) * down[begins] + lengths[own].astype(np.uint64)))
+    body = np.concatenate(names)
     order = np.lexsort((starts, docs, body))
     new = np.concatenate([[True], body[order][1:] != body[order][:-1]])[: len(order)]
     first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
@@ -183,6 +253,7 @@ def _sort_shard(part: pa.Table, size: int) -> pa.Table:
         once, copied = _first_of_equals(docs[own], starts[own], lengths[own], text)
         text = text[_ragged((np.cumsum(lengths[own]) - lengths[own])[once], lengths[own][once])]
         found += [copied, _later_windows(docs[own][once], starts[own][once], counts[own][once], text, size)]
+    found.append(_first_windows(column("windows", np.int64).reshape(-1, 3), size)[1])
     found = np.concatenate(found)
     found = found[np.argsort(found[:, 0], kind="stable")]
     heads = np.flatnonzero(np.concatenate([[True], found[1:, 0] != found[:-1, 0]])[: len(found)])

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -145,6 +146,34 @@ def test_repeated_rows_do_not_remove_each_other(spark):
     assert {(r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in got} == {(k, *v) for k, v in repeats(texts, 100).items()}
 
 
+def around_one_passage():
+    r = random.Random(13)
+    passage, *rest = ("".join(r.choice("abcdefgh ") for _ in range(n)) for n in (250, *[150] * 600))
+    return [a + passage + b for a, b in zip(rest[::2], rest[1::2])] + [rest[0] + "x", "y" + passage[20:140], passage * 2]
+
+
+def test_common_passages_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COMMON", 100)
+    monkeypatch.setattr(suffix_dedup, "SAMPLED", 2)
+    texts = around_one_passage()
+    got = suffix_dedup.remove_repeats(table(spark, texts)).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == repeats(texts, 100)
+
+
+def test_text_around_a_common_passage_is_not_sorted_in_one_piece(monkeypatch):
+    texts, sort, sorted_bytes = around_one_passage(), suffix_dedup._later_windows, []
+    monkeypatch.setattr(suffix_dedup, "_later_windows", lambda *args: sorted_bytes.append(len(args[3])) or sort(*args))
+    anchors = [suffix_dedup.anchored_windows(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), 100)[2] for t in texts]
+    names, times = np.unique(np.concatenate(anchors), return_counts=True)
+    batch = pa.RecordBatch.from_pydict({"doc": range(len(texts)), "text": texts, "repeated": [names[times > 1].tobytes()] * len(texts)})
+    longest = []
+    for common in (names[:0], names[times > 100]):
+        sorted_bytes.clear()
+        suffix_dedup._sort_shard(pa.Table.from_batches(suffix_dedup._deal(iter([batch]), 100, 1, common)), 100)
+        longest.append(max(sorted_bytes, default=0))
+    assert longest[0] > 30_000 and longest[1] < 5000
+
+
 def test_suffix_order_with_queues_on_disk(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "QUEUE_BYTES", 64)
     r = random.Random(6)
