@@ -120,21 +120,24 @@ def entry_items(doc: Column) -> Column:
     """Every entry of every group of every response element as one array of
     ``(league_id, group_no, position, entry)``, built with higher-order
     functions inside the row, so a document is unnested without repeating it
-    per entry. Missing or non-array levels contribute nothing."""
+    per entry. Groups are numbered through the document, from one response
+    element to the next. Missing or non-array levels contribute nothing."""
     no_items = F.array().cast(ITEMS_DDL)
     no_variants = F.array().cast("array<variant>")
+    no_groups = F.array().cast("array<struct<league_id:bigint,entries:variant>>")
 
-    def of_response(resp: Column) -> Column:
+    def groups_of(resp: Column) -> Column:
         league = J.json_int(resp, "$.league.id", "bigint")
-        groups = F.coalesce(J.json_array(resp, "$.league.standings"), no_variants)
-        return F.flatten(F.transform(groups, lambda grp, g: F.coalesce(
-            F.transform(J.json_array(grp, "$"), lambda e, p: F.struct(
-                league.alias("league_id"), (g + 1).cast("int").alias("group_no"),
-                (p + 1).cast("int").alias("position"), e.alias("entry"))),
-            no_items)))
+        return F.transform(J.json_array(resp, "$.league.standings"),
+                           lambda grp: F.struct(league.alias("league_id"), grp.alias("entries")))
 
     responses = F.coalesce(J.json_array(doc, "$.response"), no_variants)
-    return F.flatten(F.transform(responses, of_response))
+    groups = F.flatten(F.transform(responses, lambda resp: F.coalesce(groups_of(resp), no_groups)))
+    return F.flatten(F.transform(groups, lambda grp, g: F.coalesce(
+        F.transform(J.json_array(grp["entries"], "$"), lambda e, p: F.struct(
+            grp["league_id"].alias("league_id"), (g + 1).cast("int").alias("group_no"),
+            (p + 1).cast("int").alias("position"), e.alias("entry"))),
+        no_items)))
 
 
 def ingest_log(fetches: DataFrame) -> DataFrame:
@@ -183,11 +186,13 @@ def ingest_log(fetches: DataFrame) -> DataFrame:
 def to_event_json(rows: DataFrame) -> DataFrame:
     """Encode flat standing rows as topic events, one JSON document per row,
     in the shape the scoring stream reads: season, ``@timestamp``, and the
-    league, team and ``all`` blocks of one standing."""
+    league, team and ``all`` blocks of one standing. ``key`` names the entry
+    that the event was made from, so that a copy can be told from a new one."""
     stamp = utc_text("received_at")
     event = F.struct(
         F.struct(F.col("season").cast("string").alias("season")).alias("parameters"),
         stamp.alias("@timestamp"),
+        F.struct("fetch_id", "group_no", "position").alias("key"),
         F.struct(F.struct(
             F.col("league_id").alias("id"),
             F.struct(

@@ -23,14 +23,13 @@ def landing(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_two_responses_two_groups_three_clubs(spark):
+def test_groups_are_numbered_across_responses(spark):
     groups = [[entry(i, f"Club {g}{i}") for i in (1, 2, 3)] for g in "ab"]
     body = envelope([{"league": {"id": 135, "standings": groups}},
                      {"league": {"id": 135, "standings": groups}}])
     df = landing(spark, [(1, "POST", "2024-08-01T10:00:00.000Z", "u", "ua", body)])
     rows = FD.standing_rows(df).collect()
-    assert len(rows) == 12
-    assert {(r.group_no, r.position) for r in rows} == {(g, p) for g in (1, 2) for p in (1, 2, 3)}
+    assert sorted((r.group_no, r.position) for r in rows) == [(g, p) for g in (1, 2, 3, 4) for p in (1, 2, 3)]
     assert {r.season for r in rows} == {2021} and len({r.received_at for r in rows}) == 1
 
 
