@@ -36,10 +36,14 @@ EVENT_DDL = ("struct<parameters: struct<season: variant>, `@timestamp`: variant,
              "response: struct<league: struct<id: variant, standings: variant>>>")
 
 
-def with_parts(parsed: DataFrame) -> DataFrame:
+# The same parts of an event published by the ingest, which also names its entry.
+PUBLISHED_DDL = EVENT_DDL[:-1] + ", key: struct<fetch_id: variant, group_no: variant, position: variant>>"
+
+
+def with_parts(parsed: DataFrame, ddl: str = EVENT_DDL) -> DataFrame:
     """Add ``ev`` (the record's known parts) and ``st`` (the standing object,
     null when absent or not an object), each navigated once."""
-    ev = J.as_struct(F.col("doc"), EVENT_DDL)
+    ev = J.as_struct(F.col("doc"), ddl)
     return (parsed.withColumn("ev", ev)
             .withColumn("st", J.as_struct(F.col("ev.response.league.standings"),
                                           J.STANDING_DDL)))
@@ -78,6 +82,24 @@ def scorable(features=FEATURES) -> Column:
     return cond
 
 
+def unscorable_reason() -> Column:
+    """Why a parsed record cannot be scored, or null when it can."""
+    return (F.when(F.col("value").isNull(), F.lit("null_value"))
+            .when(~F.col("has_standing"), F.lit("invalid_json"))
+            .when(~scorable(), F.lit("bad_field")))
+
+
+def classify_published(events: DataFrame) -> DataFrame:
+    """Every event that the ingest published, with the key of its entry
+    (``fetch_id``, ``group_no``, ``position``), its flat columns and ``reason``."""
+    parsed = with_parts(decode_value(events.select("value")), PUBLISHED_DDL)
+    key = [J.int_of(F.col(f"ev.key.{c}"), "bigint" if c == "fetch_id" else "int").alias(c)
+           for c in ("fetch_id", "group_no", "position")]
+    flat = evaluate_once(parsed, F.col("value"), F.col("value_text"),
+                         has_standing().alias("has_standing"), *key, *flat_columns())
+    return flat.withColumn("reason", unscorable_reason())
+
+
 def classify_events(records: DataFrame) -> DataFrame:
     """Every record with its flat columns and ``reason``: ``null_value``,
     ``invalid_json``, ``bad_field``, or null when it can be scored."""
@@ -86,10 +108,7 @@ def classify_events(records: DataFrame) -> DataFrame:
     flat = evaluate_once(parsed, F.col("msg_partition"), F.col("msg_offset"),
                          F.col("msg_time"), F.col("value"), F.col("value_text"),
                          has_standing().alias("has_standing"), *flat_columns())
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~F.col("has_standing"), F.lit("invalid_json"))
-              .when(~scorable(), F.lit("bad_field")))
-    return flat.withColumn("reason", reason)
+    return flat.withColumn("reason", unscorable_reason())
 
 
 def event_rejects(records: DataFrame) -> DataFrame:

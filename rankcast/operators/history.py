@@ -169,6 +169,60 @@ def promoted_relegated(raw: DataFrame) -> DataFrame:
     return joined.unionByName(left)
 
 
+def single_club_names(clubs: DataFrame) -> DataFrame:
+    """Folded names and short names that belong to exactly one club of their
+    league: ``league_id``, ``key``, ``club_id``."""
+    keys = (clubs.select("league_id", "club_id", fold_name("club_name").alias("key"))
+            .unionByName(clubs.select("league_id", "club_id", fold_name("short_name").alias("key"))))
+    return (keys.filter(F.col("key").isNotNull()).groupBy("league_id", "key")
+            .agg(F.min("club_id").alias("club_id"), F.max("club_id").alias("last"))
+            .filter(F.col("club_id") == F.col("last")).drop("last"))
+
+
+def with_club(rows: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Add the ``club_id`` of the one club that ``name`` matches, else null."""
+    return (rows.withColumn("key", fold_name("name"))
+            .join(single_club_names(clubs), ["league_id", "key"], "left").drop("key"))
+
+
+def new_history_lines(feed_tables: DataFrame, history: DataFrame, clubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """History lines that the feed's final tables can add, and the feed names left out.
+
+    ``feed_tables`` holds the rows of one final table per league-season. A line
+    is new if the history has no complete line of that club and season. A name
+    is left out if it matches no club of its league, or several.
+    """
+    full = F.lit(True)
+    for c in STATS:
+        full = full & F.col(c).isNotNull()
+    named = with_club(feed_tables, clubs)
+    counted = named.filter(full & F.col("rank").isNotNull() & F.col("club_id").isNotNull())
+    first = F.min_by(F.struct("name", "rank", *STATS, "fetch_id"), "position").alias("line")
+    lines = counted.groupBy("league_id", "season", "club_id").agg(first).select("season", "league_id", "club_id", "line.*")
+    known = with_club(load_history(history).filter(full), clubs).select("league_id", "season", "club_id")
+    unmatched = named.filter(F.col("club_id").isNull()).select("league_id", "season", "fetch_id", "name").distinct()
+    return lines.join(known, ["league_id", "season", "club_id"], "left_anti").select("season", "league_id", "club_id", "name", "rank", *STATS, "fetch_id"), unmatched
+
+
+def forecast_tables(history: DataFrame, clubs: DataFrame, model) -> DataFrame:
+    """Each league's coming table, from what its current clubs achieved before.
+
+    The rank model scores a club's average season. Clubs without past records
+    have no prediction and come last, by club id.
+    """
+    complete = F.lit(True)
+    for c in STATS:
+        complete = complete & F.col(c).isNotNull()
+    past = (with_club(distinct_history(history).filter(complete), clubs).filter(F.col("club_id").isNotNull())
+            .groupBy("club_id").agg(F.count_distinct("season").alias("seasons"), *[F.avg(c).alias(c) for c in STATS]))
+    current = clubs.filter("in_current_season").select("league_id", "club_id", F.col("club_name").alias("name"))
+    scored = current.join(past, "club_id", "left").withColumn("raw_prediction", model.prediction())
+    order = Window.partitionBy("league_id").orderBy(F.col("raw_prediction").asc_nulls_last(), "club_id")
+    return scored.select("league_id", "club_id", "name", F.coalesce("seasons", F.lit(0)).cast("bigint").alias("seasons"),
+                         F.col("points").alias("expected_points"), "raw_prediction",
+                         F.row_number().over(order).cast("int").alias("predicted_position"))
+
+
 def resolve_names(history: DataFrame, requests: DataFrame, clubs: DataFrame,
                   default_league_id: int = 135) -> DataFrame:
     """Map each raw spelling of a league to the one club whose name or short

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import standings as S
 from rankcast.plans.common import append_run, materialize, output_dir, rank_model, table
-from rankcast.sources.sinks import write_events, write_table
+from rankcast.session import checkpoint_root
+from rankcast.sources import fetch as FT
+from rankcast.sources.sinks import INDEX_DDL, append_to_index, index_rows, read_index, write_events, write_table
 
 ANALYZE_COLUMNS = ["request_id", "league_id", "season", "fetch_id", "position", "name", "rank",
                    "predicted_rank", "goals_for", "goals_against", "win", "draw", "lose"]
@@ -24,13 +28,11 @@ def ingest_standings_feed(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Unnest POST documents into one row per club entry and quarantine
     invalid, error and empty documents, from one parse per document: both go
-    to one log partitioned by kind. The rows are then published as one JSON
-    event each into an events folder. Returns the rows as written."""
-    fetches = table(spark, data_dir, "feed_fetches")
+    to one log. The rows are then published as one JSON
+    event each into an events folder. Returns the rows as written; what earlier
+    runs wrote to the same folder stays as it is."""
     out = output_dir(spark, "ingest", out_dir)
-    log = FD.ingest_log(fetches)
-    log.write.mode("append").partitionBy("kind").parquet(f"{out}/log")
-    log = spark.read.schema(log.schema).parquet(f"{out}/log")
+    log = append_run(FD.ingest_log(table(spark, data_dir, "feed_fetches")), f"{out}/log")
     rows = log.filter(F.col("kind") == "standing").select(*FD.STANDING_COLUMNS)
     write_events(FD.to_event_json(rows), "text", path=f"{out}/events")
     return rows
@@ -120,35 +122,58 @@ def standing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.standing_versions(standing_rows(spark, data_dir))
 
 
-def fetch_standings(spark: SparkSession, data_dir: str, transport_factory=None,
-                    pause_seconds: float | None = None, partitions: int = 4) -> DataFrame:
+def fetch_standings(spark: SparkSession, data_dir: str, service=None,
+                    out_dir: str | None = None) -> DataFrame:
     """Fetch the standings document of every league-season that analyze
-    requests need and land the bodies as feed records.
-
-    Without a transport the run replays the latest body already landed for
-    each league-season (written to a replay folder by Spark), so it works
-    offline; pass :func:`rankcast.sources.fetch.http_transport` to call the
-    service. ``pause_seconds`` between calls is 4 by default for a service; a
-    replay calls none and by default does not pause. The fetched records are
-    written once, so that reading the result again makes no calls.
+    requests need and that ``out_dir`` has not landed before; return the ledger
+    of calls with the bodies.
+
+    ``service`` answers the calls (see :mod:`rankcast.sources.fetch`); by
+    default it is the REST service, called every 4 seconds by each of 4 tasks.
+    """
+    checkpoint_root(spark)
+    return FT.fetch_missing(R.request_urls(table(spark, data_dir, "chat_requests")),
+                            service or FT.call_service(FT.http_transport()),
+                            f"{output_dir(spark, 'fetched', out_dir)}/calls")
+
+
+FETCHED_COLUMNS = ["request_id", "league_id", "season", "name", "rank", "predicted_rank",
+                   "goals_for", "goals_against", "win", "draw", "lose"]
+
+
+def fetch_and_analyze(spark: SparkSession, data_dir: str, service=None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Answer the analyze requests that no landed standings cover.
+
+    Each missing league-season is fetched once, whatever the number of requests
+    for it, and landed before it is ingested and scored. Answers go to the
+    shared prediction index, as do the errors of league-seasons that the
+    service has no standings for. A later run on the same ``out_dir`` fetches
+    and answers only what is still open.
     """
-    from rankcast.sources import fetch as FT
-    targets = R.request_urls(table(spark, data_dir, "chat_requests"))
-    if transport_factory is None:
-        root = output_dir(spark, "replay-bodies", None)
-        fetches = table(spark, data_dir, "feed_fetches")
-        docs = FD.with_document(FD.keep_posts(fetches))
-        landed = docs.select(
-            "fetch_id", FD.received_time("received_at").alias("received_at"), "body",
-            FD.J.json_int(F.col("doc"), "$.response[0].league.id", "bigint").alias("league_id"),
-            FD.season_from_text(FD.J.json_text(F.col("doc"), "$.parameters.season")).alias("season"))
-        FT.write_replay_bodies(landed.filter(F.col("league_id").isNotNull()
-                                             & F.col("season").isNotNull()), root)
-        transport_factory = FT.replay_transport(root)
-        pause_seconds = pause_seconds or 0.0
-    fetched = FT.fetch_standings(targets, transport_factory, partitions,
-                                 4.0 if pause_seconds is None else pause_seconds)
-    return append_run(fetched, f"{output_dir(spark, 'fetched', None)}/bodies")
+    out = output_dir(spark, "fetch-and-analyze", out_dir)
+    pending = materialize(spark, S.uncovered_targets(R.analyze_targets(table(spark, data_dir, "chat_requests")),
+                                                     standing_rows(spark, data_dir)).drop("received_at"))
+    url = F.concat(F.lit(R.DEFAULT_BASE_URL), F.format_string("league=%d&season=%d", "league_id", "season"))
+    ledger = FT.fetch_missing(pending.select("league_id", "season", url.alias("url")),
+                              service or FT.call_service(FT.http_transport()), f"{out}/calls")
+    append_to_index(spark.createDataFrame([], INDEX_DDL), f"{out}/index", "fetch", -1)
+    index = read_index(spark, f"{out}/index").filter("source = 'fetch'")
+    unanswered = pending.join(index.select("request_id", "season"), ["request_id", "season"], "left_anti")
+    latest = (ledger.groupBy("league_id", "season")
+              .agg(F.max_by(F.struct("fetch_id", "method", "received_at", "url", "status", "body"), "received_at").alias("doc"))
+              .select(F.col("league_id").alias("of_league"), F.col("season").alias("of_season"), "doc.*"))
+    log = FD.ingest_log(latest.filter("body is not null")).withColumn("detail", F.col("body"))
+    failed = latest.filter("body is null").select("fetch_id", F.lit("no_answer").alias("reason"),
+                                                  F.col("status").cast("string").alias("detail"))
+    rows = M.score(log, rank_model(spark, data_dir), raw=None).filter(
+        F.col("reason").isNotNull() | M.complete(M.FEATURES, None)).drop("league_id", "season")
+    answers = (unanswered.join(latest.select("of_league", "of_season", "fetch_id"),
+                               (F.col("league_id") == F.col("of_league")) & (F.col("season") == F.col("of_season")))
+               .join(rows.withColumn("entry", F.col("position")).unionByName(failed, allowMissingColumns=True), "fetch_id"))
+    append_to_index(index_rows(answers, "fetch"), f"{out}/index", "fetch", time.time_ns())
+    return (read_index(spark, f"{out}/index").filter("source = 'fetch' and reason is null")
+            .join(pending.select("request_id", "season"), ["request_id", "season"], "left_semi").select(*FETCHED_COLUMNS))
 
 
 def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:

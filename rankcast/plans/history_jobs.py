@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankcast.operators import feed as FD
 from rankcast.operators import history as H
+from rankcast.operators import standings as S
 from rankcast.operators import views as V
-from rankcast.plans.common import output_dir, rank_model, table
+from rankcast.plans.common import append_run, materialize, output_dir, rank_model, table
 from rankcast.sources.sinks import write_table
 
 LOADED_COLUMNS = ["season", "league_id", "name", "rank", "points", "goals_for",
@@ -109,3 +112,28 @@ def zone_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.season_rank_correlation(table(spark, data_dir, "standing_history"),
                                      rank_model(spark, data_dir))
+
+
+def history_lines_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn landed final tables into history lines for club-seasons that the
+    history lacks or holds incomplete.
+
+    ``out_dir/lines`` gets them in the form of the history table, so that they
+    can be appended to it; then this job finds nothing new. Feed names that
+    match no single club go to ``out_dir/unmatched``.
+    """
+    rows = FD.standing_rows(table(spark, data_dir, "feed_fetches"))
+    tables = materialize(spark, S.final_tables(rows, table(spark, data_dir, "leagues")))
+    history = table(spark, data_dir, "standing_history")
+    lines, unmatched = H.new_history_lines(tables, history, table(spark, data_dir, "clubs"))
+    out = output_dir(spark, "history-lines", out_dir)
+    lines = append_run(lines, f"{out}/found")
+    append_run(lines.withColumn("season", F.col("season").cast("string")).select(*history.columns), f"{out}/lines")
+    append_run(unmatched, f"{out}/unmatched")
+    return lines
+
+
+def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's coming final table, from the past seasons of its current clubs."""
+    return H.forecast_tables(table(spark, data_dir, "standing_history"), table(spark, data_dir, "clubs"),
+                             rank_model(spark, data_dir))

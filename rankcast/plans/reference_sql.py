@@ -473,7 +473,69 @@ COMBINED_PREDICTION_FEED_SQL = (
     f"UNION ALL SELECT 'simulate', league_id, season, name, NULL, predicted_rank, win, draw, lose, goals_for, goals_against "
     f"FROM ({SIMULATE_SEASON_SQL})")
 
+# --- Jobs that join the feed, the requests and the history ---
+
+LIVE_FEED_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), e AS ({FEED_ROWS_SQL}) "
+    "SELECT fetch_id, group_no, position, received_at, league_id, season, name, rank, "
+    f"{clamp('(' + prediction() + ')')} AS predicted_rank, goals_for, goals_against, win, draw, lose "
+    f"FROM e CROSS JOIN m WHERE {_SCORABLE}")
+
+CHAT_ANSWERS_SQL = (
+    "SELECT 'analyze' AS command, request_id, season, CAST(position AS BIGINT) AS entry, league_id, name, rank, predicted_rank, "
+    f"goals_for, goals_against, win, draw, lose FROM ({ANALYZE_SEASONS_SQL}) "
+    "UNION ALL SELECT 'predict', p.request_id, p.season, 0, coalesce(r.league_id, 135), p.name, NULL, p.predicted_rank, "
+    f"p.goals_for, p.goals_against, p.win, p.draw, p.lose FROM ({PREDICT_WHAT_IF_SQL}) p "
+    "JOIN (SELECT DISTINCT request_id, league_id FROM chat_requests WHERE command = 'predict') r USING (request_id) "
+    "UNION ALL SELECT 'simulate', request_id, season, club_id, league_id, name, NULL, predicted_rank, "
+    f"goals_for, goals_against, win, draw, lose FROM ({SIMULATE_SEASON_SQL})")
+
+# Days since 1970 from which lines count, and the lines that each day's model is fitted on.
+_DAYS = "SELECT DISTINCT CAST(floor(epoch(msg_time) / 86400) AS INTEGER) AS day FROM standing_events"
+_DAY_LINES = (
+    "SELECT 0 AS since, rank, points, goals_for, goals_against, win, draw, lose FROM standing_history UNION ALL "
+    "SELECT CAST(ceil(epoch(landed_at) / 86400) AS INTEGER), rank, points, goals_for, goals_against, win, draw, lose FROM history_additions")
+_DAY_MODELS = least_squares_sql(f"SELECT d.day, l.* FROM ({_DAYS}) d JOIN ({_DAY_LINES}) l ON l.since <= d.day WHERE {complete()}",
+                                group_cols=("day",))
+
+REFITTED_SCORES_SQL = (
+    f"WITH m AS ({_DAY_MODELS}), e AS (SELECT *, CAST(floor(epoch(msg_time) / 86400) AS INTEGER) AS day FROM ({EVENT_ROWS_SQL})) "
+    "SELECT msg_partition, msg_offset, msg_time, league_id, season, name, rank, n AS training_rows, "
+    f"{clamp('(' + prediction() + ')')} AS predicted_rank FROM e JOIN m USING (day) WHERE {_SCORABLE}")
+
+_TRIMMED = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+_SINGLE_NAMES = (
+    "SELECT league_id, k, min(club_id) AS club_id FROM ("
+    f"SELECT league_id, club_id, lower({_TRIMMED.format('club_name')}) AS k FROM clubs UNION "
+    f"SELECT league_id, club_id, lower({_TRIMMED.format('short_name')}) FROM clubs) GROUP BY ALL HAVING count(DISTINCT club_id) = 1")
+_FEATURES_KNOWN = " AND ".join(f"{f} IS NOT NULL" for f in FEATURES)
+_KNOWN_CLUB = f"JOIN names c ON c.league_id = {{0}}.league_id AND c.k = lower({_TRIMMED.format('{0}.name')})"
+
+FORECAST_SQL = (
+    f"WITH m AS ({RANK_MODEL_SQL}), names AS ({_SINGLE_NAMES}), h AS (SELECT DISTINCT * FROM ({LOADED}) WHERE {_FEATURES_KNOWN}), "
+    f"p AS (SELECT c.club_id, count(DISTINCT season) AS seasons, {', '.join(f'avg({f}) AS {f}' for f in FEATURES)} "
+    f"FROM h {_KNOWN_CLUB.format('h')} GROUP BY c.club_id), "
+    f"s AS (SELECT u.league_id, u.club_id, u.club_name AS name, coalesce(p.seasons, 0) AS seasons, p.points AS expected_points, "
+    f"{prediction()} AS raw_prediction FROM clubs u LEFT JOIN p USING (club_id) CROSS JOIN m WHERE u.in_current_season) "
+    "SELECT *, CAST(row_number() OVER (PARTITION BY league_id ORDER BY raw_prediction NULLS LAST, club_id) AS INTEGER) AS predicted_position FROM s")
+
+HISTORY_LINES_SQL = (
+    f"WITH names AS ({_SINGLE_NAMES}), r AS (SELECT * FROM ({FEED_ROWS_SQL}) WHERE group_no = 1 AND received_at IS NOT NULL), "
+    "f AS (SELECT league_id, season, fetch_id FROM r JOIN leagues USING (league_id) WHERE season IS NOT NULL "
+    "GROUP BY league_id, season, fetch_id, received_at HAVING bool_and(coalesce(played = games_per_club, false)) "
+    "QUALIFY row_number() OVER (PARTITION BY league_id, season ORDER BY received_at DESC, fetch_id DESC) = 1), "
+    f"t AS (SELECT r.*, c.club_id FROM r JOIN f USING (league_id, season, fetch_id) {_KNOWN_CLUB.format('r')} "
+    f"WHERE rank IS NOT NULL AND {_FEATURES_KNOWN} QUALIFY row_number() OVER (PARTITION BY r.league_id, season, c.club_id ORDER BY position) = 1), "
+    f"h AS (SELECT DISTINCT h.league_id, season, c.club_id FROM ({LOADED}) h {_KNOWN_CLUB.format('h')} WHERE {_FEATURES_KNOWN}) "
+    "SELECT season, league_id, club_id, name, rank, points, goals_for, goals_against, win, draw, lose, fetch_id "
+    "FROM t ANTI JOIN h USING (league_id, season, club_id)")
+
 FEED_AND_EVENT_QUERIES = {
+    "live_feed_predictions": LIVE_FEED_SQL,
+    "serve_chat_commands": CHAT_ANSWERS_SQL,
+    "streaming_rank_model_refresh": REFITTED_SCORES_SQL,
+    "forecast_next_season": FORECAST_SQL,
+    "history_lines_from_feed": HISTORY_LINES_SQL,
     "api_error_summary": API_ERROR_SUMMARY_SQL,
     "club_history_by_id": CLUB_HISTORY_BY_ID_SQL,
     "combined_prediction_feed": COMBINED_PREDICTION_FEED_SQL,

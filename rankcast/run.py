@@ -16,12 +16,13 @@ import sys
 
 from rankcast.plans import event_jobs, feed_jobs, history_jobs, model_jobs, request_jobs
 from rankcast.session import build_session
+from rankcast.streaming import chat, live
 from rankcast.streaming import jobs as stream_jobs
 from rankcast.streaming import monitors as stream_monitors
 
 # Searched in this order; a name found in a streaming module runs its
 # streaming form.
-JOB_MODULES = (stream_monitors, stream_jobs, model_jobs, history_jobs, feed_jobs, event_jobs,
+JOB_MODULES = (stream_monitors, stream_jobs, live, chat, model_jobs, history_jobs, feed_jobs, event_jobs,
                request_jobs)
 
 

@@ -81,6 +81,13 @@ CHAT_REQUESTS = T.StructType([
     T.StructField("goals_against", T.IntegerType()),
 ])
 
+# History lines that land after the history was first loaded.
+HISTORY_ADDITIONS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+    *STANDING_HISTORY.fields,
+])
+
 TABLES = {
     "leagues": LEAGUES,
     "clubs": CLUBS,
@@ -88,4 +95,5 @@ TABLES = {
     "feed_fetches": FEED_FETCHES,
     "standing_events": STANDING_EVENTS,
     "chat_requests": CHAT_REQUESTS,
+    "history_additions": HISTORY_ADDITIONS,
 }

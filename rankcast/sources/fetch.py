@@ -1,52 +1,36 @@
-"""Paced fetching of standings documents into the landing shape.
-
-Targets ``(league_id, season, url)`` are spread over ``partitions`` tasks; each
-task is one client that calls its transport once per target and sleeps
-``pause_seconds`` between calls, so the service sees at most ``partitions``
-requests per pause. Bodies land as feed records (method ``POST``, receipt time
-as ISO text, url, user agent, body) plus the HTTP status, ready for
-:func:`rankcast.operators.feed.standing_rows`.
-
-A transport factory is called once per task and returns ``fetch(url) ->
-(status, body)``. :func:`http_transport` talks to the service;
-:func:`replay_transport` serves bodies from a folder written by
-:func:`write_replay_bodies`, for offline runs and tests.
+"""Fetching standings documents once each, with a ledger of every call.
+
+Targets are ``league_id``, ``season`` and ``url``. A service is a function from
+targets to the same rows with ``received_at`` (ISO text), ``status`` and
+``body``: :func:`call_service` calls a REST service from Spark tasks,
+:func:`answer_from` takes the answers from a table. :func:`fetch_missing` asks a
+service for what its ledger lacks, a bounded number of calls at a time, so a
+lost task repeats few of them. Every body that the ledger holds can be ingested
+like a landed document.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
+import sys
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
-from typing import Callable
-
-import sys
+import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LANDED = T.StructType([
-    T.StructField("league_id", T.LongType()),
-    T.StructField("season", T.IntegerType()),
-    T.StructField("method", T.StringType()),
-    T.StructField("received_at", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("user_agent", T.StringType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("body", T.StringType()),
-])
 
 USER_AGENT = "rankcast-fetch/0.1"
+TARGET = ["league_id", "season", "url"]
+ANSWER_DDL = "league_id bigint, season int, url string, received_at string, status int, body string"
+LEDGER_DDL = "run string, fetch_id bigint, method string, user_agent string, " + ANSWER_DDL
 
 # The fetch loop and transports run in Python workers; shipping this module's
-# functions by value lets executors run them without the package installed.
+# functions by value lets executors run it without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -67,40 +51,14 @@ def http_transport(timeout: float = 10.0, headers: dict | None = None) -> Callab
     return factory
 
 
-def replay_transport(root: str) -> Callable:
-    """Factory of a transport answering from ``root/league_id=L/season=S``.
-
-    ``root`` must be readable by every executor (a shared mount, or a local
-    folder in local mode). Unknown league-seasons answer 404.
-    """
-    def factory():
-        def fetch(url: str):
-            query = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
-            league, season = query.get("league", [""])[0], query.get("season", [""])[0]
-            files = sorted(glob.glob(os.path.join(root, f"league_id={league}",
-                                                  f"season={season}", "part-*")))
-            for path in files:
-                with open(path, encoding="utf-8") as handle:
-                    body = handle.read().strip()
-                if body:
-                    return 200, body
-            return 404, None
-        return fetch
-    return factory
-
-
-def fetch_standings(targets: DataFrame, transport_factory: Callable, partitions: int = 4,
-                    pause_seconds: float = 4.0) -> DataFrame:
-    """Fetch one document per distinct target and return landing records.
+def call_service(transport_factory: Callable, partitions: int = 4, pause_seconds: float = 4.0) -> Callable:
+    """A service called from ``partitions`` tasks, each of which pauses between its calls.
 
-    ``targets`` needs ``league_id``, ``season`` and ``url``. Filters belong
-    before this step: they cannot cross the Python function.
+    ``transport_factory`` is called once per task and returns ``fetch(url) ->
+    (status, body)``.
     """
-    distinct = targets.select("league_id", "season", "url").dropDuplicates(["league_id", "season"])
-
     def fetch_batches(batches):
-        fetch = transport_factory()
-        first = True
+        fetch, first = transport_factory(), True
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
@@ -109,25 +67,49 @@ def fetch_standings(targets: DataFrame, transport_factory: Callable, partitions:
                 first = False
                 status, body = fetch(rec.url)
                 stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
-                rows.append((rec.league_id, rec.season, "POST", stamp, rec.url, USER_AGENT,
-                             status, body))
-            yield pd.DataFrame(rows, columns=[f.name for f in LANDED.fields])
+                rows.append((rec.league_id, rec.season, rec.url, stamp, status, body))
+            yield pd.DataFrame(rows, columns=[*TARGET, "received_at", "status", "body"])
+
+    return lambda targets: (targets.select(*TARGET).repartition(partitions, "league_id", "season")
+                            .mapInPandas(fetch_batches, ANSWER_DDL))
+
+
+def answer_from(documents: DataFrame) -> Callable:
+    """A service that answers from a table of ``league_id``, ``season`` and
+    ``body``, one row each; other league-seasons are not found (404)."""
+    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return lambda targets: (
+        targets.select(*TARGET).join(documents.select("league_id", "season", "body"), ["league_id", "season"], "left")
+        .select(*TARGET, stamp.alias("received_at"), F.when(F.col("body").isNull(), 404).otherwise(200).alias("status"), "body"))
+
 
-    landed = distinct.repartition(partitions, "league_id", "season").mapInPandas(
-        fetch_batches, LANDED)
-    return landed.withColumn("fetch_id", F.xxhash64("url", "received_at")).select(
-        "fetch_id", "league_id", "season", "method", "received_at", "url", "user_agent",
-        "status", "body")
+def answered() -> Column:
+    """The service gave an answer, if only that it has none. No answer, status
+    429 and server errors are worth another try."""
+    return F.coalesce((F.col("status") != 429) & (F.col("status") < 500), F.lit(False))
 
 
-def write_replay_bodies(feed_rows_with_body: DataFrame, root: str) -> None:
-    """Write the latest body of each league-season as a replay folder.
+def fetch_missing(targets: DataFrame, service: Callable, ledger_dir: str, attempts: int = 3,
+                  calls_at_once: int = 1000) -> DataFrame:
+    """Ask ``service`` for each league-season of ``targets`` that the ledger has no
+    answer for, and return the ledger.
 
-    Input: one row per landed document with ``league_id``, ``season``,
-    ``received_at`` and ``body``.
+    Failed calls are made again, at most ``attempts`` times a run. Each round
+    makes up to ``calls_at_once`` calls and lands them before the next one
+    begins. Filters belong before this step.
     """
-    latest = (feed_rows_with_body
-              .groupBy("league_id", "season")
-              .agg(F.max_by("body", F.struct("received_at", "fetch_id")).alias("value")))
-    (latest.select("league_id", "season", F.regexp_replace("value", "[\r\n]+", " ").alias("value"))
-     .write.mode("errorifexists").partitionBy("league_id", "season").text(root))
+    spark, run = targets.sparkSession, uuid.uuid4().hex
+    spark.createDataFrame([], LEDGER_DDL).write.mode("append").parquet(ledger_dir)
+    targets = targets.groupBy("league_id", "season").agg(F.min("url").alias("url"))
+    while True:
+        ledger = spark.read.schema(LEDGER_DDL).parquet(ledger_dir)
+        tried = ledger.groupBy("league_id", "season").agg(
+            F.max(answered()).alias("done"), F.count_if(F.col("run") == run).alias("tries"))
+        waiting = (targets.join(tried, ["league_id", "season"], "left")
+                   .filter(~F.coalesce("done", F.lit(False)) & (F.coalesce("tries", F.lit(0)) < attempts))
+                   .orderBy(F.coalesce("tries", F.lit(0)), "league_id", "season").limit(calls_at_once).checkpoint())
+        if waiting.isEmpty():
+            return ledger
+        (service(waiting).withColumn("run", F.lit(run)).withColumn("fetch_id", F.xxhash64("url", "received_at"))
+         .withColumn("method", F.lit("POST")).withColumn("user_agent", F.lit(USER_AGENT))
+         .select(*ledger.columns).write.mode("append").parquet(ledger_dir))

@@ -9,7 +9,9 @@ and options where their connectors are installed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,3 +69,46 @@ def write_predictions_stream(df: DataFrame, path: str, checkpoint: str, fmt: str
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(path)
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch to the table at ``path``, for use in ``foreachBatch``.
+
+    A micro-batch that runs again after a failure is written beside its first
+    attempt, and :func:`read_batches` reads only the last one.
+    """
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={time.time_ns()}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`append_batch` wrote, each micro-batch once."""
+    log = spark.read.parquet(path)
+    last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["batch_id", "attempt"]).drop("batch_id", "attempt")
+
+
+# The shared prediction index: predictions of every job in one shape. ``entry`` tells
+# the rows of one answer apart: a position in a table, or a club. Requests and
+# documents that gave no prediction are kept as rows with a reason.
+INDEX_DDL = """source string, request_id bigint, fetch_id bigint, group_no int, entry bigint,
+    received_at timestamp, league_id bigint, season int, name string, rank int, predicted_rank double,
+    goals_for int, goals_against int, win int, draw int, lose int, reason string, detail string"""
+
+
+def index_rows(df: DataFrame, source: str) -> DataFrame:
+    """Predictions in the shape of the shared index; columns that a job lacks are null."""
+    fields = df.sparkSession.createDataFrame([], INDEX_DDL).schema.fields
+    return df.select(*((F.lit(source) if f.name == "source" else F.col(f.name) if f.name in df.columns
+                        else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+
+
+def append_to_index(df: DataFrame, index_dir: str, source: str, batch_id: int) -> None:
+    """Append one micro-batch of :func:`index_rows` under the name of the job that made it."""
+    append_batch(df, f"{index_dir}/job={source}", batch_id)
+
+
+def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
+    """Every row of the shared index, of all jobs, each micro-batch once."""
+    log = spark.read.parquet(index_dir)
+    last = log.groupBy("job", "batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["job", "batch_id", "attempt"]).drop("job", "batch_id", "attempt")

@@ -10,8 +10,6 @@ deployments pass ``available_now=False``.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,6 @@ from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import whatif as W
 from rankcast.plans.common import output_dir, rank_fit, table
-from rankcast.plans.feed_jobs import ANALYZE_COLUMNS, analyze
 from rankcast.sources.sinks import write_predictions_stream
 from rankcast.sources.streams import read_stream
 from rankcast.sources.tables import table_path
@@ -169,54 +166,6 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/predictions")
 
 
-def analyze_stream(spark: SparkSession, source: str, ingest_dir: str, model: M.RankModel,
-                   out_dir: str, available_now: bool = True) -> list:
-    """Serve analyze requests from a stream against the standings landed so far.
-
-    ``ingest_dir`` is the output folder of :func:`ingest_feed_stream`, whose
-    rows are already parsed. Each micro-batch reads its log anew, so standings
-    that land while the stream runs answer the requests after them. Request
-    ids are operator state, so that a repeat adds nothing. Read the answers
-    with :func:`analyzed_output`.
-    """
-    requests = read_stream(spark, "chat_requests", source)
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        rows = ingested_rows(batch.sparkSession, ingest_dir)
-        attempt = time.time_ns()
-        analyze(batch, None, model, rows).write.parquet(
-            f"{out_dir}/predictions/batch_id={batch_id}/attempt={attempt}")
-
-    writer = (R.of_command(requests, "analyze").writeStream
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/predictions")
-              .foreachBatch(answer))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    rejects = R.request_rejects(requests.filter(F.col("command") == "analyze"))
-    return [
-        writer.start(),
-        write_predictions_stream(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects",
-                                 available_now=available_now),
-    ]
-
-
-def analyzed_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Answers of :func:`analyze_stream`. A micro-batch that was run again
-    after a failure counts once, by its last attempt."""
-    log = spark.read.parquet(f"{out_dir}/predictions")
-    last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(last, ["batch_id", "attempt"]).select(*ANALYZE_COLUMNS)
-
-
-def analyze_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           source: str | None = None) -> DataFrame:
-    """Ingest the landed documents, then answer the analyze requests from them."""
-    out = output_dir(spark, "analyze-stream", out_dir)
-    _run(ingest_feed_stream(spark, table_path(data_dir, "feed_fetches"), f"{out}/ingest"), True)
-    _run(analyze_stream(spark, source or table_path(data_dir, "chat_requests"), f"{out}/ingest",
-                        rank_fit(spark, data_dir).model, out), True)
-    return analyzed_output(spark, out)
-
-
 def watermarked_counts_stream(spark: SparkSession, source: str, out_dir: str,
                               window: str = "1 hour", delay: str = "1 day",
                               available_now: bool = True,

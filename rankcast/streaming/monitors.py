@@ -6,11 +6,14 @@ included. The aggregates are ones Structured Streaming can keep in state:
 counts, sets, ``max`` over structs, and session windows.
 
 Keyed results are written in update mode as a changelog: each micro-batch
-appends only the keys it changed, tagged with the batch id, and reading takes
+appends only the keys it changed, under its batch id, and reading takes
 the latest row per key. A batch's cost follows its own input, not the size of
 the result, and a batch replayed after a failure appends rows identical to
-the first attempt's, which the read resolves to the same answer. Session
-windows have no update mode, so sessions are written as complete snapshots.
+the first attempt's, which the read resolves to the same answer.
+:func:`compact` gathers a long changelog into one snapshot that later reads
+start from. Standing versions need no state: each batch appends its rows once
+and the versions are derived when they are read. Session windows have no
+update mode, so sessions are written as complete snapshots.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from rankcast.operators import feed as FD
 from rankcast.operators import model as M
 from rankcast.operators import monitors as MO
 from rankcast.operators.standings import CURRENT_COLUMNS, mergeable_rows
+from rankcast.operators.standings import standing_versions as versions_of
+from rankcast.sources.sinks import write_predictions_stream
 from rankcast.sources.streams import read_stream
 
 
@@ -45,9 +50,9 @@ def snapshot_stream(df: DataFrame, path: str, checkpoint: str,
 def changelog_stream(df: DataFrame, path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Run a keyed streaming aggregation in update mode, appending the
-    changed rows of each micro-batch with its ``batch_id``."""
+    changed rows of each micro-batch under its ``batch_id``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        batch.write.mode("append").parquet(f"{path}/snapshot=false/batch_id={batch_id}")
 
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -55,9 +60,27 @@ def changelog_stream(df: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+def changes_since_snapshot(changelog: DataFrame) -> DataFrame:
+    """The last snapshot of a changelog and the changes after it; older files are not read."""
+    newest = changelog.filter("snapshot").agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return changelog
+    return changelog.filter((F.col("batch_id") > newest) | (F.col("snapshot") & (F.col("batch_id") == newest)))
+
+
+def compact(spark: SparkSession, kind: str, out_dir: str) -> None:
+    """Write the current row of every key of a monitor's changelog as one
+    snapshot. The stream may go on meanwhile; nothing is deleted."""
+    changes = changes_since_snapshot(spark.read.parquet(f"{out_dir}/changes"))
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        (latest_rows(changes.filter(F.col("batch_id") <= last), CHANGELOG_KEYS[kind])
+         .write.mode("append").parquet(f"{out_dir}/changes/snapshot=true/batch_id={last}"))
+
+
 def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The current row of every key of a changelog."""
-    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
+    values = [c for c in changelog.columns if c not in keys and c not in ("batch_id", "snapshot")]
     return (changelog.groupBy(*keys)
             .agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
             .select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]))
@@ -100,43 +123,6 @@ def current_standings(rows: DataFrame) -> DataFrame:
                     *[f"row.{c}" for c in CURRENT_COLUMNS[5:]]))
 
 
-def version_histories(rows: DataFrame) -> DataFrame:
-    """Per club and season, the sorted rows of every fetch seen so far.
-
-    The list is the key's state: it grows with the fetches of one season that
-    name the club, a bounded number, and arriving rows of any age are merged
-    into their place by the sort.
-    """
-    entry = F.struct("received_at", "fetch_id", "position", "rank", "points", "played")
-    return (mergeable_rows(rows).groupBy("league_id", "season", "name")
-            .agg(F.array_sort(F.collect_list(entry)).alias("history")))
-
-
-def versions_from_histories(histories: DataFrame) -> DataFrame:
-    """Explode each key's history into versions: a row opens one when it is
-    the first or its rank, points or games played differ from the previous
-    row's; a version is valid until the next one opens."""
-    h = F.col("history")
-
-    def opens(i):
-        cur, prev = F.element_at(h, i), F.element_at(h, F.greatest(i - 1, F.lit(1)))
-        changed = F.lit(False)
-        for c in ("rank", "points", "played"):
-            changed = changed | ~cur[c].eqNullSafe(prev[c])
-        return (i == 1) | changed
-
-    starts = F.filter(F.sequence(F.lit(1), F.size(h)), opens)
-    versions = F.transform(starts, lambda i, j: F.struct(
-        F.element_at(h, i)["received_at"].alias("valid_from"),
-        F.try_element_at(h, F.try_element_at(starts, j + 2))["received_at"].alias("valid_to"),
-        F.element_at(h, i)["fetch_id"].alias("fetch_id"),
-        F.element_at(h, i)["rank"].alias("rank"),
-        F.element_at(h, i)["points"].alias("points"),
-        F.element_at(h, i)["played"].alias("played")))
-    return (histories.select("league_id", "season", "name", F.explode(versions).alias("v"))
-            .select("league_id", "season", "name", "v.*"))
-
-
 # Key columns of each monitor written as a changelog.
 CHANGELOG_KEYS = {
     "events_per_league_hour": ["window_start", "league_id"],
@@ -144,7 +130,6 @@ CHANGELOG_KEYS = {
     "latest_prediction_per_club": ["league_id", "season", "name"],
     "request_volume_by_day": ["day", "command"],
     "upsert_current_standings": ["league_id", "season", "name"],
-    "standing_versions": ["league_id", "season", "name"],
 }
 
 
@@ -169,7 +154,7 @@ def monitor_frame(spark: SparkSession, kind: str, source: str,
         return current_standings(FD.standing_rows(
             read_stream(spark, "feed_fetches", source, min_partitions=min_partitions)))
     if kind == "standing_versions":
-        return version_histories(FD.standing_rows(
+        return mergeable_rows(FD.standing_rows(
             read_stream(spark, "feed_fetches", source, min_partitions=min_partitions)))
     raise ValueError(f"unknown monitor {kind}")
 
@@ -180,6 +165,8 @@ def run_monitor(spark: SparkSession, kind: str, source: str, out_dir: str,
     """Start one streaming monitor over ``source``, writing under ``out_dir``
     (``changes`` or ``result``) with its state in ``out_dir/_checkpoint``."""
     df = monitor_frame(spark, kind, source, model, min_partitions)
+    if kind == "standing_versions":
+        return write_predictions_stream(df, f"{out_dir}/rows", f"{out_dir}/_checkpoint", available_now=available_now)
     if kind in CHANGELOG_KEYS:
         return changelog_stream(df, f"{out_dir}/changes", f"{out_dir}/_checkpoint", available_now)
     return snapshot_stream(df, f"{out_dir}/result", f"{out_dir}/_checkpoint", available_now)
@@ -188,10 +175,10 @@ def run_monitor(spark: SparkSession, kind: str, source: str, out_dir: str,
 def monitor_result(spark: SparkSession, kind: str, out_dir: str) -> DataFrame:
     """The current result of a monitor that wrote ``out_dir``."""
     if kind in CHANGELOG_KEYS:
-        current = latest_rows(spark.read.parquet(f"{out_dir}/changes"), CHANGELOG_KEYS[kind])
-        if kind == "standing_versions":
-            return versions_from_histories(current)
+        current = latest_rows(changes_since_snapshot(spark.read.parquet(f"{out_dir}/changes")), CHANGELOG_KEYS[kind])
         return current.drop("value") if kind == "dedup_replayed_events" else current
+    if kind == "standing_versions":
+        return versions_of(spark.read.parquet(f"{out_dir}/rows"))
     return spark.read.parquet(f"{out_dir}/result")
 
 
@@ -223,9 +210,8 @@ def upsert_current_standings(spark: SparkSession, data_dir: str, out_dir: str |
 
 def standing_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       source: str | None = None) -> DataFrame:
-    """Versions of each club's standing within a season, maintained as landed
-    fetches arrive: each update re-derives the key's versions from its stored
-    history, closing the open version when a changed row arrives."""
+    """Versions of each club's standing within a season, as landed fetches
+    arrive: a changed row closes the version before it, however late it lands."""
     from rankcast.plans.common import output_dir
     from rankcast.sources.tables import table_path
     out = output_dir(spark, "standing-versions", out_dir)

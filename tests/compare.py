@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["leagues", "clubs", "standing_history", "feed_fetches", "standing_events",
-          "chat_requests"]
+          "chat_requests", "history_additions"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,10 +4,11 @@ import pytest
 
 from rankcast.plans import event_jobs, feed_jobs, history_jobs, model_jobs, request_jobs
 from rankcast.plans.reference_sql import reference_queries
+from rankcast.streaming import chat, live
 from rankcast.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck
 
-MODULES = [history_jobs, model_jobs, request_jobs, feed_jobs, event_jobs, stream_jobs]
+MODULES = [history_jobs, model_jobs, request_jobs, feed_jobs, event_jobs, stream_jobs, live, chat]
 REFERENCE = reference_queries()
 
 

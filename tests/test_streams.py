@@ -14,7 +14,6 @@ from rankcast.operators import standings as S
 from rankcast.operators import whatif as W
 from rankcast.plans.common import rank_fit
 from rankcast.plans.event_jobs import score_events
-from rankcast.plans.feed_jobs import analyze
 from rankcast.sources.tables import read_table
 from rankcast.streaming import jobs as SJ
 from rankcast.streaming import monitors as SM
@@ -110,54 +109,6 @@ def test_ingested_documents_are_scored_through_their_events(spark, sf001, workdi
     assert_same_rows(got.select(*columns).collect(), want.select(*columns).collect())
 
 
-def test_analyze_stream_equals_batch(spark, sf001, workdir):
-    model = rank_fit(spark, sf001).model
-    fetches = read_table(spark, sf001, "feed_fetches")
-    out = f"{workdir}/analyze"
-    landed = stage(spark, sf001, "feed_fetches", f"{workdir}/fetches", 1, ["fetch_id"], parts=1)
-    for q in SJ.ingest_feed_stream(spark, landed + "/*/*.parquet", f"{workdir}/ingest"):
-        q.awaitTermination()
-    for part in (1, 2):
-        source = stage(spark, sf001, "chat_requests", f"{workdir}/landing", part,
-                       ["request_id"], parts=2)
-        for q in SJ.analyze_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest", model, out):
-            q.awaitTermination()
-    got = SJ.analyzed_output(spark, out)
-    want = analyze(read_table(spark, sf001, "chat_requests"), fetches, model)
-    assert_same_rows(got.select(*want.columns).collect(), want.collect())
-
-
-def test_running_analyze_stream_uses_standings_that_land_later(spark, sf001, workdir):
-    model = rank_fit(spark, sf001).model
-    requests, out = read_table(spark, sf001, "chat_requests"), f"{workdir}/analyze"
-
-    def land(part):
-        source = stage(spark, sf001, "feed_fetches", f"{workdir}/fetches", part, ["received_at", "fetch_id"], parts=2)
-        for q in SJ.ingest_feed_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest"):
-            q.awaitTermination()
-
-    land(1)
-    early = SJ.ingested_rows(spark, f"{workdir}/ingest").select("fetch_id").distinct().collect()
-    source = stage(spark, sf001, "chat_requests", f"{workdir}/landing", 1, ["received_at", "request_id"], parts=2)
-    running = SJ.analyze_stream(spark, source + "/*/*.parquet", f"{workdir}/ingest", model, out, available_now=False)
-    try:
-        for q in running:
-            q.processAllAvailable()
-        land(2)
-        stage(spark, sf001, "chat_requests", f"{workdir}/landing", 2, ["received_at", "request_id"], parts=2)
-        for q in running:
-            q.processAllAvailable()
-    finally:
-        for q in running:
-            q.stop()
-    got = SJ.analyzed_output(spark, out)
-    second = spark.read.parquet(f"{source}/batch-002").select("request_id")
-    want = analyze(requests, read_table(spark, sf001, "feed_fetches"), model).join(second, "request_id", "left_semi")
-    late = got.join(second, "request_id", "left_semi")
-    assert {r.fetch_id for r in late.collect()} - {r.fetch_id for r in early}
-    assert_same_rows(late.select(*want.columns).collect(), want.collect())
-
-
 MONITORS = {
     "events_per_league_hour": ("standing_events", ["msg_time", "msg_offset"],
                                lambda spark, d: MO.events_per_hour(
@@ -195,6 +146,18 @@ def test_streaming_monitor_equals_batch(spark, sf001, workdir, kind):
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
 
 
+def test_compacted_changelog_gives_the_same_rows(spark, sf001, workdir):
+    for part in (1, 2, 3):
+        source = stage(spark, sf001, "chat_requests", f"{workdir}/landing", part, ["request_id"])
+        SM.run_monitor(spark, "request_volume_by_day", source + "/*/*.parquet", f"{workdir}/out").awaitTermination()
+        if part < 3:
+            SM.compact(spark, "request_volume_by_day", f"{workdir}/out")
+    read = SM.changes_since_snapshot(spark.read.parquet(f"{workdir}/out/changes"))
+    assert {r.batch_id for r in read.select("batch_id").distinct().collect()} == {1, 2}
+    want = MO.request_volume(read_table(spark, sf001, "chat_requests"))
+    assert_same_rows(SM.monitor_result(spark, "request_volume_by_day", f"{workdir}/out").select(*want.columns).collect(), want.collect())
+
+
 def test_watermarked_counts_are_those_of_closed_windows(spark, sf001):
     got = SJ.watermarked_event_counts(spark, sf001)
     stamped = (E.flatten_events(read_table(spark, sf001, "standing_events"))
