@@ -52,7 +52,7 @@ def changelog_stream(df: DataFrame, path: str, checkpoint: str,
     """Run a keyed streaming aggregation in update mode, appending the
     changed rows of each micro-batch under its ``batch_id``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{path}/snapshot=false/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/snapshot=0/batch_id={batch_id}")
 
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -62,10 +62,10 @@ def changelog_stream(df: DataFrame, path: str, checkpoint: str,
 
 def changes_since_snapshot(changelog: DataFrame) -> DataFrame:
     """The last snapshot of a changelog and the changes after it; older files are not read."""
-    newest = changelog.filter("snapshot").agg(F.max("batch_id")).first()[0]
+    newest = changelog.filter("snapshot = 1").agg(F.max("batch_id")).first()[0]
     if newest is None:
         return changelog
-    return changelog.filter((F.col("batch_id") > newest) | (F.col("snapshot") & (F.col("batch_id") == newest)))
+    return changelog.filter((F.col("batch_id") > newest) | ((F.col("snapshot") == 1) & (F.col("batch_id") == newest)))
 
 
 def compact(spark: SparkSession, kind: str, out_dir: str) -> None:
@@ -75,7 +75,7 @@ def compact(spark: SparkSession, kind: str, out_dir: str) -> None:
     last = changes.agg(F.max("batch_id")).first()[0]
     if last is not None:
         (latest_rows(changes.filter(F.col("batch_id") <= last), CHANGELOG_KEYS[kind])
-         .write.mode("append").parquet(f"{out_dir}/changes/snapshot=true/batch_id={last}"))
+         .write.mode("append").parquet(f"{out_dir}/changes/snapshot=1/batch_id={last}"))
 
 
 def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
