@@ -88,11 +88,11 @@ def byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def library_encoder(path: str) -> Callable[[Iterable[str]], Iterator[bytes]]:
+def library_encoder(path: str, special: bool = True) -> Callable[[Iterable[str]], Iterator[bytes]]:
     """Texts to the ids that the tokenizers library gives for a .json file, sentencepiece for a .model file.
 
     Special tokens are not added; their strings in a text are handled as the
-    library's default is. Truncation and padding are off. One encoder serves
+    library's default is, or as plain text without special. Truncation and padding are off. One encoder serves
     all tasks of a worker.
     """
     if path.endswith(".model"):
@@ -108,13 +108,15 @@ def library_encoder(path: str) -> Callable[[Iterable[str]], Iterator[bytes]]:
 
         model = tiktoken.Encoding("byte pairs", pat_str=SPLIT, mergeable_ranks=ranks,
                                   special_tokens={t["content"]: t["id"] for t in kind["added_tokens"]})
-        return lambda texts: (model.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() for t in texts)
+        return lambda texts: (model.encode_to_numpy(t, allowed_special="all" if special else set(), disallowed_special=())
+                              .astype("<u4").tobytes() for t in texts)
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not special
     return lambda texts: (np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts)
 
 
