@@ -80,17 +80,22 @@ class EliasFano:
         """The place of the first number that is at least value; size if there is none."""
         value = value.astype(np.uint64)
         high = (value >> np.uint64(self.shift)).astype(np.int64)
-        room = int(self.zeros[-1])
-        # Numbers with a smaller high part come before the high-th zero.
-        at = np.where(high > 0, self._select(np.clip(high - 1, 0, max(room - 1, 0)), zeros=True) - high + 1, 0)
-        at = np.where(high > room, self.size, np.minimum(at, self.size))
-        going = np.flatnonzero(at < self.size)
+        at, end = self._first_with(high), self._first_with(high + 1)
+        going = np.flatnonzero(at < end)
         while len(going):
-            going = going[self[at[going]] < value[going]]
-            at[going] += 1
-            going = going[at[going] < self.size]
+            middle = (at[going] + end[going]) >> 1
+            less = self[middle] < value[going]
+            at[going] = np.where(less, middle + 1, at[going])
+            end[going] = np.where(less, end[going], middle)
+            going = going[at[going] < end[going]]
         return at
 
+    def _first_with(self, high: np.ndarray) -> np.ndarray:
+        """The place of the first number whose high part is at least this: those before it come before the high-th zero."""
+        room = int(self.zeros[-1])
+        at = np.where(high > 0, self._select(np.clip(high - 1, 0, max(room - 1, 0)), zeros=True) - high + 1, 0)
+        return np.where(high > room, self.size, np.minimum(at, self.size))
+
     def find(self, value: np.ndarray) -> np.ndarray:
         """The place of a number that equals value, or -1."""
         at = self.successor(value)

@@ -32,7 +32,7 @@ from rankcast.session import new_work_dir
 #: Text bytes for each shard.
 SHARD_BYTES = 64 << 20
 #: Text bytes whose words and pairs are sent together.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 32 << 20
 #: Words with more than this share of a shard's pairs have their successors dealt to all shards. It bounds how many there are.
 MOST_COMMON = 1 << 17
 DISCOUNT = 0.7
@@ -66,10 +66,10 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield start, held
 
 
-def _shard(first: np.ndarray, after: np.ndarray, shards: int, common: np.ndarray) -> np.ndarray:
-    """The shard of each pair: that of its first word, unless that word is common."""
+def _shard(first: np.ndarray, after: np.ndarray, shards: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each pair's first word is common, and the pair's shard: that of its first word, unless it is common."""
     spread = np.isin(first, common)
-    return (np.where(spread, mix(first + np.uint64(3) * after), first) % np.uint64(shards)).astype(np.int64)
+    return spread, (np.where(spread, mix(first + np.uint64(3) * after), first) % np.uint64(shards)).astype(np.int64)
 
 
 def _key(word: np.ndarray) -> np.ndarray:
@@ -82,20 +82,24 @@ def _short(word: np.ndarray) -> np.ndarray:
 
 
 def _narrow(numbers: np.ndarray) -> bytes:
-    """Numbers in as few bytes each as the largest needs; the first byte tells how many."""
-    kind = np.min_scalar_type(int(numbers.max(initial=0)))
-    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+    """Whole numbers in little room: all first bytes, then all second bytes and so on, compressed."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
 
 
 def _wide(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<i8").reshape(size)
 
 
 def _cells(texts: list[np.ndarray], shards: int, common: np.ndarray, batch: int, header: pa.RecordBatch | None) -> pa.RecordBatch:
     """One row for each shard that knows a word or pair of the texts.
 
-    With a header, what is needed to put the answers together goes along in the
-    first row: for each pair in the order sent its words and the texts it is in.
+    Pairs are in order of their first words: those in words, each with its number
+    in runs, then the common ones in first. With a header, what is needed to put
+    the answers together goes along in one row: for each pair in the order
+    sent its words and the texts it is in.
     """
     sizes = np.array([len(t) - 1 for t in texts])
     joined = np.concatenate(texts)
@@ -115,20 +119,20 @@ def _cells(texts: list[np.ndarray], shards: int, common: np.ndarray, batch: int,
     pair = np.cumsum(new) - 1
     n_pairs = np.bincount(pair)
     first, after = first[new], after[new]
-    shard = _shard(first, after, shards, common)
-    order = np.argsort(shard, kind="stable")
-    first, after, shard = first[order], after[order], shard[order]
-    run = np.ones(len(first), bool)
-    run[1:] = (first[1:] != first[:-1]) | (shard[1:] != shard[:-1])
-    run = np.flatnonzero(run)
-    lengths = np.diff(np.append(run, len(first)))
-
-    rows = []
+    spread, shard = _shard(first, after, shards, common)
+    order = np.lexsort((spread, shard))
+    first, after, shard, spread = first[order], after[order], shard[order], spread[order]
+
+    rows, opened, lengths = [], [], []
     for s in np.union1d(home, shard).tolist():
         a, b = np.searchsorted(home, [s, s + 1])
         c, d = np.searchsorted(shard, [s, s + 1])
-        e, f = np.searchsorted(run, [c, d])
-        rows.append([s, batch, words[a:b].tobytes(), _narrow(n_words[a:b]), first[run[e:f]].tobytes(), _narrow(lengths[e:f]),
+        middle = c + int(np.searchsorted(spread[c:d], True))
+        more, n_more = np.unique(first[middle:d], return_counts=True)
+        runs = np.concatenate([np.bincount(np.searchsorted(words[a:b], first[c:middle]), minlength=b - a), n_more])
+        opened += [words[a:b], more]
+        lengths.append(runs)
+        rows.append([s, batch, words[a:b].tobytes(), _narrow(n_words[a:b]), more.tobytes(), _narrow(runs),
                      _short(after[c:d]).tobytes(), _narrow(n_pairs[order[c:d]]), None])
     if header is not None:
         by_word = np.argsort(words)
@@ -136,9 +140,10 @@ def _cells(texts: list[np.ndarray], shards: int, common: np.ndarray, batch: int,
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         owner = owner[np.argsort(rank[pair], kind="stable")]
-        extra = [place(first[run]), lengths, place(after), n_pairs[order], owner]
+        extra = [np.diff(place(np.concatenate(opened)), prepend=0), np.concatenate(lengths), place(after), n_pairs[order], owner]
         table = pa.table({"header": pa.array([_narrow(x) for x in extra], pa.binary())})
-        rows[0][-1] = _packed(pa.table(header)) + _packed(table)
+        # Each batch picks another shard for it, so that none gets them all.
+        rows[(batch + (batch >> 32)) % len(rows)][-1] = _packed(pa.table(header)) + _packed(table)
     types = [pa.int32(), pa.int64(), *[pa.binary()] * 7]
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], [f.split()[0] for f in _CELL.split(", ")])
 
@@ -214,7 +219,8 @@ def _build(cells: pa.Table, tokens: int, common: np.ndarray) -> tuple[bytes, int
     hashes = lambda v: np.frombuffer(v, np.uint64)
     words, at = np.unique(joined("words", hashes), return_inverse=True)
     n_words = np.bincount(at, joined("n_words", _wide), len(words)).astype(np.int64)
-    first = np.repeat(joined("first", hashes), joined("runs", _wide))
+    first = np.concatenate([np.repeat(np.concatenate([hashes(w), hashes(f)]), _wide(r)) for w, f, r in
+                            zip(*(cells[c].to_pylist() for c in ("words", "first", "runs")), strict=True)])
     roots, first = np.unique(np.concatenate([words, first]), return_inverse=True)
     n_roots = np.zeros(len(roots), np.int64)
     n_roots[first[: len(words)]] = n_words
@@ -247,7 +253,8 @@ class Trie:
         self.roots, self.pointers, self.pairs = levels
         self.counts = data[at: at + 8 * int(sizes[3])].view(np.int64)
         self.codes = data[at + 8 * int(sizes[3]):]
-        self.values = np.concatenate([[0], np.exp(low + (high - low) * np.arange(255) / 254)])
+        #: The probability that each code stands for.
+        self.values = np.concatenate([[0], np.exp(low + (high - low) * np.arange(255) / 254)]).astype(np.float32)
 
     def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each word was seen, and how many different words followed."""
@@ -259,12 +266,12 @@ class Trie:
         return counts, followers
 
     def after(self, first: np.ndarray, runs: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """The smoothed probability of each pair; first has one word for each run of pairs."""
+        """The code of each pair's smoothed probability, 0 if it was never seen; first has one word for each run of pairs."""
         root = np.repeat(self.roots.find(_key(first)), runs)
-        out = np.zeros(len(after), np.float32)
+        out = np.zeros(len(after), np.uint8)
         known = np.flatnonzero(root >= 0)
         at = self.pairs.find(root[known].astype(np.uint64) << np.uint64(32) | after[known])
-        out[known[at >= 0]] = self.values[self.codes[at[at >= 0]]]
+        out[known[at >= 0]] = self.codes[at[at >= 0]]
         return out
 
 
@@ -301,10 +308,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 words, first = (np.frombuffer(cell[c], np.uint64) for c in ("words", "first"))
                 after = np.frombuffer(cell["after"], np.uint32)
                 counts, follow = trie.words(words) if trie else (np.zeros(len(words), np.int64),) * 2
-                found = trie.after(first, _wide(cell["runs"]), after) if trie else np.zeros(len(after), np.float32)
+                found = trie.after(np.concatenate([words, first]), _wide(cell["runs"]), after) if trie else np.zeros(len(after), np.uint8)
+                values = trie.values if trie else np.zeros(256, np.float32)
                 for k in np.flatnonzero(np.isin(words, common)):
                     follow[k] = followers[common == words[k]][0]
-                rows.append((cell["shard"], cell["batch"], _narrow(counts), _narrow(follow), found.tobytes(), cell["texts"]))
+                rows.append((cell["shard"], cell["batch"], _narrow(counts), _narrow(follow), values.tobytes() + found.tobytes(), cell["texts"]))
         types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
         return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                         ["shard", "batch", "counts", "follow", "found", "texts"])
@@ -313,10 +321,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         answers = answers.sort_by("shard")
         texts = pa.BufferReader(next(t for t in answers["texts"].to_pylist() if t is not None))
         head, extra = (pa.ipc.open_stream(texts).read_all() for _ in range(2))
-        first, runs, after, n_pairs, owner = map(_wide, extra["header"].to_pylist())
+        steps, runs, after, n_pairs, owner = map(_wide, extra["header"].to_pylist())
         counts, follow = (np.concatenate([_wide(v) for v in answers[c].to_pylist()]) for c in ("counts", "follow"))
-        found = np.concatenate([np.frombuffer(v, np.float32) for v in answers["found"].to_pylist()]).astype(float)
-        first = np.repeat(first, runs)
+        found = np.concatenate([np.frombuffer(v[:1024], np.float32)[np.frombuffer(v, np.uint8, offset=1024)] for v in answers["found"].to_pylist()]).astype(float)
+        first = np.repeat(np.cumsum(steps), runs)
         alone = (counts[after] + 0.1) / (model.tokens + 0.1 * (model.types + 1))
         seen = np.maximum(counts[first], 1)
         paired = np.where(counts[first] > 0, found * model.tokens / seen + DISCOUNT * follow[first] / seen * alone, alone)
