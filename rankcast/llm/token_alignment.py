@@ -32,10 +32,10 @@ from rankcast.llm.workers import prepare
 #: Bytes of text in one fragment.
 RANGE_BYTES = 1 << 16
 #: Bytes of text whose links are counted together before they are sent.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: Fragments joined by one task.
 FAN_IN = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Neither tokenizer joins bytes across a single space between two words.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 _PART = "row long, doc_id long, part long, parts long, skip long, size long, text string"
@@ -52,74 +52,87 @@ class Aligner:
 
         with open(a_file, encoding="utf-8") as file:
             vocab, letters = json.load(file)["model"]["vocab"], byte_letters()
-        self.size_a = {k: len(text) for text, k in vocab.items() if all(c in letters for c in text)}
+        self.size_a = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.size_a[list(vocab.values())] = [len(text) for text in vocab]
         self.encode_a = library_encoder(a_file, special=False)
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
-        self.size_b = [1 if self.b.is_byte(k) else len(p.replace("▁", " ").encode()) for k, p in enumerate(pieces)]
+        self.size_b = np.array([1 if self.b.is_byte(k) else len(p.replace("▁", " ").encode()) for k, p in enumerate(pieces)])
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
+        # A model that changes no character on its own changes no text.
+        letters = "".join(map(chr, [*range(33, 0x2581), *range(0x2582, 0xD800), *range(0xE000, 0x11000)]))
+        self.changes = self.b.normalize(letters) != "▁" + letters
+        # Each id as text with what can follow it: another id, the other tokenizer's ids, a group, a word.
+        self.spelled = [f"{k}{mark}" for mark in ",|;\n" for k in range(max(len(self.size_a), len(pieces)))]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
-        self.counts: list[tuple[int, int, int]] = []
-        self.links: list[list[int]] = []
+        self.unlike: set[int] = set()
+        #: For each word its number of tokens of either kind and of links, and where its links begin.
+        self.counts, self.starts, self.links = np.zeros((0, 3), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def alike(self, text: str) -> bool:
         """Whether the second tokenizer's pieces give back the text."""
-        return "▁" not in text and self.b.normalize(text).replace("▁", " ") == " " + text
+        return "▁" not in text and not (self.changes and self.b.normalize(text).replace("▁", " ") != " " + text)
 
     def words(self, text: str) -> list[str]:
         return _BETWEEN.split(text) if self.by_word else [text]
 
-    def tokens(self, words: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]]]:
-        """For each word after a space: ids of the first tokenizer and where they end, then those of the second."""
-        for ids, b in zip(self.encode_a(" " + w for w in words), self.b.encode(words, num_threads=1), strict=True):
-            a = np.frombuffer(ids, "<u4").tolist()
-            yield a, _ends(a, self.size_a), b, _ends(b, self.size_b)
-
-    def indexes(self, words: list[str]) -> list[int]:
-        """The number of each word, under which its groups, counts and links are kept."""
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        for word, tokens in zip(new, self.tokens(new), strict=True):
-            self.known[word] = self.add(*tokens)
-        return [self.known[w] for w in words]
-
-    def add(self, a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> int:
-        groups, links = _groups(a, ends_a, b, ends_b)
-        self.groups.append(";".join(f"{_ids(x)}|{_ids(y)}" for x, y in groups[:len(links)]))
-        self.counts.append((len(a), len(b), len(links)))
-        self.links.append(links)
-        return len(self.groups) - 1
-
-
-def _ends(ids: list[int], sizes) -> list[int]:
-    at, out = 0, []
-    for k in ids:
-        at += sizes[k]
-        out.append(at)
-    return out
-
-
-def _ids(ids: list[int]) -> str:
-    return ",".join(map(str, ids))
-
-
-def _groups(a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[int]]:
-    """Groups in turn, with a last one of tokens after the last common end, and the pair that closes each closed group."""
-    groups, links, i, j, x, y = [], [], 0, 0, 0, 0
-    while i < len(a) and j < len(b):
-        if ends_a[i] == ends_b[j]:
-            links.append(a[i] << 32 | b[j])
-            groups.append((a[x: i + 1], b[y: j + 1]))
-            x, y = i + 1, j + 1
-            i, j = x, y
-        elif ends_a[i] < ends_b[j]:
-            i += 1
-        else:
-            j += 1
-    return [*groups, (a[x:], b[y:])], links
+    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the first tokenizer for texts in a row, each after a space, and the bytes where they end; then those of the second."""
+        a = np.frombuffer(b"".join(self.encode_a(" " + t for t in texts)), "<u4").astype(np.int64)
+        b = np.concatenate([np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)])
+        return a, np.cumsum(self.size_a[a]), b, np.cumsum(self.size_b[b])
+
+    def learn(self, words: list[str]) -> None:
+        """Work out the words that aren't known yet, all those without outer white space as one text."""
+        new = set(words).difference(self.known)
+        plain = [w for w in new if self.by_word and w and not w[0].isspace() and not w[-1].isspace()]
+        if not self.alike(" ".join(plain)):
+            plain = [w for w in plain if self.alike(w)]
+        for group in (plain, *([w] for w in new.difference(plain))):
+            if not group:
+                continue
+            if not self.alike(" ".join(group)) or group == [""]:
+                self.unlike.add(len(self.groups))
+                self.add([""], np.zeros((1, 3), np.int64), np.zeros(0, np.int64))
+            else:
+                texts = [" ".join(group[k: k + 500]) for k in range(0, len(group), 500)]
+                self.add(*self._aligned(texts, np.cumsum([len(w.encode()) + 1 for w in group])))
+            self.known.update(zip(group, range(len(self.groups) - len(group), len(self.groups)), strict=True))
+
+    def add(self, groups: list[str], counts: np.ndarray, links: np.ndarray) -> None:
+        self.groups += groups
+        self.counts = np.concatenate([self.counts, counts])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts[:, 2])])
+        self.links = np.concatenate([self.links, links])
+
+    def _aligned(self, texts: list[str], stops: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups, counts and links of each word of texts in a row; the words end at stops."""
+        a, ends_a, b, ends_b = self.tokens(texts)
+        common, links = linked(a, ends_a, b, ends_b)
+        counts = np.diff([np.searchsorted(ends, stops, "right") for ends in (ends_a, ends_b, common)], prepend=0, axis=1).T
+        return self.spell(a, ends_a, b, ends_b, common, stops).split("\n")[:-1], counts, links
+
+    def spell(self, a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray, common: np.ndarray, stops: np.ndarray) -> str:
+        """The groups that end at common, in turn; those that end at stops are followed by a line break."""
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        width, last_b = len(self.spelled) // 4, np.isin(ends_b, common)
+        codes = np.concatenate([a + width * np.isin(ends_a, common), b + width * (2 * last_b + np.isin(ends_b, stops))])
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        return "".join(map(self.spelled.__getitem__, codes[order].tolist()))
+
+
+def linked(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where tokens of both kinds end, and the pair that ends at each."""
+    common, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+    return common, a[at_a] << 32 | b[at_b]
+
+
+def _ids(ids: np.ndarray) -> str:
+    return ",".join(map(str, ids.tolist()))
 
 
 def join_fragments(left: tuple, right: tuple) -> tuple:
@@ -235,19 +248,25 @@ def _send(batches: Iterator[pa.RecordBatch], names: tuple[str, str], digests: bo
             if len(aligner.known) > CACHED_WORDS:
                 aligner.forget()
             number += 1
+            texts = [aligner.words(text) if parts == 1 and text else [] for _, _, _, parts, _, _, text in rows]
+            aligner.learn([w for words in texts for w in words])
             units, held = [], []
-            for row, doc_id, part, parts, skip, size, text in rows:
-                own, fragment = (_whole(aligner, text, digests) if parts == 1 else _fragment(aligner, text, skip, skip + size))
+            for (row, doc_id, part, parts, skip, size, text), words in zip(rows, texts, strict=True):
+                own, fragment = _whole(aligner, words, digests) if parts == 1 else _fragment(aligner, text, skip, skip + size)
                 held.append(own)
-                units.append((row, doc_id, part, parts, *(sum(aligner.counts[k][n] for k in own) for n in range(3)), *fragment))
+                units.append([row, doc_id, part, parts, *fragment])
+            sizes = np.array([len(h) for h in held])
             words, at = np.unique(np.concatenate([np.array(h, np.int64) for h in held]), return_inverse=True)
-            links = [aligner.links[k] for k in words.tolist()]
-            starts = np.cumsum([0, *map(len, links)])
-            keys, pair = np.unique(np.array([key for own in links for key in own], np.int64), return_inverse=True)
+            total = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(aligner.counts[words][at], axis=0)])
+            ends = np.cumsum(sizes)
+            for unit, counts in zip(units, (total[ends] - total[ends - sizes]).tolist(), strict=True):
+                unit[4:4] = counts
+            starts = np.concatenate([[0], np.cumsum(aligner.counts[words, 2])])
+            own = np.repeat(aligner.starts[words] - starts[:-1], np.diff(starts)) + np.arange(starts[-1])
+            keys, pair = np.unique(aligner.links[own], return_inverse=True)
             often = np.bincount(at, minlength=len(words))
             n = np.bincount(pair, np.repeat(often, np.diff(starts)), len(keys)).astype(np.int64)
-            ends = np.cumsum([len(h) for h in held])[:-1]
-            table = pa.table([*_record(units, _SENT).columns, pa.array([p.astype(np.uint32).tobytes() for p in np.split(at, ends)], pa.binary())],
+            table = pa.table([*_record(units, _SENT).columns, pa.array([p.astype(np.uint32).tobytes() for p in np.split(at, ends[:-1])], pa.binary())],
                              [*(f.split()[0] for f in _SENT.split(", ")), "words"])
             with pa.BufferOutputStream() as sink:
                 with pa.ipc.new_stream(sink, table.schema) as writer:
@@ -265,33 +284,29 @@ _SENT = ("row long, doc_id long, part long, parts long, n_a long, n_b long, n_gr
          "closed boolean, head_a string, head_b string, body string, tail_a string, tail_b string")
 
 
-def _whole(aligner: Aligner, text: str, digests: bool) -> tuple[list[int], tuple]:
-    """The words of a whole text, and its groups as the body of a fragment."""
-    if not text or not aligner.alike(text):
+def _whole(aligner: Aligner, words: list[str], digests: bool) -> tuple[list[int], tuple]:
+    """The numbers of a whole text's words, and its groups as the body of a fragment."""
+    own = [aligner.known[w] for w in words]
+    if not own or not aligner.unlike.isdisjoint(own):
         return [], (True, "", "", "", "", "")
-    own = aligner.indexes(aligner.words(text))
-    groups = ";".join(map(aligner.groups.__getitem__, own))
+    groups = ";".join(filter(None, map(aligner.groups.__getitem__, own)))
     return own, (True, "", "", hashlib.sha256(groups.encode()).hexdigest() if digests else groups, "", "")
 
 
 def _fragment(aligner: Aligner, text: str, start: int, end: int) -> tuple[list[int], tuple]:
     """The tokens of a text that end after start and not after end, as a word of their own and as a fragment."""
-    tokens: tuple[list[int], ...] = ([], [], [], [])
-    at = 0
-    words = aligner.words(text)
-    for word, (a, ends_a, b, ends_b) in zip(words, aligner.tokens(words), strict=True):
-        for ids, ends, out, out_ends in ((a, ends_a, tokens[0], tokens[1]), (b, ends_b, tokens[2], tokens[3])):
-            for k, e in zip(ids, ends, strict=True):
-                if start < at + e <= end:
-                    out.append(k)
-                    out_ends.append(at + e)
-        at += len(word.encode()) + 1
-    own = aligner.add(*tokens)
-    groups, links = _groups(*tokens)
-    texts = [(_ids(a), _ids(b)) for a, b in groups]
-    if not links:
-        return [own], (False, *texts[0], "", "", "")
-    return [own], (True, *texts[0], ";".join(map("|".join, texts[1:-1])), *texts[-1])
+    a, ends_a, b, ends_b = aligner.tokens([text])
+    inside_a, inside_b = (ends_a > start) & (ends_a <= end), (ends_b > start) & (ends_b <= end)
+    a, ends_a, b, ends_b = a[inside_a], ends_a[inside_a], b[inside_b], ends_b[inside_b]
+    common, links = linked(a, ends_a, b, ends_b)
+    aligner.add([""], np.array([[len(a), len(b), len(links)]]), links)
+    own = [len(aligner.groups) - 1]
+    if not len(common):
+        return own, (False, _ids(a), _ids(b), "", "", "")
+    head_a, head_b, tail_a, tail_b = ends_a <= common[0], ends_b <= common[0], ends_a > common[-1], ends_b > common[-1]
+    middle_a, middle_b = ~head_a & ~tail_a, ~head_b & ~tail_b
+    body = aligner.spell(a[middle_a], ends_a[middle_a], b[middle_b], ends_b[middle_b], common[1:], common[:0]).rstrip(";")
+    return own, (True, _ids(a[head_a]), _ids(b[head_b]), body, _ids(a[tail_a]), _ids(b[tail_b]))
 
 
 def _resolve(key: tuple, sent: pa.Table, told: pa.Table) -> pa.Table:
