@@ -59,17 +59,15 @@ def train_quality(labelled: DataFrame, max_rows: int = 12_000, passes: int = 4,
     """Learn from text and label (0 or 1); returns each bucket's weight and the bias of the log-odds.
 
     About max_rows rows are used, which bounds what the training holds in
-    memory. labelled should also have doc_id, which tells copies of a text apart.
+    memory: their texts, and the features of a few at a time. labelled should also have doc_id, which tells copies of a text apart.
     """
-    bags = training_rows(labelled, max_rows).mapInArrow(_bags, "buckets binary, shares binary, label int").toArrow()
-    labels = np.array(bags["label"].to_pylist(), np.int64)
+    texts = training_rows(labelled, max_rows).toArrow()
+    labels = np.array(texts["label"].to_pylist(), np.int64)
     rng = np.random.default_rng(11)
     vectors, output, bias = rng.normal(0, 0.1, (BUCKETS, VECTOR)).astype(np.float32), np.zeros((VECTOR, 2), np.float32), np.zeros(2, np.float32)
     steps, done = max(len(labels) * passes, 1), 0
     for _ in range(passes):
-        for k in rng.permutation(len(labels)).tolist():
-            buckets = np.frombuffer(bags["buckets"][k].as_py(), np.int32)
-            shares = np.frombuffer(bags["shares"][k].as_py(), np.float32)
+        for k, buckets, shares in _bags(texts["text"], rng.permutation(len(labels))):
             own = vectors[buckets]
             mean = shares @ own
             logits = mean @ output + bias
@@ -84,17 +82,15 @@ def train_quality(labelled: DataFrame, max_rows: int = 12_000, passes: int = 4,
     return (vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        held, shares = [], []
-        for _, rows, buckets, owners in feature_buckets(batch.column(0)):
-            order = np.argsort(owners, kind="stable")
-            for own in np.split(buckets[order], np.cumsum(np.bincount(owners, minlength=rows))[:-1]):
+def _bags(texts: pa.ChunkedArray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The features of texts taken in order: which text, its distinct buckets, and each one's share of its features."""
+    for start in range(0, len(order), 100):
+        chosen = order[start: start + 100]
+        for first, rows, buckets, owners in feature_buckets(texts.take(pa.array(chosen))):
+            by_row = np.argsort(owners, kind="stable")
+            for k, own in enumerate(np.split(buckets[by_row], np.cumsum(np.bincount(owners, minlength=rows))[:-1])):
                 distinct, counts = np.unique(own, return_counts=True)
-                held.append(distinct.astype(np.int32).tobytes())
-                shares.append((counts / max(len(own), 1)).astype(np.float32).tobytes())
-        yield pa.RecordBatch.from_pydict({"buckets": pa.array(held, pa.binary()), "shares": pa.array(shares, pa.binary()),
-                                          "label": batch.column(1).cast(pa.int32())})
+                yield int(chosen[first + k]), distinct, (counts / max(len(own), 1)).astype(np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
