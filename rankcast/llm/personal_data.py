@@ -34,6 +34,13 @@ MIN_SEEDS = 3
 MIN_CREDIBLE = 0.8
 ROUNDS = 3
 CONTEXT = "value:bigint,pattern:string"
+#: Characters of a long text that are read at once. The work on a piece grows with the square of its matches.
+PIECE_CHARS = 8_000
+#: No match goes on from white space to a letter. Without a plus sign there is no phone number, so none goes on
+#: from one dotted number to the next either.
+_CUT = r"\s(?=[A-Za-z])"
+_PIECE = rf"(?s).{{{PIECE_CHARS}}}.*?(?:{_CUT}|\z)|.+"
+_PIECE_NO_PHONE = rf"(?s).{{{PIECE_CHARS}}}.*?(?:{_CUT}|\.[0-9]{{1,3}}\s(?=[0-9]{{1,3}}\.)|\z)|.+"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -71,6 +78,19 @@ def _context(match: Column) -> tuple[Column, Column]:
         " ", word, F.when(match.value.contains("@"), "@"), F.when(match.value.rlike("[A-Za-z]"), "letters")).alias("pattern")
 
 
+def pieces(text: Column) -> Column:
+    """A text in pieces that no match goes across: text, and start and end in code points."""
+    found = F.regexp_extract_all(text, F.when(text.contains("+"), F.lit(_PIECE)).otherwise(F.lit(_PIECE_NO_PHONE)), F.lit(0))
+    sizes = F.transform(F.array(found), lambda parts: F.struct(parts.alias("parts"), F.transform(parts, F.length).alias("sizes")))
+    return F.flatten(F.transform(sizes, lambda p: F.transform(p.parts, lambda part, i: F.struct(
+        part.alias("text"), F.aggregate(F.slice(p.sizes, 1, i), F.lit(0), lambda a, x: a + x).alias("start"),
+        F.aggregate(F.slice(p.sizes, 1, i + 1), F.lit(0), lambda a, x: a + x).alias("end")))))
+
+
+def _is_long() -> Column:
+    return F.length("text") > PIECE_CHARS
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in whole texts.
 
@@ -79,36 +99,46 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     the fixed forms) and spans (these and the ones found by context), one row
     for each input row. A span is start and end in code points, end exclusive,
     and kind, an index into KINDS; spans are in order of start, then kind.
-    Spans of different kinds may overlap. A null text counts as empty.
+    Spans of different kinds may overlap. A null text counts as empty. A long
+    text is read in pieces; a word before a piece is no context for its first span.
     """
     prepare(docs.sparkSession)
-    text = F.col("text")
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    short = keyed.where(~_is_long()).select("doc_id", "row_key", F.lit(0).alias("at"), "text", F.lit(False).alias("part"))
+    long = (keyed.where(_is_long()).dropDuplicates(["row_key"]).select("doc_id", "row_key", F.explode(pieces(F.col("text"))).alias("p"))
+            .select("doc_id", "row_key", F.col("p.start").alias("at"), "p.text", F.lit(True).alias("part")))
+    read = _read(short.union(long.repartition("row_key", "at"))).checkpoint()
+    joined_up = (read.where("part").groupBy("row_key").agg(F.array_sort(F.flatten(F.collect_list("base"))).alias("base")))
+    whole = read.where("not part").select("doc_id", "row_key", "base").unionByName(
+        keyed.where(_is_long()).select("doc_id", "row_key").join(joined_up, "row_key"))
+    span = "array<struct<start:int,kind:int,end:int>>"
+    return (whole.join(_by_context(read), "row_key", "left")
+            .withColumn("spans", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(span))))).drop("more"))
+
+
+def _read(texts: DataFrame) -> DataFrame:
+    """Matches of each text or piece, which begins at `at`: base, seeds (the same with their context) and others."""
+    text, at = F.col("text"), F.col("at")
     hint = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike(r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]"),
             "phone": text.rlike(r"\+[0-9]")}
-    span = "array<struct<start:int,kind:int,end:int>>"
     seeds = [F.when(hint[kind], F.transform(
         F.filter(located(text, PATTERNS[kind]), lambda m: _valid(kind, m.value)),
-        lambda m: F.struct(m.start.alias("start"), F.lit(n).alias("kind"), m.end.alias("end"), *_context(m)))).otherwise(
+        lambda m: F.struct((m.start + at).alias("start"), F.lit(n).alias("kind"), (m.end + at).alias("end"), *_context(m)))).otherwise(
             F.array().cast(f"array<struct<start:int,kind:int,end:int,{CONTEXT}>>"))
         for n, kind in enumerate(KINDS[:4])]
     others = F.when(text.rlike("[0-9]"), F.transform(located(text, IDENTIFIER), lambda m: F.struct(
-        m.start.alias("start"), m.end.alias("end"), *_context(m),
+        (m.start + at).alias("start"), (m.end + at).alias("end"), *_context(m),
         m.value.rlike(f"^(?:[0-9]{{12,19}}|{PATTERNS['ip']})$").alias("failed"))))
-    read = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.array_sort(F.concat(*seeds)).alias("seeds"), others.alias("others"))
+    return (texts.select("doc_id", "row_key", "at", "part", F.array_sort(F.concat(*seeds)).alias("seeds"), others.alias("others"))
             .withColumn("base", F.transform("seeds", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))))
-            .checkpoint())
-    found = _by_context(read)
-    return (read.drop("seeds", "others").join(found, "row_key", "left")
-            .withColumn("spans", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(span))))).drop("more"))
+            .withColumn("others", F.filter("others", lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (b.end > s.start)))))
 
 
 def _by_context(read: DataFrame) -> DataFrame:
     """row_key and more: spans of values that credible patterns point to."""
-    rows = read.dropDuplicates(["row_key"])
+    rows = read.dropDuplicates(["row_key", "at"])
     seeds = rows.select(F.explode("seeds").alias("s")).select("s.pattern", "s.value", F.lit(1).alias("seed"), F.lit(False).alias("failed"))
-    others = (rows.where("size(others) > 0").select("row_key", "base", F.explode("others").alias("s"))
-              .where(~F.exists("base", lambda b: (b.start < F.col("s.end")) & (b.end > F.col("s.start")))).select("row_key", "s.*"))
+    others = rows.where("size(others) > 0").select("row_key", F.explode("others").alias("s")).select("row_key", "s.*")
     edges = (seeds.union(others.select("pattern", "value", F.lit(0), "failed")).groupBy("pattern", "value")
              .agg(F.max("seed").alias("seed"), F.max("failed").alias("failed")).checkpoint())
     values = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
@@ -134,17 +164,30 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     masked as one, under the kind of the first. A null text stays null.
     """
     spans = find_personal_data(docs).where("size(spans) > 0").select("row_key", "spans").dropDuplicates(["row_key"])
-    apart = F.aggregate("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>"), lambda done, s: F.when(
+    keyed = docs.withColumn("row key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    found = keyed.join(spans.select(F.col("row_key").alias("row key"), "spans"), "row key", "left")
+    whole = F.array(F.struct(F.col("text").alias("text"), F.lit(0).alias("start"), F.length("text").alias("end")))
+    parts = F.transform(F.when(_is_long(), pieces(F.col("text"))).otherwise(whole), lambda p: _masked(
+        p.text, F.transform(F.filter("spans", lambda s: (s.start >= p.start) & (s.start < p.end)), lambda s: F.struct(
+            (s.start - p.start).alias("start"), s.kind.alias("kind"), (s.end - p.start).alias("end")))))
+    return found.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))).select(*docs.columns)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """A text with its spans, in order of start, replaced by their kinds."""
+    apart = F.aggregate(spans, F.array().cast("array<struct<start:int,kind:int,end:int>>"), lambda done, s: F.when(
         F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) <= s.start, F.concat(done, F.array(s))).otherwise(
             F.concat(F.slice(done, 1, F.size(done) - 1), F.array(_longer(F.element_at(done, -1), s)))))
     names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
-    pieces = F.transform("apart", lambda s, i: F.concat(
-        F.expr("text").substr(F.when(i > 0, F.get("apart", i - 1).end).otherwise(0) + 1,
-                              s.start - F.when(i > 0, F.get("apart", i - 1).end).otherwise(0)), F.get(names, s.kind)))
-    masked = F.concat(F.array_join(pieces, ""), F.expr("substring(text, element_at(apart, -1).end + 1)"))
-    keyed = docs.withColumn("row key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    return (keyed.join(spans.select(F.col("row_key").alias("row key"), apart.alias("apart")), "row key", "left")
-            .withColumn("text", F.when(F.col("apart").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns))
+
+    def cut(found: Column) -> Column:
+        def before(i: Column) -> Column:
+            return F.when(i > 0, F.get(found, i - 1).end).otherwise(0)
+
+        masked = F.transform(found, lambda s, i: F.concat(text.substr(before(i) + 1, s.start - before(i)), F.get(names, s.kind)))
+        return F.concat(F.array_join(masked, ""), text.substr(before(F.size(found)) + 1, F.length(text)))
+
+    return F.element_at(F.transform(F.array(apart), cut), 1)
 
 
 def joined(spans: Column) -> Column:
