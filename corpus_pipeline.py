@@ -34,10 +34,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     keyed = docs.withColumn("row key", F.xxhash64("doc_id", "text"))
     groups = jaccard_join.jaccard_components(keyed.select(F.col("row key").alias("doc_id"), "text"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row key")
-    firsts = (groups.select(F.col("doc_id").alias("row key"), "component_id").distinct()
-              .join(keyed.select("row key", "doc_id").distinct(), "row key")
-              .groupBy("component_id").agg(F.min_by("row key", order).alias("row key")).select("row key"))
-    return keyed.dropDuplicates(["row key"]).join(firsts, "row key", "left_semi").select(*docs.columns)
+    rows = keyed.groupBy("row key", "doc_id").agg(F.count("*").alias("copies"))
+    placed = groups.select(F.col("doc_id").alias("row key"), "component_id").distinct().join(rows, "row key")
+    firsts = placed.groupBy("component_id").agg(F.min_by("row key", order).alias("first"))
+    # Written, so that their size is known when the texts are read: a short list reaches the texts without moving them.
+    path = new_work_dir(spark, "near-copies")
+    (placed.join(firsts, "component_id").select("row key", (F.col("row key") == F.col("first")).alias("first"), "copies")
+     .where("not first or copies > 1").write.parquet(path))
+    listed = spark.read.parquet(path)
+    repeated = keyed.join(listed.where("first"), "row key", "left_semi").dropDuplicates(["row key"])
+    return keyed.join(listed, "row key", "left_anti").union(repeated).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
