@@ -32,7 +32,7 @@ from rankcast.session import new_work_dir
 #: Text bytes for each shard.
 SHARD_BYTES = 64 << 20
 #: Text bytes whose words and pairs are sent together.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 #: Words with more than this share of a shard's pairs have their successors dealt to all shards. It bounds how many there are.
 MOST_COMMON = 1 << 17
 DISCOUNT = 0.7
@@ -83,14 +83,15 @@ def _short(word: np.ndarray) -> np.ndarray:
 
 def _narrow(numbers: np.ndarray) -> bytes:
     """Whole numbers in little room: all first bytes, then all second bytes and so on, compressed."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return len(numbers).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
+    size = np.min_scalar_type(int(numbers.max(initial=0))).itemsize if not len(numbers) or numbers.min() >= 0 else 8
+    planes = np.ascontiguousarray(numbers.astype("<i8" if size == 8 else f"<u{size}").view(np.uint8).reshape(-1, size).T)
+    return len(numbers).to_bytes(8, "little") + bytes([size]) + pa.compress(memoryview(planes).cast("B") if planes.size else b"", "zstd", asbytes=True)
 
 
 def _wide(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view("<i8").reshape(size)
+    count, size = int.from_bytes(data[:8], "little"), data[8]
+    planes = np.frombuffer(pa.decompress(data[9:], count * size, "zstd", asbytes=True), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view("<i8" if size == 8 else f"<u{size}").reshape(count).astype(np.int64)
 
 
 def _cells(texts: list[np.ndarray], shards: int, common: np.ndarray, batch: int, header: pa.RecordBatch | None) -> pa.RecordBatch:
@@ -113,10 +114,11 @@ def _cells(texts: list[np.ndarray], shards: int, common: np.ndarray, batch: int,
 
     first, after = joined[at], joined[at + 1]
     order = np.lexsort((after, first))
-    first, after, owner = first[order], after[order], np.repeat(np.arange(len(texts)), sizes)[order]
+    first, after, owner = first[order], after[order], np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[order]
+    del joined, starts, at, order  # A batch has millions of tokens, and each of these an entry for every one.
     new = np.ones(len(first), bool)
     new[1:] = (first[1:] != first[:-1]) | (after[1:] != after[:-1])
-    pair = np.cumsum(new) - 1
+    pair = np.cumsum(new, dtype=np.int32) - 1
     n_pairs = np.bincount(pair)
     first, after = first[new], after[new]
     spread, shard = _shard(first, after, shards, common)
@@ -137,8 +139,8 @@ def _cells(texts: list[np.ndarray], shards: int, common: np.ndarray, batch: int,
     if header is not None:
         by_word = np.argsort(words)
         place = lambda w: by_word[np.searchsorted(words, w, sorter=by_word)]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
         owner = owner[np.argsort(rank[pair], kind="stable")]
         extra = [np.diff(place(np.concatenate(opened)), prepend=0), np.concatenate(lengths), place(after), n_pairs[order], owner]
         table = pa.table({"header": pa.array([_narrow(x) for x in extra], pa.binary())})
