@@ -33,12 +33,14 @@ class EliasFano:
     @classmethod
     def pack(cls, values: np.ndarray) -> bytes:
         """Pack rising numbers below 2**63, repeats included."""
-        values = values.astype(np.uint64)
+        values = values.astype(np.uint64, copy=False)
         top = int(values[-1]) if len(values) else 0
         shift = min(56, max(0, (top // max(len(values), 1)).bit_length() - 1))
-        places = (values >> np.uint64(shift)).astype(np.int64) + np.arange(len(values))
+        places = (values >> np.uint64(shift)).view(np.int64)
+        places += np.arange(len(values))
         high = np.zeros(-(-(int(places[-1]) + 2 if len(values) else 1) // 512) * 512, bool)
         high[places] = True
+        del places
         low = np.zeros(cls._low_bytes(len(values), shift), np.uint8)
         for start in range(0, len(values) if shift else 0, 1 << 16):
             bits = (values[start: start + (1 << 16), None] >> np.arange(shift, dtype=np.uint64) & _ONE).astype(np.uint8)

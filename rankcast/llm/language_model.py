@@ -213,26 +213,47 @@ def train_language_model(docs: DataFrame, path: str | None = None) -> LanguageMo
     return LanguageModel(path, shards, tokens, types, dict(zip(common.tolist(), followers.tolist(), strict=True)))
 
 
+def _summed(keys: np.ndarray, n: np.ndarray, parts: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in rising order, each with the sum of its numbers; sorted part by part, which takes less memory."""
+    bounds = np.quantile(keys[:: max(1, len(keys) >> 12)], np.arange(1, parts) / parts, method="lower") if len(keys) else keys
+    part = np.searchsorted(bounds, keys, "right").astype(np.uint8)
+    found, sums = [keys[:0]], [n[:0]]
+    for k in range(parts):
+        at = np.flatnonzero(part == k)
+        at = at[np.argsort(keys[at])]
+        if len(at):
+            own = keys[at]
+            starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            found.append(own[starts])
+            sums.append(np.add.reduceat(n[at], starts))
+    return np.concatenate(found), np.concatenate(sums)
+
+
 def _build(cells: pa.Table, tokens: int, common: np.ndarray) -> tuple[bytes, int, bytes]:
     """A shard's trie, its number of different tokens, and how many followers it has for each common word."""
-    def joined(name: str, read) -> np.ndarray:
-        return np.concatenate([read(v) for v in cells[name].to_pylist()])
-
-    hashes = lambda v: np.frombuffer(v, np.uint64)
-    words, at = np.unique(joined("words", hashes), return_inverse=True)
-    n_words = np.bincount(at, joined("n_words", _wide), len(words)).astype(np.int64)
-    first = np.concatenate([np.repeat(np.concatenate([hashes(w), hashes(f)]), _wide(r)) for w, f, r in
-                            zip(*(cells[c].to_pylist() for c in ("words", "first", "runs")), strict=True)])
-    roots, first = np.unique(np.concatenate([words, first]), return_inverse=True)
+    def each(name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(v.as_buffer(), kind) for chunk in cells[name].chunks for v in chunk]
+
+    def numbers(name: str) -> Iterator[np.ndarray]:
+        return (_wide(v.as_py()) for chunk in cells[name].chunks for v in chunk)
+
+    own, more, after = each("words", np.uint64), each("first", np.uint64), each("after", np.uint32)
+    words, n_words = _summed(np.concatenate(own), np.concatenate([*numbers("n_words")]))
+    roots = np.union1d(words, np.concatenate(more))
     n_roots = np.zeros(len(roots), np.int64)
-    n_roots[first[: len(words)]] = n_words
-    pairs, at = np.unique(first[len(words):].astype(np.uint64) << np.uint64(32) | joined("after", lambda v: np.frombuffer(v, np.uint32)),
-                          return_inverse=True)
-    n = np.bincount(at, joined("n_after", _wide), len(pairs))
-    pointers = np.searchsorted(pairs >> np.uint64(32), np.arange(len(roots) + 1))
+    n_roots[np.searchsorted(roots, words)] = n_words
+    pairs, n, end = np.empty(sum(map(len, after)), np.uint64), np.empty(sum(map(len, after)), np.int64), 0
+    for w, f, runs, a, n_a in zip(own, more, numbers("runs"), after, numbers("n_after"), strict=True):
+        start, end = end, end + len(a)
+        pairs[start:end] = np.repeat(np.searchsorted(roots, np.concatenate([w, f])).astype(np.uint64) << np.uint64(32), runs) | a
+        n[start:end] = n_a
+    pairs, n = _summed(pairs, n)
+    pointers = np.searchsorted(pairs, np.arange(len(roots) + 1, dtype=np.uint64) << np.uint64(32))
     logs = np.log((np.maximum(n, 1) - DISCOUNT) / max(tokens, 1))
+    del n
     low, high = (float(logs.min()), float(logs.max())) if len(logs) else (0.0, 0.0)
     codes = np.rint((logs - low) / max(high - low, 1e-9) * 254 + 1).astype(np.uint8)
+    del logs
     levels = [EliasFano.pack(x) for x in (_key(roots), pointers, pairs)]
     head = np.array([len(x) for x in levels] + [len(roots), len(pairs)], np.int64).tobytes() + np.array([low, high]).tobytes()
     followers = np.zeros(len(common), np.int64)
