@@ -530,6 +530,33 @@ HISTORY_LINES_SQL = (
     "SELECT season, league_id, club_id, name, rank, points, goals_for, goals_against, win, draw, lose, fetch_id "
     "FROM t ANTI JOIN h USING (league_id, season, club_id)")
 
+# Ten bins of training values for each feature, and the live values of each week in them.
+FEATURE_DRIFT_SQL = f"""
+WITH train AS (
+  UNPIVOT (SELECT {", ".join(FEATURES)} FROM standing_history WHERE {complete()})
+  ON {", ".join(FEATURES)} INTO NAME feature VALUE v),
+placed AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY v) AS place,
+                  count(*) OVER (PARTITION BY feature) AS n FROM train),
+bounds AS (SELECT feature, k, v AS bound FROM placed, range(1, 10) r(k) WHERE place = (k * n + 9) // 10),
+live AS (
+  UNPIVOT (SELECT CAST(date_trunc('week', msg_time) AS DATE) AS week_start, {", ".join(FEATURES)}
+           FROM ({EVENT_ROWS_SQL}) e WHERE league_id IS NOT NULL AND name IS NOT NULL AND {complete(label="win")})
+  ON {", ".join(FEATURES)} INTO NAME feature VALUE v),
+p AS (SELECT feature, bin, count(*) AS n FROM (
+        SELECT feature, (SELECT count(*) FROM bounds b WHERE b.feature = t.feature AND b.bound < t.v) AS bin FROM train t)
+      GROUP BY ALL),
+q AS (SELECT week_start, feature, bin, count(*) AS n FROM (
+        SELECT week_start, feature, (SELECT count(*) FROM bounds b WHERE b.feature = t.feature AND b.bound < t.v) AS bin FROM live t)
+      GROUP BY ALL),
+ends AS (SELECT feature, min(v) AS least, max(v) AS greatest, count(*) AS n FROM train GROUP BY feature),
+weeks AS (SELECT week_start, feature, count(*) AS rows, avg(CAST(v < least OR v > greatest AS INT)) AS outside_share
+          FROM live JOIN ends USING (feature) GROUP BY ALL),
+shares AS (SELECT w.*, greatest(coalesce(p.n, 0) / e.n, 0.0001) AS p, greatest(coalesce(q.n, 0) / w.rows, 0.0001) AS q
+           FROM weeks w JOIN ends e USING (feature) CROSS JOIN range(10) r(bin)
+           LEFT JOIN p ON p.feature = w.feature AND p.bin = r.bin
+           LEFT JOIN q ON q.feature = w.feature AND q.week_start = w.week_start AND q.bin = r.bin)
+SELECT week_start, feature, rows, sum((q - p) * ln(q / p)) AS drift, outside_share FROM shares GROUP BY ALL"""
+
 FEED_AND_EVENT_QUERIES = {
     "live_feed_predictions": LIVE_FEED_SQL,
     "serve_chat_commands": CHAT_ANSWERS_SQL,
@@ -544,6 +571,7 @@ FEED_AND_EVENT_QUERIES = {
     "ingest_standings_feed": INGEST_FEED_SQL,
     "ingest_standings_feed_stream": INGEST_FEED_SQL,
     "flatten_standing_events": EVENT_ROWS_SQL,
+    "feature_drift_report": FEATURE_DRIFT_SQL,
     "feed_quality_report": FEED_QUALITY_SQL,
     "reject_corrupt_events": REJECT_EVENTS_SQL,
     "score_standing_stream": SCORED_EVENTS_SQL,
