@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankcast.operators import feed as FD
 from rankcast.operators import model as M
+from rankcast.operators import race as RA
 from rankcast.operators import requests as R
 from rankcast.operators import standings as S
 from rankcast.plans.common import append_run, materialize, output_dir, rank_model, table
@@ -182,3 +183,14 @@ def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     current = S.merge_current(None, standing_rows(spark, data_dir))
     return S.season_projection(current, table(spark, data_dir, "leagues"),
                                rank_model(spark, data_dir))
+
+
+def title_race_odds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the race developed: each club's chances of finishing top and in the
+    bottom three, as of every landed table of a running season.
+
+    Tables with missing or negative values are listed in ``out_dir/left_out``.
+    """
+    tables = materialize(spark, RA.running_tables(standing_rows(spark, data_dir), table(spark, data_dir, "leagues")))
+    append_run(tables.filter("not usable").select(*RA.TABLE, "clubs"), f"{output_dir(spark, 'title-race', out_dir)}/left_out")
+    return RA.title_race(tables)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rankcast.operators import model as M
+from rankcast.operators import selection as SE
 from rankcast.operators.history import feature_profile, load_history
 from rankcast.operators.whatif import prediction_distribution
-from rankcast.plans.common import output_dir, rank_fit, table
+from rankcast.plans.common import materialize, output_dir, rank_fit, table
+from rankcast.sources.sinks import write_table
 
 LOG = logging.getLogger("rankcast")
 
@@ -145,3 +147,23 @@ def random_prediction_distribution(spark: SparkSession, data_dir: str) -> DataFr
 def training_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, nulls, range, mean and spread of the label and each feature."""
     return feature_profile(table(spark, data_dir, "standing_history"))
+
+
+def select_rank_model(spark: SparkSession, data_dir: str, folds: int = 5, model_path: str | None = None) -> DataFrame:
+    """Compare the candidate models on seasons that they were not fitted on,
+    fit the best on all rows, and save it.
+
+    :func:`rankcast.operators.selection.score_in_service` scores with what is
+    saved at ``model_path``, which must not exist yet. Without complete history
+    rows nothing is saved.
+    """
+    rows = _loaded_training_rows(spark, data_dir).withColumn(
+        "fold", F.pmod(F.col("season"), F.lit(folds)).cast("int"))
+    sums = materialize(spark, SE.history_sums(rows))
+    general = materialize(spark, SE.fold_models(SE.training_sums(sums)))
+    by_league = materialize(spark, SE.league_models(SE.training_sums(sums, "league_id")))
+    compared = materialize(spark, SE.candidate_errors(rows, general, by_league))
+    terms = SE.final_terms(compared.filter("chosen").first().candidate, general, by_league)
+    if not general.isEmpty():
+        write_table(terms.coalesce(1), model_path or f"{output_dir(spark, 'selected-model', None)}/terms")
+    return compared
