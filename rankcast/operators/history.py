@@ -295,3 +295,62 @@ def feature_profile(raw: DataFrame, columns=("rank",) + tuple(STATS)) -> DataFra
     return wide.selectExpr(
         f"stack({len(columns)}, {stack_args}) AS "
         "(`column`, non_null, nulls, min_value, max_value, mean, stddev)")
+
+
+def reconcile(feed_tables: DataFrame, history: DataFrame, clubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the history with the feed's final tables, club by club.
+
+    ``feed_tables`` holds the rows of one final table per league-season; other
+    league-seasons are not compared. ``differences`` names the values that the
+    feed has and some history line of the club lacks or has otherwise. Also
+    returns the names of either side that match no club of their league, or
+    several.
+    """
+    key = ["league_id", "season", "club_id"]
+    values = ["rank", *STATS]
+    finals = feed_tables.select("league_id", "season", "fetch_id").distinct()
+    feed = with_club(feed_tables, clubs)
+    lines = with_club(distinct_history(history).join(finals, ["league_id", "season"]), clubs)
+    sides = [side.filter("club_id is null").select(F.lit(name).alias("side"), "league_id", "season", "name").distinct()
+             for name, side in (("feed", feed), ("history", lines))]
+    landed = feed.filter("club_id is not null").groupBy(*key).agg(F.min_by(F.struct(*values), "position").alias("feed"))
+    known = (lines.filter("club_id is not null").groupBy(*key)
+             .agg(F.count(F.lit(1)).alias("history_lines"), *[F.collect_set(F.struct(c)).alias(c) for c in values]))
+
+    def differs(c: str):
+        landed_value = F.col(f"feed.{c}")
+        return F.when(landed_value.isNotNull() & F.exists(c, lambda line: ~line[c].eqNullSafe(landed_value)), F.lit(c))
+
+    both = (landed.join(known, key, "full").join(finals, ["league_id", "season"])
+            .withColumn("differences", F.coalesce(F.array_compact(F.array(*map(differs, values))), F.array().cast("array<string>"))))
+    status = (F.when(F.col("history_lines").isNull(), "only_feed").when(F.col("feed").isNull(), "only_history")
+              .when(F.size("differences") > 0, "differs").otherwise("same"))
+    return (both.select(*key, "fetch_id", status.alias("status"), F.coalesce("history_lines", F.lit(0)).alias("history_lines"), "differences"),
+            sides[0].unionByName(sides[1]))
+
+
+def similar_seasons(standings: DataFrame, history: DataFrame, places: int = 5) -> DataFrame:
+    """For each current standing, the earlier club-seasons of its league that
+    were most like it, game for game, and where those clubs finished.
+
+    Standings and lines without games or with a missing value are left out.
+    Ties go to the later season, then the name, then the better rank.
+    """
+    games = F.col("win") + F.col("draw") + F.col("lose")
+
+    def profiled(rows: DataFrame) -> DataFrame:
+        for c in STATS:
+            rows = rows.filter(F.col(c).isNotNull())
+        return rows.filter(games > 0).withColumn("profile", F.array(*[F.col(c) / games for c in STATS]))
+
+    past = profiled(distinct_history(history)).select(
+        "league_id", F.col("season").alias("past_season"), F.col("name").alias("past_name"),
+        F.col("rank").alias("past_rank"), F.col("profile").alias("past_profile"))
+    squares = F.zip_with("profile", "past_profile", lambda a, b: (a - b) * (a - b))
+    distance = F.round(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)), 9)
+    nearest = Window.partitionBy("league_id", "season", "position").orderBy(
+        "distance", F.col("past_season").desc(), F.col("past_name").asc_nulls_last(), F.col("past_rank").asc_nulls_last())
+    return (profiled(standings).select("league_id", "season", "position", "name", "profile")
+            .join(past, "league_id").filter("past_season < season").withColumn("distance", distance)
+            .withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= places)
+            .select("league_id", "season", "position", "place", "name", "past_season", "past_name", "past_rank", "distance"))

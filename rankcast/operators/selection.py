@@ -50,9 +50,12 @@ def per_game_sums() -> list[Column]:
 
 
 def training_sums(sums: DataFrame, *group: str) -> DataFrame:
-    """Sums of the rows outside each fold, by ``group``, and of all rows for :data:`NOTHING_HELD_OUT`."""
-    names = SUMS + [f"g_{c}" for c in SUMS]
-    own = sums.groupBy("fold", *group).agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMS], *per_game_sums())
+    """Sums of the rows outside each fold, by ``group``, and of all rows for :data:`NOTHING_HELD_OUT`.
+
+    Sums of features per game are only made for all leagues together.
+    """
+    own = sums.groupBy("fold", *group).agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMS], *([] if group else per_game_sums()))
+    names = own.columns[1 + len(group):]
     whole = own.select(F.lit(NOTHING_HELD_OUT).alias("fold"), *group).distinct().select(
         "fold", *group, *[F.lit(0).cast(own.schema[c].dataType).alias(c) for c in names])
     every = Window.partitionBy(*group)

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.operators import alerts as AL
 from rankcast.operators import feed as FD
 from rankcast.operators import model as M
 from rankcast.operators import race as RA
@@ -194,3 +195,18 @@ def title_race_odds(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = materialize(spark, RA.running_tables(standing_rows(spark, data_dir), table(spark, data_dir, "leagues")))
     append_run(tables.filter("not usable").select(*RA.TABLE, "clubs"), f"{output_dir(spark, 'title-race', out_dir)}/left_out")
     return RA.title_race(tables)
+
+
+def club_rank_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts for chats whose clubs moved in the real table.
+
+    Each run appends to ``out_dir/outbox`` the alerts that no earlier run
+    wrote there, for the bot to send. Returns all alerts, sent ones too.
+    """
+    alerts = materialize(spark, AL.rank_alerts(table(spark, data_dir, "chat_requests"), standing_rows(spark, data_dir),
+                                               table(spark, data_dir, "clubs")))
+    outbox = f"{output_dir(spark, 'rank-alerts', out_dir)}/outbox"
+    append_run(alerts.limit(0), outbox)
+    sent = spark.read.schema(alerts.schema).parquet(outbox).select(*AL.ALERT_KEY)
+    append_run(alerts.join(sent, AL.ALERT_KEY, "left_anti"), outbox)
+    return alerts

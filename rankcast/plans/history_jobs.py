@@ -137,3 +137,21 @@ def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's coming final table, from the past seasons of its current clubs."""
     return H.forecast_tables(table(spark, data_dir, "standing_history"), table(spark, data_dir, "clubs"),
                              rank_model(spark, data_dir))
+
+
+def reconcile_history_with_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find wrong and missing history lines by the feed's final tables.
+
+    Names of either side that match no single club go to ``out_dir/unmatched``.
+    """
+    rows = FD.standing_rows(table(spark, data_dir, "feed_fetches"))
+    tables = materialize(spark, S.final_tables(rows, table(spark, data_dir, "leagues")))
+    compared, unmatched = H.reconcile(tables, table(spark, data_dir, "standing_history"), table(spark, data_dir, "clubs"))
+    append_run(unmatched, f"{output_dir(spark, 'reconciled', out_dir)}/unmatched")
+    return compared
+
+
+def similar_past_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precedents for every club's latest standing."""
+    rows = materialize(spark, FD.standing_rows(table(spark, data_dir, "feed_fetches")))
+    return H.similar_seasons(S.latest_tables(rows), table(spark, data_dir, "standing_history"))

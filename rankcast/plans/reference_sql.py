@@ -530,6 +530,55 @@ HISTORY_LINES_SQL = (
     "SELECT season, league_id, club_id, name, rank, points, goals_for, goals_against, win, draw, lose, fetch_id "
     "FROM t ANTI JOIN h USING (league_id, season, club_id)")
 
+_FINAL_FETCHES = (
+    "SELECT league_id, season, fetch_id FROM r JOIN leagues USING (league_id) WHERE season IS NOT NULL AND received_at IS NOT NULL "
+    "GROUP BY league_id, season, fetch_id, received_at HAVING bool_and(coalesce(played = games_per_club, false)) "
+    "QUALIFY row_number() OVER (PARTITION BY league_id, season ORDER BY received_at DESC, fetch_id DESC) = 1")
+_COMPARED = ("rank", *FEATURES)
+
+# Clubs of the last final tables beside their distinct history lines.
+RECONCILE_SQL = f"""
+WITH names AS ({_SINGLE_NAMES}), r AS (SELECT * FROM ({FEED_ROWS_SQL}) WHERE group_no = 1), f AS ({_FINAL_FETCHES}),
+t AS (SELECT r.*, c.club_id FROM r JOIN f USING (league_id, season, fetch_id) {_KNOWN_CLUB.format("r")}
+      QUALIFY row_number() OVER (PARTITION BY r.league_id, season, c.club_id ORDER BY position) = 1),
+h AS (SELECT h.*, c.club_id FROM (SELECT DISTINCT * FROM ({LOADED})) h SEMI JOIN f USING (league_id, season) {_KNOWN_CLUB.format("h")}),
+pairs AS (SELECT league_id, season, club_id, t.position IS NOT NULL AS landed, h.name IS NOT NULL AS known,
+                 {", ".join(f"t.position IS NOT NULL AND h.name IS NOT NULL AND t.{c} IS NOT NULL AND t.{c} IS DISTINCT FROM h.{c} AS d_{c}" for c in _COMPARED)}
+          FROM t FULL JOIN h USING (league_id, season, club_id)),
+clubs_compared AS (SELECT league_id, season, club_id, bool_or(landed) AS landed, count(*) FILTER (WHERE known) AS history_lines,
+                          list_filter([{", ".join(f"CASE WHEN bool_or(d_{c}) THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS differences
+                   FROM pairs GROUP BY ALL)
+SELECT league_id, season, club_id, fetch_id,
+       CASE WHEN history_lines = 0 THEN 'only_feed' WHEN NOT landed THEN 'only_history'
+            WHEN len(differences) > 0 THEN 'differs' ELSE 'same' END AS status, history_lines, differences
+FROM clubs_compared JOIN f USING (league_id, season)"""
+
+# Every earlier line of the league is compared with every latest standing.
+SIMILAR_SEASONS_SQL = f"""
+WITH r AS (SELECT * FROM ({FEED_ROWS_SQL}) WHERE group_no = 1), l AS ({FETCH_FRESHNESS_SQL}),
+s AS (SELECT r.*, win + draw + lose AS games FROM r JOIN l ON r.league_id = l.league_id AND r.season = l.season AND fetch_id = latest_fetch_id
+      WHERE {_FEATURES_KNOWN} AND win + draw + lose > 0),
+h AS (SELECT DISTINCT *, win + draw + lose AS games FROM ({LOADED}) WHERE {_FEATURES_KNOWN} AND win + draw + lose > 0),
+d AS (SELECT s.league_id, s.season, s.position, s.name, h.season AS past_season, h.name AS past_name, h.rank AS past_rank,
+             round(sqrt({" + ".join(f"pow(s.{f} / s.games - h.{f} / h.games, 2)" for f in FEATURES)}), 9) AS distance
+      FROM s JOIN h ON h.league_id = s.league_id AND h.season < s.season)
+SELECT league_id, season, position, CAST(row_number() OVER (
+         PARTITION BY league_id, season, position ORDER BY distance, past_season DESC, past_name, past_rank) AS INTEGER) AS place,
+       name, past_season, past_name, past_rank, distance
+FROM d QUALIFY place <= 5"""
+
+RANK_ALERTS_SQL = f"""
+WITH names AS ({_SINGLE_NAMES}), r AS (SELECT * FROM ({FEED_ROWS_SQL}) WHERE group_no = 1 AND received_at IS NOT NULL
+                                       AND league_id IS NOT NULL AND season IS NOT NULL AND rank IS NOT NULL),
+s AS (SELECT r.*, c.club_id FROM r {_KNOWN_CLUB.format("r")}
+      QUALIFY row_number() OVER (PARTITION BY c.club_id, season, fetch_id ORDER BY position) = 1),
+m AS (SELECT *, lag(rank) OVER (PARTITION BY club_id, season ORDER BY received_at, fetch_id) AS old_rank FROM s),
+q AS (SELECT chat_id, received_at, coalesce(league_id, 135) AS league_id, club_name AS name FROM chat_requests WHERE command = 'predict'),
+w AS (SELECT chat_id, c.club_id, min(received_at) AS followed_at FROM q {_KNOWN_CLUB.format("q")} GROUP BY ALL)
+SELECT chat_id, club_id, season, fetch_id, club_name AS name, received_at AS moved_at, old_rank, rank AS new_rank
+FROM m JOIN w USING (club_id) JOIN (SELECT club_id, club_name FROM clubs) USING (club_id)
+WHERE old_rank <> rank AND followed_at <= received_at"""
+
 # Ten bins of training values for each feature, and the live values of each week in them.
 FEATURE_DRIFT_SQL = f"""
 WITH train AS (
@@ -563,6 +612,9 @@ FEED_AND_EVENT_QUERIES = {
     "streaming_rank_model_refresh": REFITTED_SCORES_SQL,
     "forecast_next_season": FORECAST_SQL,
     "history_lines_from_feed": HISTORY_LINES_SQL,
+    "reconcile_history_with_feed": RECONCILE_SQL,
+    "similar_past_seasons": SIMILAR_SEASONS_SQL,
+    "club_rank_alerts": RANK_ALERTS_SQL,
     "api_error_summary": API_ERROR_SUMMARY_SQL,
     "club_history_by_id": CLUB_HISTORY_BY_ID_SQL,
     "combined_prediction_feed": COMBINED_PREDICTION_FEED_SQL,
