@@ -242,6 +242,15 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert scores[0] > 0.8 > 0.2 > scores[1] and scores[2] == scores[3]
 
 
+def test_languages_of_one_script_differ_by_their_letters(spark):
+    r = random.Random(13)
+    words = {"xx": ["кит", "ток", "рак"], "yy": ["дуб", "нос", "час"], "zz": ["𐐨𐐩𐐪", "𐐫𐐬"]}
+    texts = [(lang, " ".join(r.choices(own, k=20))) for lang, own in words.items() for _ in range(20)]
+    learned = language_id.train_prototypes(spark.createDataFrame(texts, "lang string, text string"))
+    found = language_id.identify_language(table(spark, ["Рак кит", "нос, дуб!", "𐐫𐐬 𐐨𐐩𐐪", "12 👍"]), *learned)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {0: "xx", 1: "yy", 2: "zz", 3: "und"}
+
+
 def test_fingerprints_estimate_and_merge(spark):
     r = random.Random(9)
     words = [str(r.random()) for _ in range(3000)]
