@@ -5,8 +5,8 @@ prefix. It is the longest vocabulary token that ends there and whose pairing
 with the last token before it is stable: merging the bytes of both by rank
 gives back the same two tokens. Storing that token for every prefix and
 following it back from the end yields the ids that merging by rank would give,
-in time that grows with the length alone. All pieces of a batch advance
-together, one byte at a time.
+in time that grows with the length alone. Many pieces of similar length advance
+together, one byte at a time; a few long ones are encoded one by one.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.llm.words import WordEncoder, byte_letters, ship_file, shipped, texts_of
 from rankcast.llm.workers import prepare
 
+#: From so many pieces of similar length on, advancing them together is faster.
+TOGETHER = 64
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -105,6 +108,43 @@ class PairEncoding:
             a, b, at = np.where(undo_a, self.right[a], a)[go], np.where(undo_a, b, self.left[b])[go], at[go]
         return out
 
+    @cached_property
+    def _tables(self) -> tuple:
+        """The tables for one piece at a time, as lists, and a memory of pairs found stable or not."""
+        n = len(self.bytes)
+        rank, left, right = self.rank.tolist(), self.left.tolist(), self.right.tolist()
+        ranks = dict(zip(self.pair_key[:-1].tolist(), self.pair_rank[:-1].tolist(), strict=True))
+
+        @lru_cache(maxsize=1 << 18)
+        def stable(a: int, b: int) -> bool:
+            limit = len(ranks)
+            while True:
+                if ranks.get(a * n + b, limit) < limit:
+                    return False
+                if rank[a] < 0 and rank[b] < 0:
+                    return True
+                if rank[a] > rank[b]:
+                    limit, a = rank[a], right[a]
+                else:
+                    limit, b = rank[b] + 1, left[b]
+
+        return (memoryview(self.next).cast("B").cast("i"), self.longest.tolist(), self.shorter.tolist(), self.length.tolist(), stable)
+
+    def _encode_one(self, piece: bytes) -> bytes:
+        step, longest, shorter, length, stable = self._tables
+        last, state = array("I", bytes(4 * (len(piece) + 1))), 0
+        for end, letter in enumerate(piece, 1):
+            state = step[state * 256 + letter]
+            token = longest[state]
+            while (start := end - length[token]) and not stable(last[start], token):
+                token = shorter[token]
+            last[end] = token
+        found, end = array("I"), len(piece)
+        while end:
+            found.append(last[end])
+            end -= length[last[end]]
+        return np.array(found[::-1], "<u4").tobytes()
+
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece as little-endian 32-bit integers."""
         out: list[bytes] = [b""] * len(pieces)
@@ -115,7 +155,9 @@ class PairEncoding:
             width = int(sizes[order[start]])
             rows = order[start: start + max(1, (8 << 20) // width)]
             rows = rows[(sizes[rows] > 0) & (sizes[rows] * 2 >= min(width, 2 * sizes[rows].max()) - 8)]
-            for k, ids in zip(rows.tolist(), self._encode_rows([pieces[k] for k in rows], sizes[rows]), strict=True):
+            own = [pieces[k] for k in rows]
+            for k, ids in zip(rows.tolist(), map(self._encode_one, own) if len(own) < TOGETHER else self._encode_rows(own, sizes[rows]),
+                              strict=True):
                 out[k] = ids
             start += len(rows)
         return out
