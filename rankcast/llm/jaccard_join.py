@@ -5,9 +5,10 @@ Documents are compared as sets of word shingles. The join is exact:
 1. Documents with equal sets form a class; one member stands for all.
 2. A document can only link if at most (1 - t) of its shingles occur nowhere
    else. A census of hashes, dealt out by hash range, leaves the rest out.
-3. Two linked documents share a shingle among the rarest (1 - t) of either
-   one's. Documents joined by such shingles form blocks, which never link with
-   each other.
+3. Two linked documents differ in a bounded number of shingles. If shingles are
+   dealt into more parts than that, some part is the same in both. Documents
+   joined by equal parts form blocks, which never link with each other. A few
+   shingles that two texts share by chance do not join them.
 4. In each block, signature trees find the links. A node holds the OR of its
    members' token bitmaps and the range of their set sizes; two trees are
    descended together, and a pair of nodes is dropped once the largest overlap
@@ -39,6 +40,8 @@ CENSUS_SHARE = 1 / 3
 SLOTS = 1 << 25
 #: Shingles that one task of the tree join holds on either side.
 CHUNK_TOKENS = 4_000_000
+#: Shingles that are dealt into parts at once.
+SLICE_TOKENS = 1_000_000
 LEAF = 32
 
 
@@ -60,7 +63,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     classes = (profiles.where("may_link and doc_id is not null").groupBy("set_hash")
                .agg(F.min("doc_id").alias("representative")))
     sets = _sets(docs, classes, shingle_words).checkpoint()
-    blocks = connected_components(_shared_rare(sets, percent))
+    blocks = connected_components(_shared_parts(sets, percent))
     links = _tree_links(sets.join(blocks.withColumnRenamed("component", "block"), sets.doc_id == F.col("node")), percent)
     copies = (profiles.where("may_link and doc_id is not null").join(classes, "set_hash")
               .select(F.col("doc_id").alias("a"), F.col("representative").alias("b")))
@@ -113,16 +116,53 @@ def _sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
             .dropDuplicates(["doc_id", "set_hash"]).select("doc_id", "tokens"))
 
 
-def _shared_rare(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges a, b between documents and the first holder of each shingle among their rarest."""
-    tokens = sets.select("doc_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    shared = (tokens.groupBy("token").agg(F.count("*").alias("df"), F.min("doc_id").alias("first")).where("df > 1"))
-    rare = (tokens.join(shared, "token").groupBy("doc_id", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("df", "token", "first"))).alias("held")))
-    # A set links only if it shares ceil(t * n) of its n shingles, so one of any n - ceil(t * n) + 1.
-    prefix = F.expr(f"n - cast(ceil({percent} * n / 100.0) as int) + 1 - (n - size(held))")
-    return (rare.where(prefix > 0).select(F.col("doc_id").alias("a"), F.explode(F.slice("held", 1, prefix)).alias("s"))
-            .select("a", F.col("s.first").alias("b")).distinct())
+def _shared_parts(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges a, b between documents and the first holder of each part that several hold."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            sizes, tokens = lists.value_lengths().to_numpy(), lists.flatten().to_numpy().view(np.uint64)
+            ends = np.cumsum(sizes, dtype=np.int64)
+            row = 0
+            while row < len(sizes):
+                before = int(ends[row] - sizes[row])
+                end = max(row + 1, int(np.searchsorted(ends, before + SLICE_TOKENS, "right")))
+                for later in (0, 1):
+                    owner, part = part_hashes(sizes[row:end], tokens[before: ends[end - 1]], percent, later)
+                    yield pa.RecordBatch.from_pydict({"a": batch.column(0).take(pa.array(owner + row)), "part": part.view(np.int64)})
+                row = end
+
+    parts = sets.select("doc_id", "tokens").mapInArrow(read, "a long, part long")
+    shared = parts.groupBy("part").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    return parts.join(shared, "part").where("a != b").select("a", "b").distinct()
+
+
+def part_hashes(sizes: np.ndarray, tokens: np.ndarray, percent: int, later: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal each set's tokens into parts; return the set's index and a hash for each part.
+
+    Sets are of one or more tokens and lie in tokens one after the other. Sizes
+    fall into classes so wide that linked sets are of one class or of
+    neighbouring ones. All sets of a class are dealt into the same number of
+    parts, and again (later = 1) as those of the next class are. Two linked sets
+    have a hash in common.
+    """
+    bounds = [1]
+    while len(bounds) < 3 or bounds[-3] <= sizes.max():
+        bounds.append(bounds[-1] * 100 // percent + 1)
+    own = np.searchsorted(bounds, sizes, "right") - 1 + later
+    differ = 2 * (np.array(bounds)[own + 1] - 1) * (100 - percent) // (100 + percent)
+    # More parts than needed, as parts without tokens say nothing. Only a set with too many of them needs their hashes.
+    spare = np.where(differ, 3 + differ // 16, 1)
+    count = differ + spare
+    start = np.cumsum(count) - count
+    at = np.repeat(start, sizes) + (mix(tokens) % np.repeat(count, sizes).astype(np.uint64)).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), count)
+    sums = np.zeros(len(owner), np.uint64)
+    np.add.at(sums, at, mix(tokens + np.uint64(1)))
+    filled = np.bincount(at, minlength=len(owner)) > 0
+    needed = filled | (count - np.add.reduceat(filled, start, dtype=np.int64) >= spare)[owner]
+    name = mix((np.arange(len(owner)) - start[owner] + (own[owner] << 40)).astype(np.uint64))
+    return owner[needed], mix(sums + name)[needed]
 
 
 def _tree_links(members: DataFrame, percent: int) -> DataFrame:

@@ -72,6 +72,29 @@ def test_near_copies_match_brute_force(spark):
     assert got == {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
+def test_a_few_common_shingles_do_not_join_blocks(spark):
+    # Each set shares a tenth of its tokens with the next one, far too little for a link.
+    chain = [(k, list(range(90 * k, 90 * k + 100))) for k in range(200)]
+    copies = [(1000 + k, [*tokens[4:], -k - 1]) for k, tokens in chain[:20]]
+    edges = jaccard_join._shared_parts(spark.createDataFrame(chain + copies, "doc_id long, tokens array<long>"), 85)
+    assert {(r.a, r.b) for r in edges.collect()} == {(1000 + k, k) for k in range(20)}
+
+
+def test_linked_sets_have_an_equal_part():
+    r = np.random.default_rng(5)
+    for size in (1, 2, 6, 7, 12, 13, 20, 41, 100, 700):
+        for percent in (50, 85, 100):
+            for cut in range(0, size // 2 + 1, max(size // 20, 1)):
+                own = r.integers(0, 2**63, size + cut // 2 + 1).astype(np.uint64)
+                a, b = own[:size], own[cut: size + int(r.integers(0, cut // 2 + 1))]
+                if len(b) and (100 + percent) * (size - cut) >= percent * (len(a) + len(b)):
+                    held = [set(), set()]
+                    for later in (0, 1):
+                        owner, part = jaccard_join.part_hashes(np.array([len(a), len(b)]), np.concatenate([a, b]), percent, later)
+                        held = [held[k] | set(part[owner == k].tolist()) for k in (0, 1)]
+                    assert held[0] & held[1], (size, percent, cut)
+
+
 def test_encoding_matches_the_library_and_decodes(spark):
     tokenizers = pytest.importorskip("tokenizers")
     r = random.Random(3)
