@@ -82,9 +82,17 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`append_batch` wrote, each micro-batch once."""
-    log = spark.read.parquet(path)
-    last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(last, ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    return _last_attempts(spark.read.parquet(path), ["batch_id"])
+
+
+def _last_attempts(log: DataFrame, batch: list[str]) -> DataFrame:
+    """Rows of the last attempt at each micro-batch.
+
+    There is one attempt to find for each micro-batch, so their list goes to the
+    rows. The other way round, all rows of a micro-batch would meet in one task.
+    """
+    last = log.groupBy(*batch).agg(F.max("attempt").alias("attempt"))
+    return log.join(F.broadcast(last), [*batch, "attempt"]).drop(*batch, "attempt")
 
 
 # The shared prediction index: predictions of every job in one shape. ``entry`` tells
@@ -109,6 +117,4 @@ def append_to_index(df: DataFrame, index_dir: str, source: str, batch_id: int) -
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
     """Every row of the shared index, of all jobs, each micro-batch once."""
-    log = spark.read.parquet(index_dir)
-    last = log.groupBy("job", "batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(last, ["job", "batch_id", "attempt"]).drop("job", "batch_id", "attempt")
+    return _last_attempts(spark.read.parquet(index_dir), ["job", "batch_id"])

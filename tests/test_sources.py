@@ -2,9 +2,11 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from rankcast.operators import feed as FD
 from rankcast.operators.history import load_history
-from rankcast.sources.sinks import write_events, write_table
+from rankcast.sources.sinks import append_batch, read_batches, write_events, write_table
 from rankcast.sources.tables import read_history_csv
 
 
@@ -42,3 +44,16 @@ def test_events_round_trip(spark, workdir):
     assert event["@timestamp"] == "2024-08-01T10:00:00.000Z"
     assert standing["team"]["name"] == 'Ñolö "Q"' and standing["all"]["goals"]["for"] == 5
     assert event["response"]["league"]["id"] == 7 and event["parameters"]["season"] == "2021"
+
+
+def test_rows_of_one_micro_batch_are_read_by_several_tasks(spark, workdir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (5, 40):
+            append_batch(spark.range(0, rows, 1, 4), workdir, 0)
+        got = read_batches(spark, workdir).select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.id for r in got) == list(range(40))
+    assert len({r.task for r in got}) > 1
