@@ -19,9 +19,18 @@ everything else.
 
 from __future__ import annotations
 
+import sys
+from hashlib import md5
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Executors run draw_lines without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def line_hash(seed: int, keys: list[Column]) -> Column:
     """MD5 hex digest of ``seed:key...``: the randomness of one stat line."""
     return F.md5(F.concat_ws(":", F.lit(seed).cast("string"), *[k.cast("string") for k in keys]))
@@ -56,3 +65,18 @@ def draw_line(seed: int, keys: list[Column], games: int = 38,
     line["goals_for"] = F.pmod(hex_int(digest, 16, 8), F.lit(goal_bound)).cast("int")
     line["goals_against"] = F.pmod(hex_int(digest, 24, 8), F.lit(goal_bound)).cast("int")
     return line
+
+
+def draw_lines(keys: list[bytes], games: int = 38, goal_bound: int = 100) -> dict[str, np.ndarray]:
+    """The lines that :func:`draw_line` draws, inside a task: one for each
+    ``seed:key...``, as arrays."""
+    high, low = np.frombuffer(b"".join([md5(key).digest() for key in keys]), ">u8").astype(np.uint64).reshape(-1, 2).T
+    index = (high >> np.uint64(4)) % np.uint64(triple_count(games))
+    b = 2 * games + 3
+    win = np.floor((b - np.sqrt(b * b - 8.0 * index)) / 2).astype(np.int64)
+    draw = index.astype(np.int64) - (b * win - win * win) // 2
+    goals_for = (high & np.uint64(15)) << np.uint64(28) | low >> np.uint64(36)
+    goals_against = low >> np.uint64(4) & np.uint64(2**32 - 1)
+    return {"win": win, "draw": draw, "lose": games - win - draw,
+            "goals_for": (goals_for % np.uint64(goal_bound)).astype(np.int64),
+            "goals_against": (goals_against % np.uint64(goal_bound)).astype(np.int64)}

@@ -7,15 +7,23 @@ serve a table of requests and a stream of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import clamp_rank, default_league, league_points, trim_ws
-from rankcast.functions.draws import draw_line, triple_count
+from rankcast.functions.draws import draw_line, draw_lines, triple_count
 from rankcast.operators.model import RankModel
 from rankcast.operators.requests import (DEFAULT_LEAGUE, DEFAULT_SCENARIO_SEASON, STAT_COLUMNS,
                                          of_command, stats_given, valid_predicts)
 
+# Executors run place_counts without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def random_stats(seed: int, keys: list, games: int = 38, goal_bound: int = 100) -> dict:
     return draw_line(seed, keys, games, goal_bound)
@@ -100,43 +108,63 @@ def simulated_position_odds(requests: DataFrame, clubs: DataFrame, model: RankMo
     table by raw prediction, ties by club id; per request and club the result
     gives the scenario count, the mean predicted position, and the shares of
     scenarios finishing first, in the top ``top`` and in the bottom
-    ``bottom``. Only the numeric keys and the prediction are shuffled and
-    sorted, per (request, scenario), a table of one league's clubs; league,
-    season and club name are attached to the per-club summary at the end.
+    ``bottom``. A request is one row with its league's clubs until its
+    scenarios have been drawn, ordered and counted, so no drawn line is ever
+    shuffled; requests are dealt over all shuffle partitions for it.
     """
-    sims = of_command(requests, "simulate").select(
+    sims = of_command(requests, "simulate").filter("request_id is not null").select(
         "request_id",
         default_league("league_id", default_league_id).alias("league_id"),
         F.coalesce(F.col("season"), F.lit(default_season)).alias("season"))
-    roster = clubs.filter(F.col("in_current_season")).select("league_id", "club_id")
-    pairs = (sims.join(roster, "league_id").select("request_id", "club_id")
-             .withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(scenarios))))
-             .repartition("request_id", "scenario"))
-    scenario = F.when(F.col("scenario") > 1, F.col("scenario"))
-    drawn = random_stats(seed, [F.col("request_id"), F.col("club_id"), scenario],
-                         games, goal_bound)
-    lines = pairs.select("request_id", "scenario", "club_id",
-                         *[drawn[c].alias(c) for c in STAT_COLUMNS])
-    lines = lines.withColumn("points", league_points().cast("int"))
-    predicted = lines.select("request_id", "scenario", "club_id",
-                             model.prediction().alias("raw_prediction"))
-    table = Window.partitionBy("request_id", "scenario").orderBy("raw_prediction", "club_id")
-    size = Window.partitionBy("request_id", "scenario")
-    placed = (predicted.withColumn("position", F.row_number().over(table))
-              .withColumn("clubs", F.count(F.lit(1)).over(size)))
-    odds = (placed.groupBy("request_id", "club_id")
-            .agg(F.count(F.lit(1)).alias("scenarios"),
-                 F.avg("position").alias("mean_position"),
-                 F.avg((F.col("position") == 1).cast("double")).alias("title_share"),
-                 F.avg((F.col("position") <= top).cast("double")).alias("top_share"),
-                 F.avg((F.col("position") > F.col("clubs") - bottom).cast("double"))
-                 .alias("bottom_share")))
+    roster = (clubs.filter(F.col("in_current_season")).groupBy("league_id")
+              .agg(F.sort_array(F.collect_list(F.struct("club_id"))).alias("clubs")))
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = sims.join(roster, "league_id").repartition(tasks)
+    intercept, weights = float(model.intercept), dict(zip(model.features, map(float, model.weights)))
+
+    @F.pandas_udf("placed array<bigint>, first array<bigint>, top array<bigint>, bottom array<bigint>")
+    def counts(keys: pd.Series) -> pd.DataFrame:
+        found = [place_counts(own, intercept, weights, scenarios, games, goal_bound, top, bottom) for own in keys]
+        return pd.DataFrame(found, columns=["placed", "first", "top", "bottom"], dtype=object)
+
+    keys = F.transform("clubs", lambda c: F.concat_ws(":", F.lit(str(seed)), F.col("request_id").cast("string"),
+                                                      c["club_id"].cast("string")))
+    placed = (asked.withColumn("counts", counts(keys))
+              .select("request_id", "league_id", "season", F.inline(F.arrays_zip(
+                  F.col("clubs.club_id").alias("club_id"), *[F.col(f"counts.{c}").alias(c) for c in ("placed", "first", "top", "bottom")]))))
+    drawn = F.count(F.lit(1)) * scenarios
+    odds = (placed.groupBy("request_id", "league_id", "season", "club_id")
+            .agg(drawn.alias("scenarios"), (F.sum("placed") / drawn).alias("mean_position"),
+                 (F.sum("first") / drawn).alias("title_share"), (F.sum("top") / drawn).alias("top_share"),
+                 (F.sum("bottom") / drawn).alias("bottom_share")))
     names = clubs.select("club_id", F.col("club_name").alias("name"))
-    return (odds.join(sims, "request_id").join(names, "club_id")
+    return (odds.join(names, "club_id")
             .select("request_id", "league_id", "season", "club_id", "name", "scenarios",
                     "mean_position", "title_share", "top_share", "bottom_share"))
 
 
+def place_counts(keys: list[str], intercept: float, weights: dict[str, float], scenarios: int, games: int,
+                 goal_bound: int, top: int, bottom: int) -> tuple[np.ndarray, ...]:
+    """For each club of one league, over all scenarios: the sum of its
+    positions, and how often it is first, in the top and in the bottom.
+
+    ``keys`` are the clubs' draw keys in order of club id, which settles ties.
+    The first scenario draws by them alone, each later one adds its number.
+    """
+    own = [key.encode() for key in keys]
+    ends = [b"", *(b":%d" % k for k in range(2, scenarios + 1))]
+    line = draw_lines([key + end for end in ends for key in own], games, goal_bound)
+    line["points"] = 3 * line["win"] + line["draw"]
+    predicted = np.full(len(ends) * len(own), intercept)
+    for name, weight in weights.items():
+        predicted = predicted + weight * line[name]
+    order = np.argsort(predicted.reshape(len(ends), len(own)), axis=1, kind="stable")
+    position = np.empty_like(order)
+    np.put_along_axis(position, order, np.arange(1, len(own) + 1)[None, :], axis=1)
+    return (position.sum(axis=0), (position == 1).sum(axis=0), (position <= top).sum(axis=0),
+            (position > len(own) - bottom).sum(axis=0))
+
+
 def prediction_distribution(spark: SparkSession, model: RankModel, games: int = 38,
                             goal_bound: int = 100, buckets: int = 20) -> DataFrame:
     """Exact distribution of the clamped, rounded prediction over every

@@ -108,3 +108,15 @@ def test_position_odds_match_brute_force(spark):
         assert np.isclose(r.bottom_share, (g.position > 4).mean())
     one = W.simulate_season(df, clubs, model, seed=4).collect()
     assert len(one) == 12 and "scenario" not in one[0].asDict()
+
+
+def test_position_odds_shuffle_no_drawn_lines(spark):
+    clubs = spark.createDataFrame([(k, 135, f"Club {k}", True) for k in range(4)],
+                                  "club_id bigint, league_id bigint, club_name string, in_current_season boolean")
+    df = spark.createDataFrame([req(1, "simulate")], REQ)
+    odds = W.simulated_position_odds(df, clubs, RankModel(FEATURES, 10.0, (0.0,) * 6), scenarios=5)
+    plan = odds._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "scenario#" not in plan
+    # All predictions are equal, so the clubs finish in order of their ids.
+    assert {r.club_id: (r.scenarios, r.mean_position, r.title_share) for r in odds.collect()} == {
+        k: (5, k + 1.0, float(k == 0)) for k in range(4)}
