@@ -6,9 +6,10 @@ Documents are compared as sets of word shingles. The join is exact:
 2. A document can only link if at most (1 - t) of its shingles occur nowhere
    else. A census of hashes, dealt out by hash range, leaves the rest out.
 3. Two linked documents differ in a bounded number of shingles. If shingles are
-   dealt into more parts than that, some part is the same in both. Documents
-   joined by equal parts form blocks, which never link with each other. A few
-   shingles that two texts share by chance do not join them.
+   dealt into more parts than that, some parts are the same in both, also one
+   that is not among the most frequent parts of either. Documents joined by such
+   parts form blocks, which never link with each other. Neither a few shingles
+   that two texts share by chance nor a passage that many quote joins them.
 4. In each block, signature trees find the links. A node holds the OR of its
    members' token bitmaps and the range of their set sizes; two trees are
    descended together, and a pair of nodes is dropped once the largest overlap
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcast.llm.census import repeated_hashes
@@ -40,6 +41,8 @@ CENSUS_SHARE = 1 / 3
 SLOTS = 1 << 25
 #: Shingles that one task of the tree join holds on either side.
 CHUNK_TOKENS = 4_000_000
+#: Shingles of small blocks that are joined in one task.
+GROUP_TOKENS = 250_000
 #: Shingles that are dealt into parts at once.
 SLICE_TOKENS = 1_000_000
 LEAF = 32
@@ -117,7 +120,12 @@ def _sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_parts(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges a, b between documents and the first holder of each part that several hold."""
+    """Edges a, b between documents and the first holder of each part that several hold.
+
+    Linked sets have many parts in common, so the rarest of these is left if
+    each set gives up its most frequent parts, one fewer than that. A passage
+    that many documents quote therefore joins none of them.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(1)
@@ -127,56 +135,74 @@ def _shared_parts(sets: DataFrame, percent: int) -> DataFrame:
             while row < len(sizes):
                 before = int(ends[row] - sizes[row])
                 end = max(row + 1, int(np.searchsorted(ends, before + SLICE_TOKENS, "right")))
+                own = tokens[before: ends[end - 1]]
+                # Documents may share an id, so their sets are told apart by their tokens too.
+                name = np.add.reduceat(mix(own), ends[row:end] - sizes[row:end] - before) >> np.uint64(34) << np.uint64(1)
                 for later in (0, 1):
-                    owner, part = part_hashes(sizes[row:end], tokens[before: ends[end - 1]], percent, later)
-                    yield pa.RecordBatch.from_pydict({"a": batch.column(0).take(pa.array(owner + row)), "part": part.view(np.int64)})
+                    owner, part, spare = part_hashes(sizes[row:end], own, percent, later)
+                    yield pa.RecordBatch.from_pydict({
+                        "a": batch.column(0).take(pa.array(owner + row)), "dealt": (name.astype(np.int32) + np.int32(later))[owner],
+                        "spare": spare[owner].astype(np.int32), "part": part.view(np.int64)})
                 row = end
 
-    parts = sets.select("doc_id", "tokens").mapInArrow(read, "a long, part long")
-    shared = parts.groupBy("part").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    return parts.join(shared, "part").where("a != b").select("a", "b").distinct()
+    parts = sets.select("doc_id", "tokens").mapInArrow(read, "a long, dealt int, spare int, part long")
+    held = parts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1")
+    frequent_first = Window.partitionBy("a", "dealt").orderBy(F.desc("holders"), F.desc("part"))
+    rare = (parts.join(held, "part").withColumn("place", F.row_number().over(frequent_first)).where("place > spare")
+            .select("a", "part").checkpoint())
+    shared = rare.groupBy("part").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    return rare.join(shared, "part").where("a != b").select("a", "b").distinct()
 
 
-def part_hashes(sizes: np.ndarray, tokens: np.ndarray, percent: int, later: int) -> tuple[np.ndarray, np.ndarray]:
-    """Deal each set's tokens into parts; return the set's index and a hash for each part.
+def part_hashes(sizes: np.ndarray, tokens: np.ndarray, percent: int, later: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal each set's tokens into parts; return the set's index and a hash for each part, and how many each set can spare.
 
     Sets are of one or more tokens and lie in tokens one after the other. Sizes
     fall into classes so wide that linked sets are of one class or of
     neighbouring ones. All sets of a class are dealt into the same number of
-    parts, and again (later = 1) as those of the next class are. Two linked sets
-    have a hash in common.
+    parts, and again (later = 1) as those of the next class are. In any one
+    order of all parts, two linked sets still have a hash in common when each
+    gives up the last ones that it can spare.
     """
     bounds = [1]
     while len(bounds) < 3 or bounds[-3] <= sizes.max():
         bounds.append(bounds[-1] * 100 // percent + 1)
     own = np.searchsorted(bounds, sizes, "right") - 1 + later
     differ = 2 * (np.array(bounds)[own + 1] - 1) * (100 - percent) // (100 + percent)
-    # More parts than needed, as parts without tokens say nothing. Only a set with too many of them needs their hashes.
-    spare = np.where(differ, 3 + differ // 16, 1)
-    count = differ + spare
+    # Linked sets have at least `equal` parts in common.
+    equal = np.where(differ, 3 + differ // 2, 1)
+    count = differ + equal
     start = np.cumsum(count) - count
     at = np.repeat(start, sizes) + (mix(tokens) % np.repeat(count, sizes).astype(np.uint64)).astype(np.int64)
     owner = np.repeat(np.arange(len(sizes)), count)
     sums = np.zeros(len(owner), np.uint64)
     np.add.at(sums, at, mix(tokens + np.uint64(1)))
-    filled = np.bincount(at, minlength=len(owner)) > 0
-    needed = filled | (count - np.add.reduceat(filled, start, dtype=np.int64) >= spare)[owner]
+    empty = np.bincount(at, minlength=len(owner)) == 0
+    # Parts without tokens say nothing. They come last in the order, by their number, and are given up first.
+    before = np.cumsum(empty) - empty
+    empties = np.add.reduceat(empty, start, dtype=np.int64)
+    needed = ~empty | (before - before[start][owner] <= (empties - equal)[owner])
     name = mix((np.arange(len(owner)) - start[owner] + (own[owner] << 40)).astype(np.uint64))
-    return owner[needed], mix(sums + name)[needed]
+    return owner[needed], mix(sums + name)[needed], np.maximum(equal - 1 - empties, 0)
 
 
 def _tree_links(members: DataFrame, percent: int) -> DataFrame:
     """Edges a, b that connect the documents of each block as their links do."""
-    chunks = (members.groupBy("block").agg(F.ceil(F.sum(F.size("tokens")) / CHUNK_TOKENS).cast("int").alias("chunks")))
+    sizes = members.groupBy("block").agg(F.sum(F.size("tokens")).alias("size")).checkpoint()
+    # Most blocks are a few documents; many of them go to a task at once.
+    groups = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // GROUP_TOKENS
+    chunks = sizes.select("block", F.ceil(F.col("size") / CHUNK_TOKENS).cast("int").alias("chunks"),
+                          F.when(F.col("size") < GROUP_TOKENS, F.pmod(F.xxhash64("block"), F.lit(groups))).otherwise(-1).alias("group"))
     dealt = (members.join(chunks, "block").withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), chunks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-             .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "tokens"))
+             .select("group", F.when(F.col("group") < 0, F.col("block")).alias("large"), F.least("own", "other").alias("i"),
+                     F.greatest("own", "other").alias("j"), "block", "doc_id", "tokens"))
 
     def join(cell: pd.DataFrame) -> pd.DataFrame:
-        a, b = SignatureTree.links(cell.doc_id.to_numpy(), cell.tokens.tolist(), percent)
-        return pd.DataFrame({"a": a, "b": b})
+        found = [SignatureTree.links(block.doc_id.to_numpy(), block.tokens.tolist(), percent) for _, block in cell.groupby("block")]
+        return pd.DataFrame({"a": [x for a, _ in found for x in a], "b": [x for _, b in found for x in b]}, dtype="int64")
 
-    return dealt.groupBy("block", "i", "j").applyInPandas(join, "a long, b long")
+    return dealt.groupBy("group", "large", "i", "j").applyInPandas(join, "a long, b long")
 
 
 class SignatureTree:

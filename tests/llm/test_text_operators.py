@@ -82,6 +82,15 @@ def test_a_few_common_shingles_do_not_join_blocks(spark):
     assert linked <= found and len(found - linked) < 10
 
 
+def test_a_passage_that_many_quote_does_not_join_blocks(spark):
+    # A third of each set's tokens is the same passage; only the copies are near enough to link.
+    quoting = [(k, [*range(60), *range(1000 * k + 1000, 1000 * k + 1120)]) for k in range(300)]
+    copies = [(1000 + k, [*tokens[:-6], -k - 1]) for k, tokens in quoting[:20]]
+    edges = jaccard_join._shared_parts(spark.createDataFrame(quoting + copies, "doc_id long, tokens array<long>"), 80)
+    found, linked = {(r.a, r.b) for r in edges.collect()}, {(1000 + k, k) for k in range(20)}
+    assert linked <= found and len(found - linked) < 10
+
+
 def test_linked_sets_have_an_equal_part():
     r = np.random.default_rng(5)
     for size in (1, 2, 6, 7, 12, 13, 20, 41, 100, 700):
@@ -92,8 +101,9 @@ def test_linked_sets_have_an_equal_part():
                 if len(b) and (100 + percent) * (size - cut) >= percent * (len(a) + len(b)):
                     held = [set(), set()]
                     for later in (0, 1):
-                        owner, part = jaccard_join.part_hashes(np.array([len(a), len(b)]), np.concatenate([a, b]), percent, later)
-                        held = [held[k] | set(part[owner == k].tolist()) for k in (0, 1)]
+                        owner, part, spare = jaccard_join.part_hashes(np.array([len(a), len(b)]), np.concatenate([a, b]), percent, later)
+                        # Each set gives up the last parts that it can spare, here in order of their hashes.
+                        held = [held[k] | set(np.sort(part[owner == k])[: max((owner == k).sum() - spare[k], 0)].tolist()) for k in (0, 1)]
                     assert held[0] & held[1], (size, percent, cut)
 
 
