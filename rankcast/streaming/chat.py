@@ -24,8 +24,9 @@ from rankcast.operators import model as M
 from rankcast.operators import requests as R
 from rankcast.operators import standings as S
 from rankcast.operators import whatif as W
-from rankcast.plans.common import output_dir, rank_fit, table
+from rankcast.plans.common import append_run, output_dir, rank_fit, table
 from rankcast.plans.feed_jobs import ANALYZE_COLUMNS
+from rankcast.session import new_work_dir
 from rankcast.sources.sinks import append_to_index, index_rows, read_index
 from rankcast.sources.streams import read_stream
 from rankcast.sources.tables import table_path
@@ -110,11 +111,16 @@ def serve_chat(spark: SparkSession, requests: str, fetches: str, clubs: DataFram
 
 def chat_answers(spark: SparkSession, out_dir: str) -> DataFrame:
     """The answers that hold now: of an analyze request and season, the one with the latest standings."""
-    log = read_index(spark, f"{out_dir}/index").filter("reason is null")
-    answer = ["source", "request_id", "season"]
-    current = log.groupBy(*answer).agg(F.max(F.struct("received_at", "fetch_id")).alias("latest"))
-    return (log.join(current, answer).filter(F.struct("received_at", "fetch_id").eqNullSafe(F.col("latest"))).drop("latest")
-            .dropDuplicates([*answer, "entry"]).withColumnRenamed("source", "command"))
+    answer, latest = ["source", "request_id", "season"], F.struct("received_at", "fetch_id")
+    log = read_index(spark, f"{out_dir}/index").filter("reason is null").dropna(subset=answer)
+    # Only answers that were replaced or written twice have rows to compare. Their list is
+    # written, so that its size is known and a short one reaches the other answers where they lie.
+    changed = (log.groupBy(*answer)
+               .agg(F.min(latest).alias("first"), F.max(latest).alias("latest"), F.count("*").alias("rows"), F.size(F.collect_set("entry")).alias("entries"))
+               .filter(~F.col("first").eqNullSafe(F.col("latest")) | (F.col("rows") > F.col("entries"))).select(*answer, "latest"))
+    changed = append_run(changed, new_work_dir(spark, "changed-answers"))
+    current = log.join(changed, answer).filter(latest.eqNullSafe(F.col("latest"))).drop("latest").dropDuplicates([*answer, "entry"])
+    return log.join(changed, answer, "left_anti").unionByName(current).withColumnRenamed("source", "command")
 
 
 CHAT_COLUMNS = ["command", "request_id", "season", "entry", "league_id", "name", "rank", "predicted_rank",

@@ -1,12 +1,14 @@
 """Streams that work together: any order of arrival and any restart gives the same rows."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from rankcast.operators import refits
 from rankcast.plans.common import rank_fit
 from rankcast.plans.feed_jobs import analyze
-from rankcast.sources.sinks import read_batches, read_index
+from rankcast.sources.sinks import append_to_index, index_rows, read_batches, read_index
 from rankcast.sources.tables import read_table
 from rankcast.streaming import chat, live
 from tests.compare import assert_same_rows
@@ -85,3 +87,18 @@ def test_chat_answers_do_not_depend_on_arrival(spark, sf001, workdir, first):
     assert_same_rows(got.collect(), chat.serve_chat_commands(spark, sf001).collect())
     refused = read_index(spark, f"{out}/index").filter("source = 'refused'")
     assert refused.count() == refused.select("request_id").distinct().count() > 0
+
+
+def test_only_answers_given_twice_are_compared(spark, workdir):
+    columns = "request_id long, season int, fetch_id long, entry long, received_at timestamp, name string"
+    at = dt.datetime(2024, 5, 1)
+    first = [(1, 2023, 7, 1, at, "kept"), (1, 2023, 7, 2, at, "kept"), (2, 2023, 7, 1, at, "old"), (2, 2023, 7, 2, at, "old"), (3, 2023, 7, 1, at, "kept")]
+    second = [(2, 2023, 8, 1, at, "new"), (3, 2023, 7, 1, at, "kept")]
+    for batch, rows in enumerate((first, second)):
+        append_to_index(index_rows(spark.createDataFrame(rows, columns), "analyze"), f"{workdir}/index", "chat", batch)
+    answers = chat.chat_answers(spark, workdir)
+    planned = answers._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.request_id, r.entry, r.name) for r in answers.collect())
+    assert got == [(1, 1, "kept"), (1, 2, "kept"), (2, 1, "new"), (3, 1, "kept")]
+    # The only exchange by answer is that of the few rows to compare.
+    assert planned.count("Exchange hashpartitioning(source") == 1
