@@ -1,5 +1,10 @@
 """Rank alerts over two runs, and what reconciling sets aside."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from rankcast.operators.alerts import rank_alerts
 from rankcast.plans.feed_jobs import club_rank_alerts
 from rankcast.plans.history_jobs import reconcile_history_with_feed
 
@@ -11,6 +16,24 @@ def test_no_alert_is_sent_twice(spark, sf0001, workdir):
     assert first and sorted(first) == sorted(again) == sorted(outbox)
 
 
+def test_alerts_of_one_club_are_made_in_many_tasks(spark):
+    day = [dt.datetime(2024, 1, k) for k in range(1, 29)]
+    moves = spark.createDataFrame([(7, 2023, k, day[k], 1, 2, "A") for k in range(28)],
+                                  "club_id long, season int, fetch_id long, received_at timestamp, old_rank int, new_rank int, name string")
+    followers = spark.createDataFrame([(k, 7, day[k]) for k in range(28)], "chat_id long, club_id long, followed_at timestamp")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = rank_alerts(moves, followers).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.chat_id, r.fetch_id) for r in rows) == [(a, b) for a in range(28) for b in range(a, 28)]
+    assert len({r.task for r in rows}) > 1
+
+
 def test_names_without_a_club_are_listed(spark, sf0001, workdir):
     reconcile_history_with_feed(spark, sf0001, workdir)
     unmatched = spark.read.parquet(f"{workdir}/unmatched")
