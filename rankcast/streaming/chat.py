@@ -58,23 +58,26 @@ def serve_chat(spark: SparkSession, requests: str, fetches: str, clubs: DataFram
     Request ids are operator state, so a repeated request adds nothing. A
     request that cannot be served is kept in the index with its reason. Read the
     answers with :func:`chat_answers`.
+
+    Documents are parsed where they are read. What a micro-batch keeps and reads
+    again are their short standing rows, not their texts.
     """
     asked = read_stream(spark, "chat_requests", requests).dropDuplicates(["request_id"])
-    landed = FD.keep_posts(read_stream(spark, "feed_fetches", fetches))
+    landed = S.dated_rows(FD.standing_rows(read_stream(spark, "feed_fetches", fetches))).filter("group_no = 1")
     both = (asked.select(F.struct(*asked.columns).alias("request"))
-            .unionByName(landed.select(F.struct(*landed.columns).alias("fetch")), allowMissingColumns=True))
+            .unionByName(landed.select(F.struct(*landed.columns).alias("standing")), allowMissingColumns=True))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new = batch.filter("request is not null").select("request.*")
-        documents = batch.filter("fetch is not null").select("fetch.*")
+        tables = batch.filter("standing is not null").select("standing.*")
         answers = []
         if "predict" in commands:
             answers.append(index_rows(W.predict_what_if(new, model, seed, with_league=True).withColumn("entry", F.lit(0)), "predict"))
         if "simulate" in commands:
             answers.append(index_rows(W.simulate_season(new, clubs, model, seed).withColumn("entry", F.col("club_id")), "simulate"))
         if "analyze" in commands:
-            answers.append(index_rows(analyze(new, documents, batch_id), "analyze"))
+            answers.append(index_rows(analyze(new, tables, batch_id), "analyze"))
         refused = (new.withColumn("reason", R.reject_reason()).filter(F.col("reason").isNotNull())
                    .filter(F.col("command").isin(*commands) | (F.lit(len(commands)) == len(R.COMMANDS))))
         answers.append(index_rows(refused.withColumn("name", F.col("club_name")).withColumn("detail", F.col("command"))
@@ -85,9 +88,8 @@ def serve_chat(spark: SparkSession, requests: str, fetches: str, clubs: DataFram
         append_to_index(rows, f"{out_dir}/index", "chat", batch_id)
         batch.unpersist()
 
-    def analyze(new: DataFrame, documents: DataFrame, batch_id: int) -> DataFrame:
+    def analyze(new: DataFrame, tables: DataFrame, batch_id: int) -> DataFrame:
         """Answers to new requests, and to earlier ones whose latest standings landed only now."""
-        tables = S.dated_rows(FD.standing_rows(documents)).filter("group_no = 1")
         standings = _keep(tables, f"{out_dir}/standings", STANDING_DDL, batch_id)
         targets = _keep(R.analyze_targets(new), f"{out_dir}/targets", TARGET_DDL, batch_id)
         fresh = F.col("batch_id") == batch_id

@@ -89,6 +89,14 @@ def test_chat_answers_do_not_depend_on_arrival(spark, sf001, workdir, first):
     assert refused.count() == refused.select("request_id").distinct().count() > 0
 
 
+def test_chat_batches_hold_standings_not_documents(spark, sf0001, workdir, monkeypatch):
+    batches = []
+    monkeypatch.setattr(chat, "start_batches", lambda df, *_: batches.append(df.schema))
+    chat.serve_chat(spark, f"{sf0001}/chat_requests.parquet", f"{sf0001}/feed_fetches.parquet", read_table(spark, sf0001, "clubs"),
+                    rank_fit(spark, sf0001).model, workdir)
+    assert "name" in batches[0].simpleString() and "body" not in batches[0].simpleString()
+
+
 def test_only_answers_given_twice_are_compared(spark, workdir):
     columns = "request_id long, season int, fetch_id long, entry long, received_at timestamp, name string"
     at = dt.datetime(2024, 5, 1)
