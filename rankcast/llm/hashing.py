@@ -25,17 +25,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
     up, down = np.full(size + 1, _BASE), np.full(size + 1, inverse)
     up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return np.multiply.accumulate(up, out=up), np.multiply.accumulate(down, out=down)
+
+
+@lru_cache(maxsize=1)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for texts of up to size bytes."""
-    return _powers(max(SLICE_BYTES, 1 << int(size).bit_length()))
+    """Powers of the hash base and of its inverse, for texts of up to size bytes.
+
+    Only those for a slice are kept. A worker outlives its tasks, so it would hold those for a long text ever after.
+    """
+    return _slice_powers() if size <= SLICE_BYTES else _powers(size)
 
 
 def prefix_hashes(data: np.ndarray, fold_case: bool = True) -> np.ndarray:

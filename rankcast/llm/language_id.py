@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +95,11 @@ def train_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     prepare(labelled.sparkSession)
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, vectors, known_runs, sums = letter_codes(), run_vectors(), {}, {}
         for batch in batches:
-            for text, lang in zip(batch.text, batch.lang, strict=True):
-                known, other, counts = count_runs(text, codes)
+            for text, lang in zip(*batch.columns, strict=True):
+                lang, (known, other, counts) = lang.as_py(), count_runs(text.as_py(), codes)
                 size = max(known.sum() + counts.sum(), 1)
                 known_runs.setdefault(lang, np.zeros(CODES**3))[: len(known)] += known / size
                 total = sums.setdefault(lang, np.zeros(DIMENSIONS))
@@ -108,9 +107,9 @@ def train_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                     total += bundle(known[:0], other, counts, vectors) / size
         for lang, total in sums.items():
             total += bundle(known_runs[lang], np.empty((0, 3), np.int64), np.empty(0), vectors)
-            yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "weight": total})
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "place": np.arange(DIMENSIONS), "weight": total})
 
-    found = (rows.mapInPandas(add_up, "lang string, place long, weight double")
+    found = (rows.mapInArrow(add_up, "lang string, place long, weight double")
              .groupBy("lang", "place").agg(F.sum("weight").alias("weight")).toPandas())
     languages = sorted(found.lang.unique())
     sums = np.zeros((len(languages), DIMENSIONS), np.float32)

@@ -4,11 +4,13 @@ import os
 import random
 import re
 import time
+import weakref
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from rankcast.llm import pair_encoding
+from rankcast.llm.hashing import SLICE_BYTES, powers, prefix_hashes
 from rankcast.llm.personal_data import find_personal_data, mask_personal_data
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -44,3 +46,15 @@ def test_pieces_alone_and_together_have_the_same_ids():
     model = pair_encoding.PairEncoding(TOKENIZER)
     pieces = ["".join(r.choices("aeinrst ", k=r.randrange(40, 60))).encode() for _ in range(2 * pair_encoding.TOGETHER)]
     assert model.encode_pieces(pieces) == [model.encode_pieces([piece])[0] for piece in pieces]
+
+
+def test_tables_for_a_long_text_are_not_kept():
+    tables = [weakref.ref(table) for table in powers(4 * SLICE_BYTES)]
+    assert [table() for table in tables] == [None, None]
+
+
+def test_a_string_has_one_hash_in_long_and_short_texts():
+    data = np.frombuffer(random.Random(9).randbytes(3 * SLICE_BYTES), np.uint8)
+    whole, part = prefix_hashes(data), prefix_hashes(data[SLICE_BYTES:][:100])
+    start = np.array([SLICE_BYTES])
+    assert (whole[start + 100] - whole[start]) * powers(len(data))[1][start] == part[100]
